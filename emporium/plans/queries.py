@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import reports
+from emporium.operators import quality, reports
+from emporium.plans import loading
+from emporium.plans import report_run as report_run_plan
 from emporium.sources.tables import Tables
 
 
@@ -68,3 +70,75 @@ def refunds_by_category(spark: SparkSession, path: str) -> DataFrame:
 
 def allocate_discounts(spark: SparkSession, path: str) -> DataFrame:
     return reports.allocate_discounts(_db(spark, path))
+
+
+# Data-quality checks -----------------------------------------------------------------------
+
+
+def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
+    return quality.table_row_counts(_db(spark, path))
+
+
+def orphan_products_stores(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_products_stores(_db(spark, path))
+
+
+def orphan_orders_customers(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_orders_customers(_db(spark, path))
+
+
+def orphan_orders_stores(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_orders_stores(_db(spark, path))
+
+
+def orphan_orderitems_orders(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_orderitems_orders(_db(spark, path))
+
+
+def orphan_orderitems_products(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orphan_orderitems_products(_db(spark, path))
+
+
+def orders_without_payment(spark: SparkSession, path: str) -> DataFrame:
+    return quality.orders_without_payment(_db(spark, path))
+
+
+def duplicate_payment_order_ids(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_payment_order_ids(_db(spark, path))
+
+
+def refund_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    return quality.refund_total_mismatches(_db(spark, path))
+
+
+def refunds_exceeding_amount_paid(spark: SparkSession, path: str) -> DataFrame:
+    return quality.refunds_exceeding_amount_paid(_db(spark, path))
+
+
+def duplicate_customer_emails(spark: SparkSession, path: str) -> DataFrame:
+    return quality.duplicate_customer_emails(_db(spark, path))
+
+
+def validation_suite(spark: SparkSession, path: str) -> DataFrame:
+    return quality.validation_suite(_db(spark, path))
+
+
+def not_null_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.not_null_violations(_db(spark, path))
+
+
+def check_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.check_violations(_db(spark, path))
+
+
+def unique_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.unique_violations(_db(spark, path))
+
+
+def foreign_key_violations(spark: SparkSession, path: str) -> DataFrame:
+    return quality.foreign_key_violations(_db(spark, path))
+
+
+constraint_quarantine = loading.constraint_quarantine
+ingest_raw_tables = loading.ingest_raw_tables
+report_run = report_run_plan.report_run
