@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import quality, reports
+from emporium.operators import pricing, quality, reports
 from emporium.plans import loading
 from emporium.plans import report_run as report_run_plan
 from emporium.sources.tables import Tables
@@ -142,3 +142,50 @@ def foreign_key_violations(spark: SparkSession, path: str) -> DataFrame:
 constraint_quarantine = loading.constraint_quarantine
 ingest_raw_tables = loading.ingest_raw_tables
 report_run = report_run_plan.report_run
+
+
+# Order, promotion, payment and refund rules ---------------------------------------------------
+
+
+def sellable_products(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.sellable_products(_db(spark, path))
+
+
+def line_amount_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.line_amount_mismatches(_db(spark, path))
+
+
+def promotion_status_as_of(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.promotion_status_as_of(_db(spark, path))
+
+
+def eligible_promotions(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.eligible_promotions(_db(spark, path))
+
+
+def promotion_discount_quotes(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.promotion_discount_quotes(_db(spark, path))
+
+
+def applied_discount_recompute(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.applied_discount_recompute(_db(spark, path))
+
+
+def order_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.order_total_mismatches(_db(spark, path))
+
+
+def payment_amount_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.payment_amount_mismatches(_db(spark, path))
+
+
+def returnable_orders(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.returnable_orders(_db(spark, path))
+
+
+def refund_item_mismatches(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.refund_item_mismatches(_db(spark, path))
+
+
+def refund_header_recompute(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.refund_header_recompute(_db(spark, path))
