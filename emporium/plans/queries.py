@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import pricing, quality, reports
+from emporium.operators import analytics, approx, graph, pricing, quality, reports, sampling
 from emporium.plans import loading
 from emporium.plans import report_run as report_run_plan
 from emporium.sources.tables import Tables
@@ -189,3 +189,136 @@ def refund_item_mismatches(spark: SparkSession, path: str) -> DataFrame:
 
 def refund_header_recompute(spark: SparkSession, path: str) -> DataFrame:
     return pricing.refund_header_recompute(_db(spark, path))
+
+
+# Analytics -----------------------------------------------------------------------------------
+
+
+def store_scorecard(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.store_scorecard(_db(spark, path))
+
+
+def customer_360(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_360(_db(spark, path))
+
+
+def monthly_store_revenue(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.monthly_store_revenue(_db(spark, path))
+
+
+def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_cohort_retention(_db(spark, path))
+
+
+def promotion_lift_by_store(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.promotion_lift_by_store(_db(spark, path))
+
+
+def refund_reconciliation_by_store(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.refund_reconciliation_by_store(_db(spark, path))
+
+
+def sales_rollup(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.sales_rollup(_db(spark, path))
+
+
+def top_products_per_store(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.top_products_per_store(_db(spark, path))
+
+
+def customer_rfm_scores(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.customer_rfm_scores(_db(spark, path))
+
+
+def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.basket_size_distribution(_db(spark, path))
+
+
+def frequent_product_pairs(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.frequent_product_pairs(_db(spark, path))
+
+
+def return_reason_by_category(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.return_reason_by_category(_db(spark, path))
+
+
+def payment_method_mix(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.payment_method_mix(_db(spark, path))
+
+
+def repeat_purchase_interval(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.repeat_purchase_interval(_db(spark, path))
+
+
+def payment_latency_by_method(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.payment_latency_by_method(_db(spark, path))
+
+
+def promotion_co_usage(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.promotion_co_usage(_db(spark, path))
+
+
+def late_return_requests(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.late_return_requests(_db(spark, path))
+
+
+def store_customer_concentration(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.store_customer_concentration(_db(spark, path))
+
+
+def price_drift_by_product(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.price_drift_by_product(_db(spark, path))
+
+
+# Identity, graph and approximate aggregates ----------------------------------------------------
+
+
+def customer_email_dedup(spark: SparkSession, path: str) -> DataFrame:
+    return graph.customer_email_dedup(_db(spark, path))
+
+
+def customer_identity_resolution(spark: SparkSession, path: str) -> DataFrame:
+    return graph.customer_identity_resolution(_db(spark, path))
+
+
+def store_customer_rank(spark: SparkSession, path: str) -> DataFrame:
+    return graph.store_customer_rank(_db(spark, path))
+
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_distinct_customers_by_store_month(_db(spark, path))
+
+
+def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_db(spark, path))
+
+
+def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
+    return approx.approx_top_products(_db(spark, path))
+
+
+# Sampling and keys ----------------------------------------------------------------------------
+
+
+def sample_returnable_orders(spark: SparkSession, path: str) -> DataFrame:
+    return sampling.sample_returnable_orders(_db(spark, path))
+
+
+def sample_lines_per_product(spark: SparkSession, path: str) -> DataFrame:
+    return sampling.sample_lines_per_product(_db(spark, path))
+
+
+def weighted_label(spark: SparkSession, path: str) -> DataFrame:
+    return sampling.weighted_label(_db(spark, path))
+
+
+def random_timestamp(spark: SparkSession, path: str) -> DataFrame:
+    return sampling.random_timestamp(_db(spark, path))
+
+
+def skewed_key_assignment(spark: SparkSession, path: str) -> DataFrame:
+    return sampling.skewed_key_assignment(_db(spark, path))
+
+
+def assign_surrogate_keys(spark: SparkSession, path: str) -> DataFrame:
+    return sampling.assign_surrogate_keys(_db(spark, path))

@@ -33,7 +33,7 @@ def _norm(value):
     if isinstance(value, Decimal):
         return Decimal(value).normalize() if value == value else value
     if isinstance(value, float):
-        return round(value, 9) if math.isfinite(value) else value
+        return float(f"{value:.12g}") if math.isfinite(value) else value
     if isinstance(value, list):
         return tuple(_norm(v) for v in value)
     return value
