@@ -1,0 +1,15 @@
+"""Named jobs over a folder of tables; reference SQL for some sits beside them."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def reference_sql_names() -> list[str]:
+    return sorted(
+        p.name[: -len(".sql")] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql")
+    )

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import analytics, approx, graph, pricing, quality, reports, sampling
-from emporium.plans import loading
+from emporium.plans import fact, loading
 from emporium.plans import report_run as report_run_plan
 from emporium.sources.tables import Tables
+from emporium.streaming import jobs as streaming_jobs
 
 
 def _db(spark: SparkSession, path: str) -> Tables:
@@ -322,3 +323,14 @@ def skewed_key_assignment(spark: SparkSession, path: str) -> DataFrame:
 
 def assign_surrogate_keys(spark: SparkSession, path: str) -> DataFrame:
     return sampling.assign_surrogate_keys(_db(spark, path))
+
+
+# Streaming ------------------------------------------------------------------------------------
+
+stream_order_ingest = streaming_jobs.stream_order_ingest
+stream_order_items_dedup = streaming_jobs.stream_order_items_dedup
+stream_hourly_store_revenue = streaming_jobs.stream_hourly_store_revenue
+stream_payment_failure_rate = streaming_jobs.stream_payment_failure_rate
+stream_return_refunds_by_store = streaming_jobs.stream_return_refunds_by_store
+
+order_line_fact_build = fact.order_line_fact_build

@@ -8,7 +8,6 @@ without it gets a fresh private folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,11 +56,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so a local folder can be listed with os functions."""
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """True when a path exists, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm
@@ -70,4 +64,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-__all__ = ["build_session", "shared_dir", "job_dir", "exists", "local_path", "os"]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when a path is a single file, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
