@@ -32,7 +32,7 @@ def month_of(ts: Column | str) -> Column:
 
 def store_scorecard(db: Tables) -> DataFrame:
     """One row per store: live sales, cost, promotion discounts, counted refunds and net contribution."""
-    orders = db.live_orders().groupBy("store_id").agg(F.count("*").alias("live_orders"))
+    orders = db.live_orders("store_id").groupBy("store_id").agg(F.count("*").alias("live_orders"))
     per_product = live_lines(db).groupBy("store_id", "product_id").agg(
         F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue")
     )
@@ -42,9 +42,8 @@ def store_scorecard(db: Tables) -> DataFrame:
         .agg(F.sum("revenue").alias("revenue"), F.sum(F.col("units") * F.col("unit_cost")).alias("cost"))
     )
     promos = (
-        db.applied_promotions()
-        .select("order_id", "discount_amount_applied")
-        .join(db.live_orders().select("order_id", "store_id"), "order_id")
+        db.applied_promotions("order_id", "discount_amount_applied")
+        .join(db.live_orders("order_id", "store_id"), "order_id")
         .groupBy("store_id")
         .agg(F.sum("discount_amount_applied").alias("promo_discounts"))
     )
@@ -53,8 +52,8 @@ def store_scorecard(db: Tables) -> DataFrame:
         db.distinct("return_items")
         .select("return_id", "order_item_id", "refund_amount")
         .join(counted, "return_id", "left_semi")
-        .join(db.lines().select("order_item_id", "order_id"), "order_item_id")
-        .join(db.orders().select("order_id", "store_id"), "order_id")
+        .join(db.lines("order_item_id", "order_id"), "order_item_id")
+        .join(db.orders("order_id", "store_id"), "order_id")
         .groupBy("store_id")
         .agg(F.sum("refund_amount").alias("refunds"))
     )
@@ -83,11 +82,10 @@ def store_scorecard(db: Tables) -> DataFrame:
 
 def customer_360(db: Tables) -> DataFrame:
     """One row per customer account: live orders, spend, first and last order, promotions, returns, segment."""
-    promoted = db.applied_promotions().select("order_id").distinct().withColumn("_p", F.lit(1))
+    promoted = db.applied_promotions("order_id").distinct().withColumn("_p", F.lit(1))
     orders = (
-        db.live_orders()
+        db.live_orders("order_id", "customer_id", "order_total", "order_datetime")
         .where(F.col("customer_id").isNotNull())
-        .select("order_id", "customer_id", "order_total", "order_datetime")
         .join(promoted, "order_id", "left")
         .groupBy("customer_id")
         .agg(
@@ -122,9 +120,9 @@ def customer_360(db: Tables) -> DataFrame:
 
 def monthly_store_revenue(db: Tables) -> DataFrame:
     """Revenue per store and calendar month of live orders, with growth on the month before."""
-    per_order = db.lines().groupBy("order_id").agg(F.sum("line_total").alias("rev"))
+    per_order = db.lines("order_id", "line_total").groupBy("order_id").agg(F.sum("line_total").alias("rev"))
     monthly = (
-        db.live_orders()
+        db.live_orders("order_id", "store_id", "order_datetime")
         .select("order_id", "store_id", month_of("order_datetime").alias("order_month"))
         .join(per_order, "order_id", "left")
         .groupBy("store_id", "order_month")
@@ -153,7 +151,7 @@ def monthly_store_revenue(db: Tables) -> DataFrame:
 def customer_cohort_retention(db: Tables) -> DataFrame:
     """Cohorts by month of first live order, and the share ordering in each later month."""
     active = (
-        db.live_orders()
+        db.live_orders("customer_id", "order_datetime")
         .where(F.col("customer_id").isNotNull())
         .select("customer_id", month_of("order_datetime").alias("month"))
         .distinct()
@@ -177,10 +175,9 @@ def customer_cohort_retention(db: Tables) -> DataFrame:
 
 def promotion_lift_by_store(db: Tables) -> DataFrame:
     """Per store: mean live order value with and without a promotion, and the relative lift."""
-    promoted = db.applied_promotions().select("order_id").distinct().withColumn("_p", F.lit(True))
+    promoted = db.applied_promotions("order_id").distinct().withColumn("_p", F.lit(True))
     per_store = (
-        db.live_orders()
-        .select("order_id", "store_id", "order_total")
+        db.live_orders("order_id", "store_id", "order_total")
         .join(promoted, "order_id", "left")
         .groupBy("store_id")
         .agg(
@@ -211,7 +208,7 @@ def refund_reconciliation_by_store(db: Tables, tolerance: str = "0.01") -> DataF
         db["return_requests"]
         .select("return_id", "order_id", "refund_total")
         .dropDuplicates(["return_id"])
-        .join(db.orders().select("order_id", "store_id"), "order_id")
+        .join(db.orders("order_id", "store_id"), "order_id")
         .join(items, "return_id", "left")
         .withColumn("items", _zero("items"))
     )
@@ -294,7 +291,7 @@ def customer_rfm_scores(db: Tables, as_of: str = "2026-01-01 00:00:00") -> DataF
     positions are computed by range partitioning, never in a single task.
     """
     base = (
-        db.live_orders()
+        db.live_orders("customer_id", "order_datetime", "order_total")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -338,10 +335,9 @@ def customer_rfm_scores(db: Tables, as_of: str = "2026-01-01 00:00:00") -> DataF
 
 def basket_size_distribution(db: Tables) -> DataFrame:
     """How many live orders have each number of distinct lines, and their share."""
-    per_order = db.lines().groupBy("order_id").agg(F.count("*").alias("n"))
+    per_order = db.lines("order_id").groupBy("order_id").agg(F.count("*").alias("n"))
     sizes = (
-        db.live_orders()
-        .select("order_id")
+        db.live_orders("order_id")
         .join(per_order, "order_id", "left")
         .groupBy(F.coalesce(F.col("n"), F.lit(0)).cast("int").alias("lines"))
         .agg(F.count("*").alias("orders"))
@@ -364,10 +360,10 @@ def frequent_product_pairs(db: Tables, min_orders: int = 50) -> DataFrame:
     before their shuffle.
     """
     baskets = (
-        db.lines()
+        db.lines("order_id", "product_id")
         .where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
-        .join(db.live_orders().select("order_id"), "order_id", "left_semi")
+        .join(db.live_orders("order_id"), "order_id", "left_semi")
         .distinct()
     )
     n_baskets = baskets.select("order_id").distinct().count()
@@ -414,7 +410,7 @@ def return_reason_by_category(db: Tables) -> DataFrame:
         db.distinct("return_items")
         .select("return_item_id", "return_id", "order_item_id", "return_quantity", "refund_amount")
         .join(returns, "return_id")
-        .join(db.lines().select("order_item_id", "product_id"), "order_item_id")
+        .join(db.lines("order_item_id", "product_id"), "order_item_id")
         .join(db["products"].select("product_id", "category_id"), "product_id", "left")
         .groupBy("category_id", "return_reason_group")
         .agg(
@@ -430,7 +426,7 @@ def payment_method_mix(db: Tables) -> DataFrame:
     return (
         db.raw("payments")
         .select("order_id", "payment_method", "payment_status", "amount_paid")
-        .join(db.orders().select("order_id", "store_id"), "order_id")
+        .join(db.orders("order_id", "store_id"), "order_id")
         .groupBy("store_id", "payment_method", "payment_status")
         .agg(
             F.count("*").cast("bigint").alias("payments"),
@@ -441,7 +437,7 @@ def payment_method_mix(db: Tables) -> DataFrame:
 
 def repeat_purchase_interval(db: Tables) -> DataFrame:
     """For customers with several live orders: gaps between consecutive orders, median and mean in days."""
-    orders = db.live_orders().where(F.col("customer_id").isNotNull()).select("customer_id", "order_id", "order_datetime")
+    orders = db.live_orders("order_id", "customer_id", "order_datetime").where(F.col("customer_id").isNotNull())
     w = Window.partitionBy("customer_id").orderBy("order_datetime", "order_id")
     gaps = orders.select(
         "customer_id",
@@ -467,7 +463,7 @@ def payment_latency_by_method(db: Tables) -> DataFrame:
     return (
         db.raw("payments")
         .select("order_id", "payment_method", "payment_datetime")
-        .join(db.orders().select("order_id", "order_datetime"), "order_id")
+        .join(db.orders("order_id", "order_datetime"), "order_id")
         .select("payment_method", latency.alias("latency"))
         .groupBy("payment_method")
         .agg(
@@ -482,8 +478,8 @@ def payment_latency_by_method(db: Tables) -> DataFrame:
 def promotion_co_usage(db: Tables) -> DataFrame:
     """Promotion pairs applied together on the same live order, how often, and their discount."""
     per_order = (
-        db.applied_promotions()
-        .join(db.live_orders().select("order_id"), "order_id", "left_semi")
+        db.applied_promotions("order_id", "promo_id", "discount_amount_applied")
+        .join(db.live_orders("order_id"), "order_id", "left_semi")
         .groupBy("order_id", "promo_id")
         .agg(F.sum("discount_amount_applied").alias("d"))
     )
@@ -508,7 +504,7 @@ def late_return_requests(db: Tables, max_days: int = 45) -> DataFrame:
     return (
         db["return_requests"]
         .select("return_id", "order_id", "return_request_date", "return_status", "refund_total")
-        .join(db.orders().select("order_id", "store_id", "order_datetime"), "order_id")
+        .join(db.orders("order_id", "store_id", "order_datetime"), "order_id")
         .select("return_id", "order_id", "store_id", days.alias("days_after"), "return_status", "refund_total")
         .where(F.col("days_after") > max_days)
     )
@@ -516,7 +512,7 @@ def late_return_requests(db: Tables, max_days: int = 45) -> DataFrame:
 
 def store_customer_concentration(db: Tables, k: int = 10) -> DataFrame:
     """Per store: share of live order value from its k biggest customers."""
-    live = db.live_orders().select("store_id", "customer_id", "order_total")
+    live = db.live_orders("store_id", "customer_id", "order_total")
     totals = live.groupBy("store_id").agg(
         F.sum("order_total").alias("order_value"), F.countDistinct("customer_id").alias("customers")
     )
@@ -541,7 +537,7 @@ def store_customer_concentration(db: Tables, k: int = 10) -> DataFrame:
 
 def price_drift_by_product(db: Tables) -> DataFrame:
     """How far the prices paid sit from each product's current list price."""
-    per_product = db.lines().groupBy("product_id").agg(
+    per_product = db.lines("product_id", "unit_price_at_purchase").groupBy("product_id").agg(
         F.count("*").alias("n"), F.sum("unit_price_at_purchase").alias("paid")
     )
     drift = exact_quotient(

@@ -158,7 +158,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
 def store_customer_rank(db: Tables) -> DataFrame:
     """PageRank of stores over the undirected graph of customers and the stores they bought live from."""
     pairs = (
-        db.live_orders()
+        db.live_orders("customer_id", "store_id")
         .where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull())
         .select(
             F.concat(F.lit("c"), F.col("customer_id").cast("string")).alias("c"),

@@ -107,7 +107,7 @@ def eligible_pairs(orders: DataFrame, promotions: DataFrame) -> DataFrame:
 
 
 def eligible_promotions(db: Tables) -> DataFrame:
-    orders = db.orders().select("order_id", "store_id", "order_datetime", "order_subtotal")
+    orders = db.orders("order_id", "store_id", "order_datetime", "order_subtotal")
     promotions = db.raw("promotions").select("promo_id", "store_id", "start_date", "end_date", "min_spend")
     return eligible_pairs(orders, promotions).select("order_id", "promo_id")
 
@@ -123,7 +123,7 @@ def quote(promo_type: Column, promo_value: Column, subtotal: Column, shipping: C
 
 
 def promotion_discount_quotes(db: Tables) -> DataFrame:
-    orders = db.orders().select("order_id", "store_id", "order_datetime", "order_subtotal", "shipping_fee")
+    orders = db.orders("order_id", "store_id", "order_datetime", "order_subtotal", "shipping_fee")
     promotions = db.raw("promotions").select(
         "promo_id", "store_id", "start_date", "end_date", "min_spend", "promo_type", "promo_value"
     )
@@ -153,11 +153,10 @@ def cap_discounts(rows: DataFrame, raw: str = "raw", cap: str = "cap") -> DataFr
 
 def applied_discount_recompute(db: Tables) -> DataFrame:
     """Each applied promotion's discount recomputed from its type, the order and the cap."""
-    orders = db.orders().select("order_id", "order_subtotal", "shipping_fee")
+    orders = db.orders("order_id", "order_subtotal", "shipping_fee")
     promotions = db.raw("promotions").select("promo_id", "promo_type", "promo_value")
     rows = (
-        db.applied_promotions()
-        .select("order_promo_id", "order_id", "promo_id", "discount_amount_applied")
+        db.applied_promotions("order_promo_id", "order_id", "promo_id", "discount_amount_applied")
         .join(promotions, "promo_id")
         .join(orders, "order_id")
         .withColumn(
@@ -178,13 +177,15 @@ def applied_discount_recompute(db: Tables) -> DataFrame:
 def order_totals(db: Tables) -> DataFrame:
     """Per distinct order: subtotal from its lines, discount from its promotions, and the total."""
     zero = F.lit(0).cast("decimal(38,2)")
-    lines = db.lines().groupBy("order_id").agg(F.sum("line_total").alias("s"))
-    promos = db.applied_promotions().groupBy("order_id").agg(F.sum("discount_amount_applied").alias("d"))
+    lines = db.lines("order_id", "line_total").groupBy("order_id").agg(F.sum("line_total").alias("s"))
+    promos = db.applied_promotions("order_id", "discount_amount_applied").groupBy("order_id").agg(
+        F.sum("discount_amount_applied").alias("d")
+    )
     subtotal = F.coalesce(F.col("s"), zero).cast("decimal(38,2)")
     discount = F.coalesce(F.col("d"), zero).cast("decimal(38,2)")
     total = F.greatest(subtotal + F.col("shipping_fee") + F.col("tax_amount") - discount, zero)
     return (
-        db.orders()
+        db.orders("order_id", "order_subtotal", "discount_total", "order_total", "shipping_fee", "tax_amount")
         .join(lines, "order_id", "left")
         .join(promos, "order_id", "left")
         .select(
@@ -209,7 +210,7 @@ def order_total_mismatches(db: Tables) -> DataFrame:
 
 def payment_amount_mismatches(db: Tables) -> DataFrame:
     """Payments that break the settlement rule: 0 when failed, else the order's whole total."""
-    orders = db.orders().select("order_id", "order_total")
+    orders = db.orders("order_id", "order_total")
     expected = F.when(F.col("payment_status") == FAILED, F.lit(0).cast("decimal(18,2)")).otherwise(
         F.col("order_total")
     )
@@ -226,8 +227,7 @@ def returnable_orders(db: Tables) -> DataFrame:
     """Delivered orders with at least one payment that went through."""
     settled = db.raw("payments").where(F.col("payment_status").isin(*SETTLED_PAYMENT_STATUSES)).select("order_id")
     return (
-        db.orders()
-        .where(F.col("order_status") == "delivered")
+        db.orders("order_id", "customer_id", "order_total", where=F.col("order_status") == "delivered")
         .join(settled, "order_id", "left_semi")
         .select("order_id", "customer_id", "order_total")
     )
@@ -235,7 +235,7 @@ def returnable_orders(db: Tables) -> DataFrame:
 
 def refund_item_mismatches(db: Tables) -> DataFrame:
     """Returned lines whose refund is not the returned quantity times the price paid."""
-    lines = db.lines().select("order_item_id", "unit_price_at_purchase")
+    lines = db.lines("order_item_id", "unit_price_at_purchase")
     return (
         db.distinct("return_items")
         .select("return_item_id", "order_item_id", "return_quantity", "refund_amount")

@@ -40,7 +40,7 @@ def segment_label(count: Column, bounds: tuple[int, int] = (1, 5)) -> Column:
 def customer_segments(db: Tables, bounds: tuple[int, int] = (1, 5)) -> DataFrame:
     """Label each ordering customer by their number of distinct live orders."""
     return (
-        db.live_orders()
+        db.live_orders("customer_id")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count("*").alias("live_orders"))
@@ -54,14 +54,13 @@ def customer_segments(db: Tables, bounds: tuple[int, int] = (1, 5)) -> DataFrame
 
 def order_promotion_usage(db: Tables) -> DataFrame:
     """Per live order: promotions applied, a used-any flag and the total discount."""
-    per_order = db.applied_promotions().groupBy("order_id").agg(
+    per_order = db.applied_promotions("order_id", "discount_amount_applied").groupBy("order_id").agg(
         F.count("*").alias("n"),
         F.sum("discount_amount_applied").alias("d"),
     )
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return (
-        db.live_orders()
-        .select("order_id", "customer_id", "order_subtotal", "order_total")
+        db.live_orders("order_id", "customer_id", "order_subtotal", "order_total")
         .join(per_order, "order_id", "left")
         .select(
             "order_id",
@@ -77,8 +76,8 @@ def order_promotion_usage(db: Tables) -> DataFrame:
 
 def live_lines(db: Tables) -> DataFrame:
     """Distinct lines of live orders, carrying the order's store and time."""
-    orders = db.live_orders().select("order_id", "store_id", "customer_id", "order_datetime")
-    return db.lines().join(orders, "order_id")
+    orders = db.live_orders("order_id", "store_id", "customer_id", "order_datetime")
+    return db.lines("order_id", "product_id", "quantity", "line_total").join(orders, "order_id")
 
 
 def product_sales(db: Tables) -> DataFrame:
@@ -111,7 +110,7 @@ def counted_return_lines(db: Tables) -> DataFrame:
         .where(F.col("return_status").isin(*COUNTED_RETURN_STATUSES))
         .select("return_id")
     )
-    lines = db.lines().select("order_item_id", "product_id")
+    lines = db.lines("order_item_id", "product_id")
     return (
         db.distinct("return_items")
         .select("return_id", "order_item_id", "return_quantity", "refund_amount")
@@ -164,7 +163,7 @@ def _order_category_sales(db: Tables) -> DataFrame:
 
 
 def _allocation(db: Tables, places: int) -> DataFrame:
-    discounts = db.applied_promotions().groupBy("order_id").agg(
+    discounts = db.applied_promotions("order_id", "discount_amount_applied").groupBy("order_id").agg(
         F.sum("discount_amount_applied").alias("d")
     )
     order_revenue = F.sum("category_revenue").over(Window.partitionBy("order_id"))
@@ -255,10 +254,9 @@ def segment_order_value(db: Tables, bounds: tuple[int, int] = (1, 5)) -> DataFra
 
 def promotion_discount_ratio(db: Tables, limit: int = 20) -> DataFrame:
     """Top promotions by their own discount over the subtotals of the live orders using them."""
-    orders = db.live_orders().select("order_id", "order_subtotal")
+    orders = db.live_orders("order_id", "order_subtotal")
     per_promo = (
-        db.applied_promotions()
-        .select("order_id", "promo_id", "discount_amount_applied")
+        db.applied_promotions("order_id", "promo_id", "discount_amount_applied")
         .join(orders, "order_id")
         .groupBy("promo_id")
         .agg(
@@ -286,9 +284,9 @@ def promotion_discount_ratio(db: Tables, limit: int = 20) -> DataFrame:
 
 def stacking_risk(db: Tables, threshold: str = "0.30") -> DataFrame:
     """One-row summary of live orders stacking promotions for more than `threshold` of subtotal."""
-    orders = db.live_orders().select("order_id", "order_subtotal")
+    orders = db.live_orders("order_id", "order_subtotal")
     per_order = (
-        db.applied_promotions()
+        db.applied_promotions("order_id", "discount_amount_applied")
         .groupBy("order_id")
         .agg(F.count("*").alias("promos_applied"), F.sum("discount_amount_applied").alias("total_discount"))
         .join(orders, "order_id")

@@ -49,7 +49,7 @@ def sample_per_group(df: DataFrame, group: str, key: str, k: int = 5, seed: int
 
 
 def sample_lines_per_product(db: Tables, k: int = 5, seed: int = 42) -> DataFrame:
-    lines = db.lines().select("product_id", "order_item_id", "order_id", "quantity", "line_total")
+    lines = db.lines("product_id", "order_item_id", "order_id", "quantity", "line_total")
     return sample_per_group(lines, "product_id", "order_item_id", k, seed)
 
 

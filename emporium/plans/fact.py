@@ -39,15 +39,10 @@ FACT_COLUMNS = [
 
 
 def order_line_facts(db: Tables) -> DataFrame:
-    orders = db.orders().select(
-        "order_id",
-        "order_datetime",
-        "order_status",
-        "store_id",
-        "customer_id",
-        F.trunc(F.to_date("order_datetime"), "month").alias("order_month"),
+    orders = db.orders("order_id", "order_datetime", "order_status", "store_id", "customer_id").withColumn(
+        "order_month", F.trunc(F.to_date("order_datetime"), "month")
     )
-    lines = db.lines().select("order_item_id", "order_id", "product_id", "quantity", "line_total")
+    lines = db.lines("order_item_id", "order_id", "product_id", "quantity", "line_total")
     products = db["products"].select("product_id", "category_id", "unit_cost")
     categories = F.broadcast(db["categories"].select("category_id", "category_name").dropDuplicates(["category_id"]))
     stores = db["stores"].select("store_id", "store_name")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.schema import CANCELLED, TABLES, Table
@@ -66,33 +66,43 @@ class Tables:
         return self.raw(name)
 
     # De-duplicated views. Rows sharing the first column of a repeating table
-    # are exact copies, so collapsing on the key equals a full-row distinct but
-    # hashes one column. Tables whose key never repeats are returned as stored.
+    # are exact copies, so one row per key equals a full-row distinct. Given the
+    # columns a job needs, a view projects them, shuffles once by `order_id`
+    # and drops copies with a hash aggregate over the projected columns; that
+    # shuffle also serves every later join or aggregate on `order_id`. Filters
+    # on a view's own columns run before the copies are dropped, in the scan.
+    # Tables whose key never repeats are returned as stored.
 
-    def distinct(self, name: str) -> DataFrame:
+    def distinct(self, name: str, *columns: str) -> DataFrame:
+        return self._distinct(self.raw(name), name, columns)
+
+    def _distinct(self, df: DataFrame, name: str, columns: tuple[str, ...]) -> DataFrame:
         table = TABLES[name]
-        df = self.raw(name)
         if not table.repeats:
-            return df
-        if name in ("order_items", "order_promotions"):
-            return by_order(df, table.key)
-        return df.dropDuplicates([table.key])
+            return df.select(*columns) if columns else df
+        partition = "order_id" if "order_id" in table.column_names else table.key
+        if columns:
+            keep = list(dict.fromkeys([table.key, partition, *columns]))
+            return df.select(*keep).repartition(partition).distinct().select(*columns)
+        return by_order(df, table.key) if partition == "order_id" else df.dropDuplicates([table.key])
 
-    def orders(self) -> DataFrame:
-        return self.distinct("shop_orders")
+    def orders(self, *columns: str, where: Column | None = None) -> DataFrame:
+        raw = self.raw("shop_orders")
+        return self._distinct(raw if where is None else raw.where(where), "shop_orders", columns)
 
-    def live_orders(self) -> DataFrame:
-        return self.orders().where(F.col("order_status") != F.lit(CANCELLED))
+    def live_orders(self, *columns: str) -> DataFrame:
+        live = self.raw("shop_orders").where(F.col("order_status") != F.lit(CANCELLED))
+        return self._distinct(live, "shop_orders", columns)
 
-    def lines(self) -> DataFrame:
-        return self.distinct("order_items")
+    def lines(self, *columns: str) -> DataFrame:
+        return self.distinct("order_items", *columns)
 
-    def applied_promotions(self) -> DataFrame:
-        return self.distinct("order_promotions")
+    def applied_promotions(self, *columns: str) -> DataFrame:
+        return self.distinct("order_promotions", *columns)
 
 
 def by_order(df: DataFrame, key: str) -> DataFrame:
-    """Collapse copies of a child table of orders, hash-partitioned by `order_id`.
+    """Collapse copies of a table keyed by `key`, hash-partitioned by `order_id`.
 
     The shuffle by `order_id` satisfies the de-duplication on
     (`order_id`, key) and every later join or aggregate on `order_id`, so the
