@@ -80,6 +80,28 @@ def live_lines(db: Tables) -> DataFrame:
     return db.lines("order_id", "product_id", "quantity", "line_total").join(orders, "order_id")
 
 
+def categories_of(db: Tables) -> DataFrame:
+    """Category ids, broadcast: the category table has a fixed size that does not grow with the data."""
+    return F.broadcast(db["categories"].select("category_id").dropDuplicates(["category_id"]))
+
+
+def live_lines_with_products(db: Tables, *product_columns: str, categorised: bool = False) -> DataFrame:
+    """Distinct lines of live orders whose product exists, with product columns and the order's store.
+
+    Lines meet products before copies are dropped (copies stay identical after
+    the join), so line-level rows cross the network twice: once by product
+    and once by order, and that second shuffle serves the de-duplication, the
+    join to live orders and any later aggregate or window by order.
+    """
+    products = db["products"].select("product_id", *product_columns)
+    lines = db.raw("order_items").select("order_item_id", "order_id", "product_id", "quantity", "line_total")
+    priced = lines.join(products, "product_id")
+    if categorised:
+        priced = priced.join(categories_of(db), "category_id")
+    distinct_lines = priced.repartition("order_id").distinct()
+    return distinct_lines.join(db.live_orders("order_id", "store_id"), "order_id")
+
+
 def product_sales(db: Tables) -> DataFrame:
     """Units, revenue, cost and gross margin per existing product over live orders.
 
@@ -110,10 +132,10 @@ def counted_return_lines(db: Tables) -> DataFrame:
         .where(F.col("return_status").isin(*COUNTED_RETURN_STATUSES))
         .select("return_id")
     )
-    lines = db.lines("order_item_id", "product_id")
+    # Both sides are de-duplicated by the returned line, which is also the join key.
+    lines = db.lines("order_item_id", "product_id", by="order_item_id")
     return (
-        db.distinct("return_items")
-        .select("return_id", "order_item_id", "return_quantity", "refund_amount")
+        db.distinct("return_items", "return_id", "order_item_id", "return_quantity", "refund_amount", by="order_item_id")
         .join(counted, "return_id", "left_semi")
         .join(lines, "order_item_id")
     )
@@ -127,8 +149,7 @@ def refunds_by(db: Tables, grain: str = "product") -> DataFrame:
     elif grain == "category":
         key = "category_id"
         products = db["products"].select("product_id", "category_id")
-        categories = db["categories"].select("category_id")
-        rows = rows.join(products, "product_id").join(categories, "category_id")
+        rows = rows.join(products, "product_id").join(categories_of(db), "category_id")
     else:
         raise ValueError(f"grain must be 'product' or 'category', not {grain!r}")
     return rows.groupBy(key).agg(
@@ -147,13 +168,8 @@ def refunds_by_category(db: Tables) -> DataFrame:
 
 def _order_category_sales(db: Tables) -> DataFrame:
     """Revenue and cost per (live order, category) over lines with a known product and category."""
-    products = db["products"].select("product_id", "category_id", "unit_cost")
-    categories = db["categories"].select("category_id")
     return (
-        live_lines(db)
-        .select("order_id", "product_id", "quantity", "line_total")
-        .join(products, "product_id")
-        .join(categories, "category_id")
+        live_lines_with_products(db, "category_id", "unit_cost", categorised=True)
         .groupBy("order_id", "category_id")
         .agg(
             F.sum("line_total").alias("category_revenue"),
@@ -191,15 +207,16 @@ def allocate_discounts(db: Tables) -> DataFrame:
 
 def store_margin(db: Tables, min_orders: int = 20, limit: int = 20) -> DataFrame:
     """Top stores by gross margin per live order (stores sharing a name stay apart)."""
-    products = db["products"].select("product_id", "unit_cost")
+    per_order = live_lines_with_products(db, "unit_cost").groupBy("order_id", "store_id").agg(
+        F.sum("line_total").alias("revenue"),
+        F.sum(F.col("quantity") * F.col("unit_cost")).alias("cost"),
+    )
     per_store = (
-        live_lines(db)
-        .join(products, "product_id")
-        .groupBy("store_id")
+        per_order.groupBy("store_id")
         .agg(
-            F.countDistinct("order_id").alias("orders"),
-            F.sum("line_total").alias("revenue"),
-            F.sum(F.col("quantity") * F.col("unit_cost")).alias("cost"),
+            F.count("*").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+            F.sum("cost").alias("cost"),
         )
         .join(db["stores"].select("store_id", "store_name"), "store_id")
         .withColumn("margin", F.col("revenue") - F.col("cost"))

@@ -73,14 +73,15 @@ class Tables:
     # on a view's own columns run before the copies are dropped, in the scan.
     # Tables whose key never repeats are returned as stored.
 
-    def distinct(self, name: str, *columns: str) -> DataFrame:
-        return self._distinct(self.raw(name), name, columns)
+    def distinct(self, name: str, *columns: str, by: str | None = None) -> DataFrame:
+        return self._distinct(self.raw(name), name, columns, by)
 
-    def _distinct(self, df: DataFrame, name: str, columns: tuple[str, ...]) -> DataFrame:
+    def _distinct(self, df: DataFrame, name: str, columns: tuple[str, ...], by: str | None = None) -> DataFrame:
+        """Distinct rows of `columns`, hash-partitioned by `by` (default `order_id` where present)."""
         table = TABLES[name]
         if not table.repeats:
             return df.select(*columns) if columns else df
-        partition = "order_id" if "order_id" in table.column_names else table.key
+        partition = by or ("order_id" if "order_id" in table.column_names else table.key)
         if columns:
             keep = list(dict.fromkeys([table.key, partition, *columns]))
             return df.select(*keep).repartition(partition).distinct().select(*columns)
@@ -94,8 +95,8 @@ class Tables:
         live = self.raw("shop_orders").where(F.col("order_status") != F.lit(CANCELLED))
         return self._distinct(live, "shop_orders", columns)
 
-    def lines(self, *columns: str) -> DataFrame:
-        return self.distinct("order_items", *columns)
+    def lines(self, *columns: str, by: str | None = None) -> DataFrame:
+        return self.distinct("order_items", *columns, by=by)
 
     def applied_promotions(self, *columns: str) -> DataFrame:
         return self.distinct("order_promotions", *columns)
