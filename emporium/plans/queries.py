@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, graph, pricing, quality, reports, sampling
+from emporium.operators import analytics, approx, graph, models, pricing, quality, reports, sampling
 from emporium.plans import fact, loading
 from emporium.plans import report_run as report_run_plan
 from emporium.sources.tables import Tables
@@ -334,3 +334,22 @@ stream_payment_failure_rate = streaming_jobs.stream_payment_failure_rate
 stream_return_refunds_by_store = streaming_jobs.stream_return_refunds_by_store
 
 order_line_fact_build = fact.order_line_fact_build
+
+
+# Models ---------------------------------------------------------------------------------------
+
+
+def kmeans_customer_segments(spark: SparkSession, path: str) -> DataFrame:
+    return models.kmeans_customer_segments(_db(spark, path))
+
+
+def return_risk_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.return_risk_model(_db(spark, path))
+
+
+def customer_churn_model(spark: SparkSession, path: str) -> DataFrame:
+    return models.customer_churn_model(_db(spark, path))
+
+
+def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
+    return models.category_demand_forecast(_db(spark, path))
