@@ -273,3 +273,99 @@ def refund_header_recompute(db: Tables) -> DataFrame:
             (F.col("refund_total") == expected).alias("matches"),
         )
     )
+
+
+# The rules as transformations that build amounts from their inputs -------------------------
+
+
+def price_order_lines(lines: DataFrame) -> DataFrame:
+    """Price lines from quantity and price paid: subtotal = total = clamp(quantity * price), no line discount."""
+    subtotal = line_price(F.col("quantity"), F.col("unit_price_at_purchase")).cast("decimal(18,2)")
+    return (
+        lines.withColumn("line_subtotal", subtotal)
+        .withColumn("line_discount", F.lit(0).cast("decimal(18,2)"))
+        .withColumn("line_total", F.col("line_subtotal"))
+    )
+
+
+def promotion_windows(promotions: DataFrame, horizon: str, as_of: str) -> DataFrame:
+    """End each promotion `duration_days` after its start, cut at `horizon`; active when it ends after `as_of`."""
+    end = F.least(F.date_add("start_date", F.col("duration_days").cast("int")), F.lit(horizon).cast("date"))
+    return (
+        promotions.withColumn("end_date", end)
+        .withColumn(
+            "promo_status",
+            F.when(F.col("end_date") > F.lit(as_of).cast("date"), F.lit("active")).otherwise(F.lit("expired")),
+        )
+        .drop("duration_days")
+    )
+
+
+def promotion_discounts(pairs: DataFrame) -> DataFrame:
+    """Add `discount`, each eligible promotion's uncapped amount, to (order, promotion) pairs."""
+    return pairs.withColumn(
+        "discount",
+        quote(F.col("promo_type"), F.col("promo_value"), F.col("order_subtotal"), F.col("shipping_fee")).cast(
+            "decimal(18,2)"
+        ),
+    )
+
+
+def compute_order_totals(orders: DataFrame, lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """Fill an order's subtotal, tax, discount and total from its lines, `tax_rate` and applied discounts.
+
+    Tax is charged on the subtotal before discounts; the total is
+    clamp(subtotal + shipping + tax - discount).
+    """
+    zero = F.lit(0).cast("decimal(38,2)")
+    subtotals = lines.groupBy("order_id").agg(F.sum("line_total").alias("_s"))
+    applied = discounts.groupBy("order_id").agg(F.sum("discount_amount_applied").alias("_d"))
+    subtotal = F.coalesce(F.col("_s"), zero)
+    tax = clamp(subtotal * F.col("tax_rate"))
+    discount = F.coalesce(F.col("_d"), zero)
+    return (
+        orders.join(subtotals, "order_id", "left")
+        .join(applied, "order_id", "left")
+        .withColumn("order_subtotal", subtotal.cast("decimal(18,2)"))
+        .withColumn("tax_amount", tax.cast("decimal(18,2)"))
+        .withColumn("discount_total", discount.cast("decimal(18,2)"))
+        .withColumn(
+            "order_total",
+            clamp(F.col("order_subtotal") + F.col("shipping_fee") + F.col("tax_amount") - F.col("discount_total")).cast(
+                "decimal(18,2)"
+            ),
+        )
+        .drop("_s", "_d", "tax_rate")
+    )
+
+
+def settle_payments(orders: DataFrame, attempts: DataFrame) -> DataFrame:
+    """One payment per attempt: nothing when it failed, otherwise the order's whole total."""
+    totals = orders.select("order_id", "order_total")
+    return attempts.join(totals, "order_id").withColumn(
+        "amount_paid",
+        F.when(F.col("payment_status") == FAILED, F.lit(0).cast("decimal(18,2)")).otherwise(F.col("order_total")),
+    ).drop("order_total")
+
+
+def price_return_items(returned: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Refund each returned line at clamp(returned quantity * price paid), ignoring tax and promotions."""
+    prices = order_items.select("order_item_id", "unit_price_at_purchase")
+    return returned.join(prices, "order_item_id").withColumn(
+        "refund_amount", line_price(F.col("return_quantity"), F.col("unit_price_at_purchase")).cast("decimal(18,2)")
+    ).drop("unit_price_at_purchase")
+
+
+def refund_totals(returns: DataFrame, return_items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Set each return's `refund_total` to its item refunds capped at what the order paid; 0 without items."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    items = return_items.groupBy("return_id").agg(F.sum("refund_amount").alias("_i"))
+    paid = payments.groupBy("order_id").agg(F.sum("amount_paid").alias("_p"))
+    capped = F.least(F.coalesce(F.col("_i"), zero), F.coalesce(F.col("_p"), zero))
+    return (
+        returns.drop("refund_total")
+        .join(items, "return_id", "left")
+        .join(paid, "order_id", "left")
+        .withColumn("refund_total", capped.cast("decimal(18,2)"))
+        .drop("_i", "_p")
+    )

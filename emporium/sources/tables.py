@@ -15,7 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.schema import CANCELLED, TABLES, Table
+from emporium.schema import CANCELLED, LOAD_ORDER, TABLES, Table
 
 
 class SchemaMismatch(ValueError):
@@ -114,3 +114,56 @@ def by_order(df: DataFrame, key: str) -> DataFrame:
 
 def open_tables(spark: SparkSession, path: str) -> Tables:
     return Tables(spark, path)
+
+
+# Conforming and writing -------------------------------------------------------------------
+
+# Values a column takes when a load omits it altogether; an explicit NULL stays NULL.
+DEFAULTS = {
+    ("customers", "marketing_opt_in"): 0,
+    ("products", "is_active"): 1,
+    ("shop_orders", "shipping_fee"): 0,
+    ("shop_orders", "tax_amount"): 0,
+    ("shop_orders", "discount_total"): 0,
+    ("order_items", "line_discount"): 0,
+    ("payments", "currency"): "GBP",
+    ("promotions", "min_spend"): 0,
+    ("return_requests", "refund_total"): 0,
+}
+
+
+def conform(df: DataFrame, name: str) -> DataFrame:
+    """Cast a raw table to its declared types in one projection.
+
+    ISO text dates and times are parsed, omitted columns with a default take
+    it, and other omitted columns are NULL.
+    """
+    table = TABLES[name]
+    present = set(df.columns)
+    columns = []
+    for column, dtype in table.columns:
+        if column in present:
+            value = F.col(column)
+            if dtype.typeName() == "date":
+                value = F.to_date(value.cast("string")) if dict(df.dtypes)[column] == "string" else value.cast("date")
+            elif dtype.typeName() == "timestamp_ntz":
+                value = (
+                    F.to_timestamp_ntz(value.cast("string"))
+                    if dict(df.dtypes)[column] == "string"
+                    else value.cast("timestamp_ntz")
+                )
+            else:
+                value = value.cast(dtype)
+        elif (name, column) in DEFAULTS:
+            value = F.lit(DEFAULTS[(name, column)]).cast(dtype)
+        else:
+            value = F.lit(None).cast(dtype)
+        columns.append(value.alias(column))
+    return df.select(*columns)
+
+
+def write_tables(tables: dict[str, DataFrame], path: str, mode: str = "overwrite") -> None:
+    """Write tables as `<path>/<name>.parquet`, parents before children; `mode` is overwrite or append."""
+    for name in LOAD_ORDER:
+        if name in tables:
+            conform(tables[name], name).write.mode(mode).parquet(table_path(path, name))
