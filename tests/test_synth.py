@@ -1,0 +1,50 @@
+"""Generated shop data: valid by the schema's rules, shaped as intended, and independent of partitioning."""
+
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from emporium.operators import quality, synth
+from emporium.sources.tables import Tables, write_tables
+
+
+def generate(spark, scale=0.05, seed=7):
+    master = synth.generate_master_data(spark, scale=scale, seed=seed)
+    tables = {**master, **synth.generate_transactions(master, scale=scale, seed=seed)}
+    folder = tempfile.mkdtemp(prefix="emporium-synth-")
+    write_tables(tables, folder)
+    return Tables(spark, folder)
+
+
+@pytest.fixture(scope="module")
+def shop(spark):
+    return generate(spark)
+
+
+def test_generated_tables_break_no_rule(shop):
+    for audit in (quality.not_null_violations, quality.check_violations, quality.unique_violations, quality.foreign_key_violations):
+        broken = [tuple(r) for r in audit(shop).where(F.col("violations") > 0).collect()]
+        assert broken == [], (audit.__name__, broken)
+    checks = {r.check_name: r.value for r in quality.validation_suite(shop).where(F.col("item").isNull()).collect()}
+    assert all(v == 0 for name, v in checks.items() if name != "refund_total_mismatches"), checks
+
+
+def test_generated_volumes_and_shape(shop):
+    counts = {r.table_name: r.row_count for r in quality.table_row_counts(shop).collect()}
+    assert counts["Orders"] == 1000 and counts["Stores"] == 25 and counts["Categories"] == 40
+    assert 2.2 <= counts["OrderItems"] / counts["Orders"] <= 2.8
+    assert counts["Payments"] == counts["Orders"]
+    delivered = shop["shop_orders"].where(F.col("order_status") == "delivered").count()
+    assert 0.6 < delivered / counts["Orders"] < 0.8
+    assert 0 < counts["Returns"] <= 0.1 * delivered
+
+
+def test_generation_does_not_depend_on_partitioning(spark, shop):
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = generate(spark)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for name in ("shop_orders", "order_items", "order_promotions", "return_items"):
+        assert sorted(other[name].collect()) == sorted(shop[name].collect()), name
