@@ -220,7 +220,7 @@ def foreign_key_violations(db: Tables) -> DataFrame:
     return _union(frames)
 
 
-def rule_tags(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+def enforce_constraints(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
     """Add `broken_rules`, the sorted names of every schema rule each row breaks.
 
     `df` holds distinct rows of table `name`; `parents` maps each parent table
@@ -261,7 +261,7 @@ def tag_constraint_violations(db: Tables) -> DataFrame:
     for name in LOAD_ORDER:
         table = TABLES[name]
         distinct_rows = db.raw(name).distinct()
-        tagged = rule_tags(distinct_rows, name, {p: db.raw(p) for _, p in table.foreign})
+        tagged = enforce_constraints(distinct_rows, name, {p: db.raw(p) for _, p in table.foreign})
         frames.append(
             tagged.where(F.size("broken_rules") > 0).select(
                 F.lit(name).alias("table_name"),

@@ -57,6 +57,23 @@ FULFILMENT_LABELS = ["courier", "post", "locker"]
 FULFILMENT_WEIGHTS = [0.50, 0.35, 0.15]
 
 
+def add_weighted_label(
+    df: DataFrame, key: str, labels: list[str], weights: list[float], seed: int, column: str
+) -> DataFrame:
+    """Add `column`, a label drawn with the given weights from (seed, column, key); never NULL."""
+    return df.withColumn(column, weighted_choice(uniform(seed, column, key), labels, weights))
+
+
+def add_random_timestamp(df: DataFrame, key: str, start: str, end, seed: int, column: str) -> DataFrame:
+    """Add `column`, a whole-second time uniform between the `start` column and `end`, both inclusive.
+
+    `end` is a column name or a number of seconds after `start`.
+    """
+    span = F.lit(end) if isinstance(end, int) else F.timestamp_diff("SECOND", F.col(start), F.col(end))
+    seconds = uniform_int(seed, column, F.lit(0), span, key)
+    return df.withColumn(column, F.timestamp_add("SECOND", seconds, F.col(start)))
+
+
 def weighted_label(
     db: Tables,
     labels: list[str] | None = None,
@@ -65,23 +82,14 @@ def weighted_label(
     column: str = "fulfilment_channel",
 ) -> DataFrame:
     """A repeatable random label per distinct order, drawn with the given weights."""
-    u = uniform(seed, column, "order_id")
-    return (
-        db.raw("shop_orders")
-        .select("order_id")
-        .distinct()
-        .select("order_id", weighted_choice(u, labels or FULFILMENT_LABELS, weights or FULFILMENT_WEIGHTS).alias(column))
-    )
+    orders = db.raw("shop_orders").select("order_id").distinct()
+    return add_weighted_label(orders, "order_id", labels or FULFILMENT_LABELS, weights or FULFILMENT_WEIGHTS, seed, column)
 
 
 def random_timestamp(db: Tables, window_days: int = 7, seed: int = 42) -> DataFrame:
     """A repeatable inspection time per return, uniform in whole seconds over [request, request + window]."""
-    seconds = uniform_int(seed, "inspection", 0, window_days * 86400, "return_id")
-    return db["return_requests"].select(
-        "return_id",
-        "return_request_date",
-        F.timestamp_add("SECOND", seconds, F.col("return_request_date")).alias("inspection_datetime"),
-    )
+    returns = db["return_requests"].select("return_id", "return_request_date")
+    return add_random_timestamp(returns, "return_id", "return_request_date", window_days * 86400, seed, "inspection_datetime")
 
 
 def assign_keys(df: DataFrame, order: list, name: str, start: int = 1) -> DataFrame:
@@ -97,27 +105,39 @@ def assign_surrogate_keys(db: Tables) -> DataFrame:
     return keyed.select("customer_id", "customer_sk")
 
 
-def skewed_key_assignment(
-    db: Tables, seed: int = 42, tiers: tuple[float, float] = (0.2, 0.5), odds: tuple[float, float] = (0.2, 0.5)
+def assign_skewed_keys(
+    df: DataFrame,
+    key: str,
+    parents: DataFrame,
+    parent_key: str,
+    seed: int = 42,
+    tiers: tuple[float, float] = (0.2, 0.5),
+    odds: tuple[float, float] = (0.2, 0.5),
+    column: str | None = None,
 ) -> DataFrame:
-    """Stand-in customers for orders, drawn from weighted tiers of customers sorted by id.
+    """Attach a parent key to each row, drawn from weighted tiers of the parents sorted by key.
 
-    With probability odds[0] a customer comes from the first tiers[0] share of
-    customers (loyal), with odds[1] from the next tiers[1] share (regular),
-    otherwise from all customers, uniformly within the chosen set. Customers
-    are indexed by position and joined on the drawn position, an equi join
-    whose keys spread evenly over the tier.
+    With probability odds[0] the parent comes from the first tiers[0] share of
+    parents, with odds[1] from the next tiers[1] share, otherwise from all
+    parents, uniformly within the chosen set. Parents are indexed by position
+    and joined on the drawn position, an equi join whose keys spread evenly
+    over each tier.
     """
-    customers = db["customers"].select("customer_id").distinct()
-    n = customers.count()
-    loyal = max(1, int(n * tiers[0]))
-    regular = max(1, int(n * tiers[1]))
-    indexed = positions(customers, [F.col("customer_id").asc()], "position")
-    tier = uniform(seed, "customer_tier", "order_id")
-    low = F.when(tier < odds[0], F.lit(0)).when(tier < odds[0] + odds[1], F.lit(loyal)).otherwise(F.lit(0))
-    size = F.when(tier < odds[0], F.lit(loyal)).when(tier < odds[0] + odds[1], F.lit(regular)).otherwise(F.lit(n))
-    pick = low + F.floor(uniform(seed, "customer_pick", "order_id") * size).cast("long")
-    orders = db.raw("shop_orders").select("order_id").distinct().withColumn("position", F.least(pick, F.lit(n - 1)))
-    return orders.join(indexed, "position").select(
-        "order_id", F.col("customer_id").alias("assigned_customer_id")
-    )
+    distinct_parents = parents.select(parent_key).distinct()
+    n = distinct_parents.count()
+    first = max(1, int(n * tiers[0]))
+    second = max(1, int(n * tiers[1]))
+    indexed = positions(distinct_parents, [F.col(parent_key).asc()], "_position")
+    tier = uniform(seed, f"{parent_key}_tier", key)
+    low = F.when(tier < odds[0], F.lit(0)).when(tier < odds[0] + odds[1], F.lit(first)).otherwise(F.lit(0))
+    size = F.when(tier < odds[0], F.lit(first)).when(tier < odds[0] + odds[1], F.lit(second)).otherwise(F.lit(n))
+    pick = low + F.floor(uniform(seed, f"{parent_key}_pick", key) * size).cast("long")
+    drawn = df.withColumn("_position", F.least(pick, F.lit(n - 1)))
+    return drawn.join(indexed.withColumnRenamed(parent_key, column or parent_key), "_position").drop("_position")
+
+
+def skewed_key_assignment(db: Tables, seed: int = 42) -> DataFrame:
+    """Stand-in customers for orders: 20% from the first fifth of customers, 50% from the next half, 30% from all."""
+    orders = db.raw("shop_orders").select("order_id").distinct()
+    assigned = assign_skewed_keys(orders, "order_id", db["customers"], "customer_id", seed, column="assigned_customer_id")
+    return assigned.select("order_id", "assigned_customer_id")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.operators.quality import rule_tags, tag_constraint_violations
+from emporium.operators.quality import enforce_constraints, tag_constraint_violations
 from emporium.schema import LOAD_ORDER, TABLES
 from emporium.session import job_dir
 from emporium.sources.tables import Tables, check_schema, read_table
@@ -39,7 +39,7 @@ def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
     for name in LOAD_ORDER:
         table = TABLES[name]
         raw = read_table(spark, source, name)
-        tagged = rule_tags(raw.distinct(), name, {p: loaded[p] for _, p in table.foreign})
+        tagged = enforce_constraints(raw.distinct(), name, {p: loaded[p] for _, p in table.foreign})
         tagged.write.mode("overwrite").parquet(f"{target}/tagged/{name}")
         staged = spark.read.parquet(f"{target}/tagged/{name}")
         good = staged.where(F.size("broken_rules") == 0).drop("broken_rules")
