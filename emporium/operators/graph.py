@@ -1,6 +1,6 @@
 """Graph jobs on customers and stores: identity clusters and store PageRank.
 
-Both are iterative DataFrame jobs. Every few rounds the working table is
+Both are iterative DataFrame jobs. Every round or two the working table is
 checkpointed to the session's shared folder, which cuts the lineage so a
 lost executor recomputes one round, not the whole history.
 
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from emporium.session import shared_dir
 from emporium.sources.tables import Tables
 
-CHECKPOINT_EVERY = 8
+# Each PageRank round reads the state twice, so its plan doubles until the next checkpoint.
+CHECKPOINT_EVERY = 2
 
 
 @F.pandas_udf(T.StringType())
@@ -112,16 +113,19 @@ def customer_identity_resolution(db: Tables) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14, max_rounds: int = 400) -> DataFrame:
     """PageRank of an undirected graph given as distinct (src, dst) node pairs in both directions.
 
-    Every node has at least one edge, so no rank leaks, ranks sum to 1 and
-    every node receives some inflow each round. One round is one join of the
-    edge table (pre-partitioned by source, with weights 1 / degree) to the
-    ranks and one aggregate by destination, whose output is partitioned by
-    node for the next round's join. Every few rounds the ranks are
-    checkpointed and compared with the last checkpoint; iteration stops when
-    no rank moved more than `tolerance` since then.
+    Every node has at least one edge, so no rank leaks and ranks sum to 1. The
+    fixed point r = (1 - d) / N + d * A D^-1 r is found by Chebyshev
+    acceleration of the power iteration: on an undirected graph A D^-1 has
+    real eigenvalues in [-1, 1], so the iteration's spectrum lies in [-d, d]
+    and each round shrinks the error by about d / (1 + sqrt(1 - d^2)) (0.56
+    for d = 0.85) instead of d. A round is one join of the edge table
+    (pre-partitioned by source, weights 1 / degree) to the ranks, one
+    aggregate by destination and one join by node with the previous ranks,
+    which share that partitioning. The state is checkpointed every other
+    round; iteration stops once no rank moves more than `tolerance`.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -134,25 +138,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13,
     )
     n = degrees.count()
     base = (1.0 - damping) / n
-    ranks = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    last = ranks
+    state = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("prev"))
+    state = state.checkpoint(eager=True)
+    omega = 1.0
     for round_no in range(1, max_rounds + 1):
-        ranks = (
-            links.join(ranks, links["src"] == ranks["node"])
+        if round_no == 2:
+            omega = 1.0 / (1.0 - damping * damping / 2.0)
+        elif round_no > 2:
+            omega = 1.0 / (1.0 - damping * damping * omega / 4.0)
+        step = (
+            links.join(state.select("node", "rank"), links["src"] == state["node"])
             .groupBy(F.col("dst").alias("node"))
-            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight"))).alias("rank"))
+            .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("rank") * F.col("weight"))).alias("step"))
+        )
+        state = step.join(state, "node").select(
+            "node",
+            (F.lit(omega) * (F.col("step") - F.col("prev")) + F.col("prev")).alias("rank"),
+            F.col("rank").alias("prev"),
         )
         if round_no % CHECKPOINT_EVERY == 0:
-            ranks = ranks.checkpoint(eager=True)
-            moved = (
-                ranks.join(last.withColumnRenamed("rank", "before"), "node")
-                .agg(F.max(F.abs(F.col("rank") - F.col("before"))))
-                .first()[0]
-            )
-            last = ranks
+            state = state.checkpoint(eager=True)
+            moved = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
             if moved is not None and moved < tolerance:
                 break
-    return ranks
+    return state.select("node", "rank")
 
 
 def store_customer_rank(db: Tables) -> DataFrame:
