@@ -49,10 +49,9 @@ def store_scorecard(db: Tables) -> DataFrame:
     )
     counted = db["return_requests"].where(F.col("return_status").isin(*COUNTED_RETURN_STATUSES)).select("return_id")
     refunds = (
-        db.distinct("return_items")
-        .select("return_id", "order_item_id", "refund_amount")
+        db.distinct("return_items", "return_id", "order_item_id", "refund_amount", by="order_item_id")
         .join(counted, "return_id", "left_semi")
-        .join(db.lines("order_item_id", "order_id"), "order_item_id")
+        .join(db.lines("order_item_id", "order_id", by="order_item_id"), "order_item_id")
         .join(db.orders("order_id", "store_id"), "order_id")
         .groupBy("store_id")
         .agg(F.sum("refund_amount").alias("refunds"))
@@ -203,7 +202,11 @@ def promotion_lift_by_store(db: Tables) -> DataFrame:
 
 def refund_reconciliation_by_store(db: Tables, tolerance: str = "0.01") -> DataFrame:
     """Per store: return headers against item refunds, and how many returns disagree."""
-    items = db.distinct("return_items").groupBy("return_id").agg(F.sum("refund_amount").alias("items"))
+    items = (
+        db.distinct("return_items", "return_id", "refund_amount", by="return_id")
+        .groupBy("return_id")
+        .agg(F.sum("refund_amount").alias("items"))
+    )
     per_return = (
         db["return_requests"]
         .select("return_id", "order_id", "refund_total")
@@ -407,10 +410,9 @@ def return_reason_by_category(db: Tables) -> DataFrame:
         .dropDuplicates(["return_id"])
     )
     return (
-        db.distinct("return_items")
-        .select("return_item_id", "return_id", "order_item_id", "return_quantity", "refund_amount")
+        db.distinct("return_items", "return_id", "order_item_id", "return_quantity", "refund_amount", by="order_item_id")
         .join(returns, "return_id")
-        .join(db.lines("order_item_id", "product_id"), "order_item_id")
+        .join(db.lines("order_item_id", "product_id", by="order_item_id"), "order_item_id")
         .join(db["products"].select("product_id", "category_id"), "product_id", "left")
         .groupBy("category_id", "return_reason_group")
         .agg(

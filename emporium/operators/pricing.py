@@ -235,10 +235,9 @@ def returnable_orders(db: Tables) -> DataFrame:
 
 def refund_item_mismatches(db: Tables) -> DataFrame:
     """Returned lines whose refund is not the returned quantity times the price paid."""
-    lines = db.lines("order_item_id", "unit_price_at_purchase")
+    lines = db.lines("order_item_id", "unit_price_at_purchase", by="order_item_id")
     return (
-        db.distinct("return_items")
-        .select("return_item_id", "order_item_id", "return_quantity", "refund_amount")
+        db.distinct("return_items", "return_item_id", "order_item_id", "return_quantity", "refund_amount", by="order_item_id")
         .join(lines, "order_item_id")
         .select(
             "return_item_id",
@@ -254,7 +253,11 @@ def refund_item_mismatches(db: Tables) -> DataFrame:
 def refund_header_recompute(db: Tables) -> DataFrame:
     """Each return's header refund recomputed as its item refunds capped at what the order paid."""
     zero = F.lit(0).cast("decimal(38,2)")
-    items = db.distinct("return_items").groupBy("return_id").agg(F.sum("refund_amount").alias("i"))
+    items = (
+        db.distinct("return_items", "return_id", "return_item_id", "refund_amount", by="return_id")
+        .groupBy("return_id")
+        .agg(F.sum("refund_amount").alias("i"))
+    )
     paid = db.raw("payments").groupBy("order_id").agg(F.sum("amount_paid").alias("p"))
     item_total = F.coalesce(F.col("i"), zero).cast("decimal(38,2)")
     amount_paid = F.coalesce(F.col("p"), zero).cast("decimal(38,2)")
