@@ -2,11 +2,13 @@
 
 `ingest_tables` settles parents before children. Each table is read with its
 declared types (a missing column or another type stops the load), exact
-copies collapse, every distinct row is tagged with the rules it breaks, and
-clean rows are written, then read back as the parent set their children's
-foreign keys must match, so rejections cascade. Writing each table to its
-own folder with overwrite makes a rerun after a stop replace partial output
-with the same tables; the read-back also cuts lineage between tables.
+copies collapse, and every distinct row is tagged with the rules it breaks.
+One write per table puts clean rows under `<target>/<table>/outcome=loaded`
+and rejected rows, with their broken rules, under `outcome=rejected`; the
+loaded rows are read back as the parent set their children's foreign keys
+must match, so rejections cascade. Each table is written with overwrite, so a
+rerun after a stop replaces partial output with the same tables, and the
+read-back cuts lineage between tables.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import types as T
 
 from emporium.operators.quality import enforce_constraints, tag_constraint_violations
 from emporium.schema import LOAD_ORDER, TABLES
-from emporium.session import job_dir
+from emporium.session import exists, job_dir
 from emporium.sources.tables import Tables, check_schema, read_table
 
 SUMMARY = T.StructType(
@@ -31,7 +33,7 @@ SUMMARY = T.StructType(
 
 
 def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Load the eleven tables of `source` into `target`/curated, rejects into `target`/quarantine."""
+    """Load the eleven tables of `source` under `target`; see `curated` and `quarantined` to read them."""
     for name in LOAD_ORDER:
         check_schema(spark, source, TABLES[name])
     loaded: dict[str, DataFrame] = {}
@@ -40,24 +42,34 @@ def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
         table = TABLES[name]
         raw = read_table(spark, source, name)
         tagged = enforce_constraints(raw.distinct(), name, {p: loaded[p] for _, p in table.foreign})
-        tagged.write.mode("overwrite").parquet(f"{target}/tagged/{name}")
-        staged = spark.read.parquet(f"{target}/tagged/{name}")
-        good = staged.where(F.size("broken_rules") == 0).drop("broken_rules")
-        bad = staged.where(F.size("broken_rules") > 0)
-        good.write.mode("overwrite").parquet(f"{target}/curated/{name}")
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
-        loaded[name] = spark.read.schema(table.struct).parquet(f"{target}/curated/{name}")
-        summary.append(
-            (
-                name,
-                raw.count(),
-                loaded[name].count(),
-                spark.read.parquet(f"{target}/quarantine/{name}").count(),
-            )
-        )
+        outcome = F.when(F.size("broken_rules") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
+        tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/{name}")
+        loaded[name] = curated(spark, target, name)
+        counts = {
+            r.outcome: r.n
+            for r in spark.read.parquet(f"{target}/{name}").groupBy("outcome").agg(F.count("*").alias("n")).collect()
+        }
+        summary.append((name, raw.count(), counts.get("loaded", 0), counts.get("rejected", 0)))
     return spark.createDataFrame(summary, SUMMARY)
 
 
+def curated(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The loaded rows of one table, with its declared columns (none when every row was rejected)."""
+    path = f"{target}/{name}/outcome=loaded"
+    if not exists(spark, path):
+        return spark.createDataFrame([], TABLES[name].struct)
+    return spark.read.schema(TABLES[name].struct).parquet(path)
+
+
+def quarantined(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The rejected rows of one table with the rules each broke (none when every row loaded)."""
+    path = f"{target}/{name}/outcome=rejected"
+    schema = T.StructType([*TABLES[name].struct.fields, T.StructField("broken_rules", T.ArrayType(T.StringType()))])
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def ingest_raw_tables(spark: SparkSession, path: str) -> DataFrame:
     """Curate the tables of `path` into a new folder of the session's shared folder."""
     return ingest_tables(spark, path, job_dir(spark, "ingest"))

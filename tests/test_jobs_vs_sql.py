@@ -36,3 +36,32 @@ def test_report_run_writes_each_report_in_order(spark, sf01):
     written = spark.read.parquet(f"{target}/store_margin").collect()
     expected = REPORTS["store_margin"](Tables(spark, sf01)).collect()
     assert written == expected
+
+
+def test_ingest_cascades_and_quarantines(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from emporium.plans.loading import curated, ingest_tables, quarantined
+    from emporium.sources.tables import write_tables
+    from tests.worked_example import D, ROWS, jan, tables
+
+    # Made-up defects: store 3 has no name, and order 5 belongs to it, so order 5 and its line cascade out.
+    stores = [ROWS["stores"][0], ROWS["stores"][1], (3, None, "Basic", jan(1).date(), None, None, "active")]
+    orders = ROWS["shop_orders"] + [(5, 3, 1, jan(6), "paid", D(0), D(0), D(5), D(0), D(5))]
+    lines = ROWS["order_items"] + [(6, 5, 1, 1, D(5), D(5), D(0), D(5))]
+    shop = tables(spark, {"stores": stores, "shop_orders": orders, "order_items": lines})
+    source = tempfile.mkdtemp(prefix="emporium-ingest-src-")
+    write_tables({name: shop[name] for name in ROWS}, source)
+    target = tempfile.mkdtemp(prefix="emporium-ingest-out-")
+    summary = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in ingest_tables(spark, source, target).collect()}
+    assert summary["stores"] == (3, 2, 1)
+    assert summary["shop_orders"] == (5, 4, 1)
+    assert summary["order_items"] == (6, 5, 1)
+    assert [r.broken_rules for r in quarantined(spark, target, "stores").collect()] == [["not_null:store_name"]]
+    assert quarantined(spark, target, "shop_orders").first().broken_rules == ["foreign_key:store_id"]
+    assert curated(spark, target, "categories").count() == 2 and quarantined(spark, target, "categories").count() == 0
+    again = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in ingest_tables(spark, source, target).collect()}
+    assert again == summary
+    assert curated(spark, target, "order_items").where(F.col("order_id") == 5).count() == 0
