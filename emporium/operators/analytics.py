@@ -562,3 +562,29 @@ def payment_failures(db: Tables) -> DataFrame:
         .groupBy(F.to_date("payment_datetime").alias("payment_day"), "payment_method")
         .agg(F.count("*").alias("attempts"), F.count_if(F.col("payment_status") == FAILED).alias("failed"))
     )
+
+
+def refund_cap_exposure(db: Tables) -> DataFrame:
+    """Per store, returns whose item refunds exceed what the order paid, and the amount the cap withholds."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    items = (
+        db.distinct("return_items", "return_id", "return_item_id", "refund_amount", by="return_id")
+        .groupBy("return_id")
+        .agg(F.sum("refund_amount").alias("items"))
+    )
+    paid = db.raw("payments").groupBy("order_id").agg(F.sum("amount_paid").alias("paid"))
+    capped = (
+        db["return_requests"]
+        .select("return_id", "order_id")
+        .join(items, "return_id")
+        .join(paid, "order_id", "left")
+        .withColumn("paid", F.coalesce(F.col("paid"), zero))
+        .where(F.col("items") > F.col("paid"))
+        .join(db.orders("order_id", "store_id"), "order_id")
+    )
+    return capped.groupBy("store_id").agg(
+        F.count("*").cast("bigint").alias("capped_returns"),
+        F.sum("items").cast("decimal(38,2)").alias("item_refunds"),
+        F.sum("paid").cast("decimal(38,2)").alias("amount_paid"),
+        F.sum(F.col("items") - F.col("paid")).cast("decimal(38,2)").alias("withheld"),
+    )

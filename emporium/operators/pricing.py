@@ -372,3 +372,59 @@ def refund_totals(returns: DataFrame, return_items: DataFrame, payments: DataFra
         .withColumn("refund_total", capped.cast("decimal(18,2)"))
         .drop("_i", "_p")
     )
+
+
+# Further rule checks ------------------------------------------------------------------------
+
+
+def cancelled_order_payments(db: Tables) -> DataFrame:
+    """Cancelled orders with a succeeded payment: money taken for orders that were never sent."""
+    kept = (
+        db.raw("payments")
+        .where(F.col("payment_status") == "succeeded")
+        .groupBy("order_id")
+        .agg(F.count("*").alias("payments"), F.sum("amount_paid").alias("amount_paid"))
+    )
+    return (
+        db.orders("order_id", "store_id", "customer_id", "order_total", where=F.col("order_status") == "cancelled")
+        .join(kept, "order_id")
+        .select(
+            "order_id",
+            "store_id",
+            "customer_id",
+            "order_total",
+            F.col("payments").cast("bigint").alias("payments"),
+            F.col("amount_paid").cast("decimal(38,2)").alias("amount_paid"),
+        )
+    )
+
+
+def promotion_eligibility_gaps(db: Tables) -> DataFrame:
+    """Applied promotions that were not eligible for their order, with the reasons.
+
+    A promotion is eligible when it belongs to the order's store, the order
+    falls inside its window (midnight bounds, inclusive) and the subtotal
+    meets its minimum spend.
+    """
+    orders = db.orders("order_id", "store_id", "order_datetime", "order_subtotal")
+    promotions = db.raw("promotions").select(
+        "promo_id", F.col("store_id").alias("promo_store_id"), "start_date", "end_date", "min_spend"
+    )
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("store_id") != F.col("promo_store_id"), F.lit("other_store")),
+            F.when(
+                (F.col("order_datetime") < F.col("start_date").cast("timestamp_ntz"))
+                | (F.col("order_datetime") > F.col("end_date").cast("timestamp_ntz")),
+                F.lit("outside_window"),
+            ),
+            F.when(F.col("order_subtotal") < F.col("min_spend"), F.lit("below_min_spend")),
+        )
+    )
+    return (
+        db.applied_promotions("order_promo_id", "order_id", "promo_id")
+        .join(orders, "order_id")
+        .join(promotions, "promo_id")
+        .select("order_promo_id", "order_id", "promo_id", reasons.alias("reasons"))
+        .where(F.size("reasons") > 0)
+    )

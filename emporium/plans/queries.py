@@ -353,3 +353,18 @@ def customer_churn_model(spark: SparkSession, path: str) -> DataFrame:
 
 def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
     return models.category_demand_forecast(_db(spark, path))
+
+
+# Further checks of the shop's rules -----------------------------------------------------------
+
+
+def cancelled_order_payments(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.cancelled_order_payments(_db(spark, path))
+
+
+def promotion_eligibility_gaps(spark: SparkSession, path: str) -> DataFrame:
+    return pricing.promotion_eligibility_gaps(_db(spark, path))
+
+
+def refund_cap_exposure(spark: SparkSession, path: str) -> DataFrame:
+    return analytics.refund_cap_exposure(_db(spark, path))

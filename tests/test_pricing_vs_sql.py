@@ -21,6 +21,8 @@ RULES = [
     "returnable_orders",
     "refund_item_mismatches",
     "refund_header_recompute",
+    "cancelled_order_payments",
+    "promotion_eligibility_gaps",
 ]
 
 
