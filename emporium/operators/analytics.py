@@ -448,9 +448,16 @@ def repeat_purchase_interval(db: Tables) -> DataFrame:
             / F.lit(86400.0)
         ).alias("gap"),
     ).where(F.col("gap").isNotNull())
-    return gaps.groupBy("customer_id").agg(
+    # The exact median from ranks in a sorted window, which spills to disk, rather than
+    # an aggregate that holds every gap of a customer in memory.
+    by_gap = Window.partitionBy("customer_id").orderBy("gap")
+    ranked = gaps.withColumn("_r", F.row_number().over(by_gap)).withColumn(
+        "_n", F.count("*").over(Window.partitionBy("customer_id"))
+    )
+    middle = (F.col("_r") == F.floor((F.col("_n") + 1) / 2)) | (F.col("_r") == F.floor(F.col("_n") / 2) + 1)
+    return ranked.groupBy("customer_id").agg(
         F.count("*").cast("bigint").alias("gaps"),
-        F.percentile("gap", 0.5).alias("median_gap_days"),
+        F.avg(F.when(middle, F.col("gap"))).alias("median_gap_days"),
         F.avg("gap").alias("mean_gap_days"),
     )
 

@@ -52,3 +52,8 @@ def test_scans_prune_columns_and_push_filters(spark):
     orders_scan = [l for l in plan.splitlines() if "FileScan parquet" in l and "order_status" in l][0]
     assert "PushedFilters: [IsNotNull(order_status), Not(EqualTo(order_status,cancelled))" in orders_scan
     assert "order_subtotal" not in orders_scan
+
+
+@pytest.mark.parametrize("name", ["top_products_per_store", "store_customer_concentration", "sample_lines_per_product"])
+def test_top_k_per_group_limits_each_task_before_the_shuffle(plans, name):
+    assert "WindowGroupLimit" in plans[name] and "Partial" in plans[name]
