@@ -82,8 +82,12 @@ def round_money(col: Column | str, places: int = 2) -> Column:
 
 
 def clamp(col: Column | str, places: int = 2) -> Column:
-    """Floor at zero, then round half away from zero: the pricing rule for amounts."""
-    return round_money(F.greatest(_col(col), F.lit(0)), places)
+    """Floor at zero, then round half away from zero: the pricing rule for amounts; NULL stays NULL.
+
+    `greatest` skips NULLs, so the floor is applied only to present values.
+    """
+    c = _col(col)
+    return F.when(c.isNotNull(), round_money(F.greatest(c, F.lit(0)), places))
 
 
 def fixed(col: Column | str, places: int, digits: int = 20) -> Column:

@@ -144,3 +144,13 @@ def test_exact_quotient_rounds_half_away_from_zero(spark):
         exact_quotient(F.lit("0.005").cast("decimal(10,3)"), F.lit(1), scale=3).alias("d"),
     )
     assert rows(df) == [(D("0.58"), D("-0.58"), None, D("0.01"))]
+
+
+def test_unknown_promotion_type_quotes_null(spark):
+    from tests.worked_example import ROWS
+
+    # A made-up promotion type that no rule covers.
+    promotions = ROWS["promotions"] + [(4, 1, "BOGO", "buy_one_get_one", D(1), D(0), jan(1).date(), jan(31).date(), "expired")]
+    shop = tables(spark, {"promotions": promotions})
+    quotes = {r.promo_id: r.quoted_discount for r in pricing.promotion_discount_quotes(shop).where(F.col("order_id") == 1).collect()}
+    assert quotes == {1: D(10), 2: D(15), 4: None}
