@@ -1,7 +1,8 @@
 """Behavioural segments, return risk, churn and demand forecasts with Spark MLlib.
 
-Features are built with DataFrame aggregates and joins; models are MLlib
-estimators, which fit with distributed passes over the data. Models that
+Features are built with DataFrame aggregates and joins and written once to
+the shared folder; models are MLlib estimators, which fit with distributed
+passes over those materialised features. Models that
 predict the future are trained on a time split: labels come only from
 events after a cutoff that features never see, and the fitted model then
 scores the latest state.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from emporium.operators.reports import live_lines
 from emporium.schema import COUNTED_RETURN_STATUSES
+from emporium.session import shared_dir
 from emporium.sources.tables import Tables
 
 DAY = 86400
@@ -30,6 +32,12 @@ def _days_between(start, end):
     return F.timestamp_diff("SECOND", start, end) / F.lit(float(DAY))
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """Write features once to the shared folder; fitting passes over them many times."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def latest_order_time(db: Tables):
     return db.raw("shop_orders").agg(F.max("order_datetime")).first()[0]
 
@@ -74,15 +82,17 @@ FEATURES = ["frequency", "spend", "recency_days", "promo_share", "return_rate"]
 
 def kmeans_customer_segments(db: Tables, k: int = 4, seed: int = 42) -> DataFrame:
     """Cluster customers with live orders into k behavioural segments on scaled features."""
-    features = customer_features(db, latest_order_time(db)).withColumn(
-        "log_spend", F.log1p("spend")
-    ).withColumn("log_frequency", F.log1p("frequency"))
+    features = materialise(
+        customer_features(db, latest_order_time(db))
+        .withColumn("log_spend", F.log1p("spend"))
+        .withColumn("log_frequency", F.log1p("frequency"))
+    )
     inputs = ["log_frequency", "log_spend", "recency_days", "promo_share", "return_rate"]
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=inputs, outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="scaled", withMean=True, withStd=True),
-            KMeans(featuresCol="scaled", predictionCol="segment", k=k, seed=seed, maxIter=50),
+            KMeans(featuresCol="scaled", predictionCol="segment", k=k, seed=seed, maxIter=20, tol=1e-4),
         ]
     )
     model = pipeline.fit(features)
@@ -139,7 +149,7 @@ def _classifier(numeric: list[str], categorical: list[str]) -> Pipeline:
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical])
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical], outputCol="raw")
     scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001, tol=1e-5)
     return Pipeline(stages=[*indexers, encoder, assembler, scaler, model])
 
 
@@ -157,7 +167,7 @@ def return_risk_split(db: Tables, label_window_days: int = 60):
 def return_risk_model(db: Tables, label_window_days: int = 60) -> DataFrame:
     """Chance that each new order line is named by a counted return, from a model fitted on older lines."""
     train, new = return_risk_split(db, label_window_days)
-    model = _classifier(LINE_NUMERIC, LINE_CATEGORICAL).fit(train)
+    model = _classifier(LINE_NUMERIC, LINE_CATEGORICAL).fit(materialise(train))
     return model.transform(new).select(
         "order_item_id", "order_id", vector_to_array("probability")[1].alias("return_probability")
     )
@@ -183,13 +193,13 @@ def customer_churn_model(db: Tables, horizon_days: int = 90) -> DataFrame:
     """Chance that each customer places no live order in the next `horizon_days`, for every account."""
     latest = latest_order_time(db)
     snapshot = db.spark.range(1).select(F.timestamp_add("DAY", F.lit(-horizon_days), F.lit(latest))).first()[0]
-    train = churn_examples(db, snapshot, horizon_days)
+    train = materialise(churn_examples(db, snapshot, horizon_days))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     pipeline = Pipeline(
         stages=[
             assembler,
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=40, regParam=0.001, tol=1e-5),
         ]
     )
     model = pipeline.fit(train)
