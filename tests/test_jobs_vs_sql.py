@@ -65,3 +65,24 @@ def test_ingest_cascades_and_quarantines(spark):
     again = {r.table_name: (r.rows_read, r.rows_loaded, r.rows_rejected) for r in ingest_tables(spark, source, target).collect()}
     assert again == summary
     assert curated(spark, target, "order_items").where(F.col("order_id") == 5).count() == 0
+
+
+def test_rewriting_a_month_of_facts_replaces_only_that_month(spark, sf01):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from emporium.plans.fact import order_line_facts, read_facts, write_facts
+    from emporium.sources.tables import Tables
+
+    target = tempfile.mkdtemp(prefix="emporium-facts-")
+    facts = order_line_facts(Tables(spark, sf01))
+    write_facts(facts, target)
+    before = {r.order_month: r.n for r in read_facts(spark, target).groupBy("order_month").agg(F.count("*").alias("n")).collect()}
+    month = sorted(before)[3]
+    # Rebuild one month from half of its lines: only that month may change.
+    half = facts.where((F.col("order_month") == F.lit(month)) & (F.col("order_item_id") % 2 == 0))
+    write_facts(half, target)
+    after = {r.order_month: r.n for r in read_facts(spark, target).groupBy("order_month").agg(F.count("*").alias("n")).collect()}
+    assert after[month] == half.count() < before[month]
+    assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
