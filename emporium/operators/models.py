@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.reports import live_lines
@@ -28,6 +28,11 @@ from emporium.sources.tables import Tables
 DAY = 86400
 
 
+def moment(value) -> Column:
+    """A zone-free timestamp literal; built from text so no session or system time zone shifts it."""
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def _days_between(start, end):
     return F.timestamp_diff("SECOND", start, end) / F.lit(float(DAY))
 
@@ -45,14 +50,14 @@ def latest_order_time(db: Tables):
 def customer_features(db: Tables, as_of, since=None) -> DataFrame:
     """Per customer with a live order before `as_of`: frequency, spend, recency, promotion share, return rate."""
     orders = db.live_orders("order_id", "customer_id", "order_datetime", "order_total").where(
-        F.col("customer_id").isNotNull() & (F.col("order_datetime") < F.lit(as_of))
+        F.col("customer_id").isNotNull() & (F.col("order_datetime") < moment(as_of))
     )
     if since is not None:
-        orders = orders.where(F.col("order_datetime") >= F.lit(since))
+        orders = orders.where(F.col("order_datetime") >= moment(since))
     promoted = db.applied_promotions("order_id").distinct().withColumn("_p", F.lit(1))
     returns = (
         db["return_requests"]
-        .where(F.col("return_request_date") < F.lit(as_of))
+        .where(F.col("return_request_date") < moment(as_of))
         .groupBy("customer_id")
         .agg(F.count("*").alias("returns"))
     )
@@ -71,7 +76,7 @@ def customer_features(db: Tables, as_of, since=None) -> DataFrame:
         "customer_id",
         F.col("frequency").cast("double").alias("frequency"),
         "spend",
-        _days_between(F.col("last_order"), F.lit(as_of)).alias("recency_days"),
+        _days_between(F.col("last_order"), moment(as_of)).alias("recency_days"),
         (F.col("promo_orders") / F.col("frequency")).alias("promo_share"),
         (F.coalesce(F.col("returns"), F.lit(0)) / F.col("frequency")).alias("return_rate"),
     )
@@ -160,7 +165,7 @@ LINE_CATEGORICAL = ["order_status", "category"]
 def return_risk_split(db: Tables, label_window_days: int = 60):
     """Lines old enough for their returns to be known (training) and the newer lines to score."""
     examples = _line_examples(db)
-    cutoff = F.timestamp_add("DAY", F.lit(-label_window_days), F.lit(latest_order_time(db)))
+    cutoff = F.timestamp_add("DAY", F.lit(-label_window_days), moment(latest_order_time(db)))
     return examples.where(F.col("order_datetime") < cutoff), examples.where(F.col("order_datetime") >= cutoff)
 
 
@@ -176,10 +181,10 @@ def return_risk_model(db: Tables, label_window_days: int = 60) -> DataFrame:
 def churn_examples(db: Tables, snapshot, horizon_days: int = 90) -> DataFrame:
     """Customer features as of `snapshot`, labelled 1 when no live order follows within the horizon."""
     features = customer_features(db, snapshot)
-    end = F.timestamp_add("DAY", F.lit(horizon_days), F.lit(snapshot))
+    end = F.timestamp_add("DAY", F.lit(horizon_days), moment(snapshot))
     active = (
         db.live_orders("customer_id", "order_datetime")
-        .where((F.col("order_datetime") >= F.lit(snapshot)) & (F.col("order_datetime") < end))
+        .where((F.col("order_datetime") >= moment(snapshot)) & (F.col("order_datetime") < end))
         .select("customer_id")
         .distinct()
         .withColumn("_active", F.lit(1))
@@ -192,7 +197,7 @@ def churn_examples(db: Tables, snapshot, horizon_days: int = 90) -> DataFrame:
 def customer_churn_model(db: Tables, horizon_days: int = 90) -> DataFrame:
     """Chance that each customer places no live order in the next `horizon_days`, for every account."""
     latest = latest_order_time(db)
-    snapshot = db.spark.range(1).select(F.timestamp_add("DAY", F.lit(-horizon_days), F.lit(latest))).first()[0]
+    snapshot = db.spark.range(1).select(F.timestamp_add("DAY", F.lit(-horizon_days), moment(latest))).first()[0]
     train = materialise(churn_examples(db, snapshot, horizon_days))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     pipeline = Pipeline(
