@@ -21,15 +21,27 @@ TOP_K_LIMIT = 100_000
 
 
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.10, cap: int | None = 8000, seed: int = 42) -> DataFrame:
-    """Exactly min(floor(n * fraction), cap) rows, drawn uniformly without replacement."""
+    """Exactly min(floor(n * fraction), cap) rows, drawn uniformly without replacement.
+
+    The sample is the k rows with the smallest draws. Draws are uniform on
+    [0, 1), so a threshold a little above k / n keeps at least k rows with
+    overwhelming probability; rows are filtered by it in every task, and only
+    the survivors (about k) are ordered to cut exactly k. Should fewer than k
+    survive, the k smallest are taken by global positions instead.
+    """
     n = df.count()
     k = int(n * fraction) if fraction < 1 else n
     if cap is not None:
         k = min(k, cap)
-    draw = uniform(seed, "sample_exact", key)
+    drawn = df.withColumn("_draw", uniform(seed, "sample_exact", key))
+    if 0 < k < n:
+        threshold = min(1.0, (k + 10 * k**0.5 + 100) / n)
+        survivors = drawn.where(F.col("_draw") < threshold)
+        if threshold < 1.0 and survivors.count() >= k:
+            drawn = survivors
     if k <= TOP_K_LIMIT:
-        return df.orderBy(draw, F.col(key)).limit(k)
-    ranked = positions(df.withColumn("_draw", draw), [F.col("_draw").asc(), F.col(key).asc()], "_pos")
+        return drawn.orderBy(F.col("_draw"), F.col(key)).limit(k).drop("_draw")
+    ranked = positions(drawn, [F.col("_draw").asc(), F.col(key).asc()], "_pos")
     return ranked.where(F.col("_pos") < k).drop("_draw", "_pos")
 
 
