@@ -8,8 +8,11 @@ Plan notes. Order lines and applied promotions come de-duplicated and
 hash-partitioned by `order_id` (see `Tables`), so joining them to orders does
 not shuffle again. Product attributes that are constant per product (unit
 cost) are applied after aggregating lines by product, which keeps the hot
-products out of any join. Where a line must meet its product (category
-reports), adaptive execution splits skewed partitions of that join.
+products out of any join. Where a line must meet its product (store and
+category reports), lines meet products first and are then shuffled once by
+order, which serves de-duplication, the live-order join and per-order
+aggregates and windows; adaptive execution splits the skewed product
+partition of that join.
 """
 
 from __future__ import annotations
@@ -21,12 +24,14 @@ from emporium.functions.money import exact_quotient, fixed, round_money
 from emporium.schema import COUNTED_RETURN_STATUSES
 from emporium.sources.tables import Tables
 
-def zero() -> Column:
-    return F.lit(0).cast("decimal(38,2)")
 # Internal places for per-order shares that are summed before output rounding.
 SHARE_PLACES = 12
 
 
+def zero() -> Column:
+    return F.lit(0).cast("decimal(38,2)")
+
+
 def segment_label(count: Column, bounds: tuple[int, int] = (1, 5)) -> Column:
     """One-Time at the lower bound, Occasional up to the upper bound, Repeat above."""
     low, high = bounds
