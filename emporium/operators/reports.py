@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.functions.joins import skew_join
 from emporium.functions.money import exact_quotient, fixed, round_money
 from emporium.schema import COUNTED_RETURN_STATUSES
 from emporium.sources.tables import Tables
@@ -96,11 +97,12 @@ def live_lines_with_products(db: Tables, *product_columns: str, categorised: boo
     Lines meet products before copies are dropped (copies stay identical after
     the join), so line-level rows cross the network twice: once by product
     and once by order, and that second shuffle serves the de-duplication, the
-    join to live orders and any later aggregate or window by order.
+    join to live orders and any later aggregate or window by order. Products
+    on more than 1% of lines join by broadcast instead of by shuffle.
     """
     products = db["products"].select("product_id", *product_columns)
     lines = db.raw("order_items").select("order_item_id", "order_id", "product_id", "quantity", "line_total")
-    priced = lines.join(products, "product_id")
+    priced = skew_join(lines, products, "product_id", hot=db.hot_keys("order_items", "product_id"))
     if categorised:
         priced = priced.join(categories_of(db), "category_id")
     distinct_lines = priced.repartition("order_id").distinct()

@@ -3,10 +3,10 @@
 One row per distinct line of an existing order, with order, product,
 category, store and customer attributes. Lines arrive hash-partitioned by
 `order_id`, so the order join needs no further shuffle; the category table
-has a fixed 40 rows and is broadcast, while the other dimensions grow with
-the data and are left to adaptive execution, which broadcasts them when
-measured small and splits skewed partitions (the hot store and add-on
-product) otherwise. The write overwrites only the months present in the
+has a fixed 40 rows and is broadcast. Products and stores grow with the
+data; their hot keys (the add-on product, the platform's own store) join by
+broadcast of a few rows and the rest by shuffle, and adaptive execution
+broadcasts whole dimensions when they are measured small. The write overwrites only the months present in the
 data, so rebuilding a month replaces that month alone.
 """
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.joins import skew_join
 from emporium.session import job_dir
 from emporium.sources.tables import Tables
 
@@ -47,12 +48,18 @@ def order_line_facts(db: Tables) -> DataFrame:
     categories = F.broadcast(db["categories"].select("category_id", "category_name").dropDuplicates(["category_id"]))
     stores = db["stores"].select("store_id", "store_name")
     customers = db["customers"].select("customer_id", "email")
+    with_products = skew_join(
+        lines.join(orders, "order_id"), products, "product_id", "left", hot=db.hot_keys("order_items", "product_id")
+    )
+    with_stores = skew_join(
+        with_products.join(categories, "category_id", "left"),
+        stores,
+        "store_id",
+        "left",
+        hot=db.hot_keys("shop_orders", "store_id"),
+    )
     return (
-        lines.join(orders, "order_id")
-        .join(products, "product_id", "left")
-        .join(categories, "category_id", "left")
-        .join(stores, "store_id", "left")
-        .join(customers, "customer_id", "left")
+        with_stores.join(customers, "customer_id", "left")
         .withColumn("line_cost", (F.col("quantity") * F.col("unit_cost")).cast("decimal(38,2)"))
         .select(*FACT_COLUMNS)
     )

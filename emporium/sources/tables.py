@@ -15,6 +15,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emporium.functions.joins import hot_keys
 from emporium.schema import CANCELLED, LOAD_ORDER, TABLES, Table
 
 
@@ -56,6 +57,7 @@ class Tables:
         self.spark = spark
         self.path = path
         self._frames = dict(frames or {})
+        self._hot: dict[tuple[str, str], list] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -101,6 +103,12 @@ class Tables:
     def applied_promotions(self, *columns: str) -> DataFrame:
         return self.distinct("order_promotions", *columns)
 
+    def hot_keys(self, name: str, column: str) -> list:
+        """Values of `column` on more than 1% of the stored rows of `name`, found once per table set."""
+        if (name, column) not in self._hot:
+            self._hot[(name, column)] = hot_keys(self.raw(name).select(column), column)
+        return self._hot[(name, column)]
+
 
 def by_order(df: DataFrame, key: str) -> DataFrame:
     """Collapse copies of a table keyed by `key`, hash-partitioned by `order_id`.
