@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporium.functions.joins import skew_join
 from emporium.operators.reports import live_lines
 from emporium.schema import COUNTED_RETURN_STATUSES
 from emporium.session import shared_dir
@@ -123,12 +124,10 @@ def _line_examples(db: Tables) -> DataFrame:
     sizes = db.lines("order_id", "order_item_id").groupBy("order_id").agg(F.count("*").alias("order_lines"))
     products = db["products"].select("product_id", "category_id", "unit_price")
     lines = db.lines("order_item_id", "order_id", "product_id", "quantity", "unit_price_at_purchase", "line_total")
+    per_order = lines.join(orders, "order_id").join(promos, "order_id", "left").join(sizes, "order_id")
+    with_products = skew_join(per_order, products, "product_id", "left", hot=db.hot_keys("order_items", "product_id"))
     return (
-        lines.join(orders, "order_id")
-        .join(promos, "order_id", "left")
-        .join(sizes, "order_id")
-        .join(products, "product_id", "left")
-        .join(returned, "order_item_id", "left")
+        with_products.join(returned, "order_item_id", "left")
         .select(
             "order_item_id",
             "order_id",
