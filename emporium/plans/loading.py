@@ -1,6 +1,7 @@
 """Loading jobs: curate the raw tables and quarantine the rows that break the schema.
 
-`ingest_tables` settles parents before children. Each table is read with its
+`ingest_tables` settles parents before children, level by level of the
+foreign-key graph, with the tables of one level running at the same time. Each table is read with its
 declared types (a missing column or another type stops the load), exact
 copies collapse, and every distinct row is tagged with the rules it breaks.
 One write per table puts clean rows under `<target>/<table>/outcome=loaded`
@@ -13,12 +14,14 @@ read-back cuts lineage between tables.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.operators.quality import enforce_constraints, tag_constraint_violations
-from emporium.schema import LOAD_ORDER, TABLES
+from emporium.schema import LOAD_ORDER, TABLES, load_levels
 from emporium.session import exists, job_dir
 from emporium.sources.tables import Tables, check_schema, read_table
 
@@ -32,25 +35,40 @@ SUMMARY = T.StructType(
 )
 
 
+def _settle(spark: SparkSession, source: str, target: str, name: str, parents: dict[str, DataFrame]) -> tuple:
+    """Tag, split and write one table against its loaded parents; return its counts."""
+    raw = read_table(spark, source, name)
+    tagged = enforce_constraints(raw.distinct(), name, parents)
+    outcome = F.when(F.size("broken_rules") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
+    tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/{name}")
+    counts = {
+        r.outcome: r.n
+        for r in spark.read.parquet(f"{target}/{name}").groupBy("outcome").agg(F.count("*").alias("n")).collect()
+    }
+    return (name, raw.count(), counts.get("loaded", 0), counts.get("rejected", 0))
+
+
 def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Load the eleven tables of `source` under `target`; see `curated` and `quarantined` to read them."""
+    """Load the eleven tables of `source` under `target`; see `curated` and `quarantined` to read them.
+
+    Tables settle level by level of the foreign-key graph. Tables of one level
+    have all their parents loaded already, so their jobs run at the same time.
+    """
     for name in LOAD_ORDER:
         check_schema(spark, source, TABLES[name])
     loaded: dict[str, DataFrame] = {}
-    summary = []
-    for name in LOAD_ORDER:
-        table = TABLES[name]
-        raw = read_table(spark, source, name)
-        tagged = enforce_constraints(raw.distinct(), name, {p: loaded[p] for _, p in table.foreign})
-        outcome = F.when(F.size("broken_rules") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
-        tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/{name}")
-        loaded[name] = curated(spark, target, name)
-        counts = {
-            r.outcome: r.n
-            for r in spark.read.parquet(f"{target}/{name}").groupBy("outcome").agg(F.count("*").alias("n")).collect()
-        }
-        summary.append((name, raw.count(), counts.get("loaded", 0), counts.get("rejected", 0)))
-    return spark.createDataFrame(summary, SUMMARY)
+    summary: dict[str, tuple] = {}
+    for level in load_levels():
+
+        def settle(name: str) -> tuple:
+            return _settle(spark, source, target, name, {p: loaded[p] for _, p in TABLES[name].foreign})
+
+        with ThreadPoolExecutor(max_workers=len(level)) as pool:
+            for row in pool.map(settle, level):
+                summary[row[0]] = row
+        for name in level:
+            loaded[name] = curated(spark, target, name)
+    return spark.createDataFrame([summary[name] for name in LOAD_ORDER], SUMMARY)
 
 
 def curated(spark: SparkSession, target: str, name: str) -> DataFrame:

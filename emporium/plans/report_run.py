@@ -1,6 +1,7 @@
 """Build the seven business reports and write each to its own folder.
 
-Reports share no state, so their order does not matter. Each report is
+Reports share no state, so their order does not matter and several are
+built at once from separate threads of the driver. Each report is
 written with overwrite, which replaces earlier output and lets a rerun after
 a stop rebuild whatever is missing with the same result. Report outputs are
 bounded (top-k lists, segments, categories, a single row), so each is written
@@ -10,6 +11,7 @@ as one sorted file, which keeps its row order.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,13 +33,17 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 SUMMARY = T.StructType([T.StructField("report_name", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
-def run_reports(spark: SparkSession, path: str, target: str) -> DataFrame:
+def run_reports(spark: SparkSession, path: str, target: str, parallel: int = 4) -> DataFrame:
+    """Write each report to `target`/<name>; reports share no state, so up to `parallel` run at once."""
     db = Tables(spark, path)
-    written = []
-    for name, build in REPORTS.items():
+
+    def write(name: str) -> tuple[str, int]:
         out = f"{target}/{name}"
-        build(db).coalesce(1).write.mode("overwrite").parquet(out)
-        written.append((name, spark.read.parquet(out).count()))
+        REPORTS[name](db).coalesce(1).write.mode("overwrite").parquet(out)
+        return name, spark.read.parquet(out).count()
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        written = list(pool.map(write, REPORTS))
     return spark.createDataFrame(written, SUMMARY)
 
 

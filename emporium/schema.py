@@ -260,6 +260,17 @@ LOAD_ORDER: tuple[str, ...] = (
     "return_items",
 )
 
+
+
+def load_levels() -> list[list[str]]:
+    """Tables grouped by depth in the foreign-key graph: each group's parents are all in earlier groups."""
+    depth: dict[str, int] = {}
+    for name in LOAD_ORDER:
+        parents = [p for _, p in TABLES[name].foreign]
+        depth[name] = 1 + max((depth[p] for p in parents), default=-1)
+    return [[n for n in LOAD_ORDER if depth[n] == d] for d in range(max(depth.values()) + 1)]
+
+
 # Order statuses; every status but this one makes an order live.
 CANCELLED = "cancelled"
 # Return statuses whose refunds count against margins.
