@@ -407,7 +407,7 @@ def return_reason_by_category(db: Tables) -> DataFrame:
         db["return_requests"]
         .where(F.col("return_status") != "rejected")
         .select("return_id", "return_reason_group")
-        .dropDuplicates(["return_id"])
+        .distinct()
     )
     return (
         db.distinct("return_items", "return_id", "order_item_id", "return_quantity", "refund_amount", by="order_item_id")

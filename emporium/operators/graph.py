@@ -95,7 +95,7 @@ def customer_identity_resolution(db: Tables) -> DataFrame:
     """Clusters of accounts linked by normalised email or by equal name and city, transitively."""
     customers = db["customers"].select(
         F.col("customer_id").alias("node"), "email", "first_name", "last_name", "customer_city"
-    ).dropDuplicates(["node"])
+    ).distinct()
     by_email = customers.where(F.col("email").isNotNull()).select(
         "node", F.concat(F.lit("e:"), normalized_email("email")).alias("key")
     )

@@ -39,7 +39,8 @@ def _committed_parts(spark: SparkSession, target: str) -> int:
 
 def merge_new_keys(spark: SparkSession, delivery: DataFrame, target: str, key: str, schema: T.StructType) -> int:
     """Merge one delivery into the curated table at `target` keyed by `key`; return the rows added."""
-    rows = delivery.select(*schema.fieldNames()).dropDuplicates([key])
+    # Rows sharing a key are identical, so a full-row distinct keeps one per key.
+    rows = delivery.select(*schema.fieldNames()).distinct()
     parts = _committed_parts(spark, target)
     if parts:
         known = spark.read.parquet(target).select(key)
