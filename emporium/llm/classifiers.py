@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm import factorization
 from emporium.llm.factorization import FeatureRows
-from emporium.llm.text import counts_between, filled, raw_bytes, term_hashes, words
+from emporium.llm.text import counts_between, filled, raw_bytes, slices, term_hashes, words
 
 # At most about this many labelled texts are fitted on; all texts are scored.
 FIT_ROWS = 8_000
@@ -105,7 +105,7 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, label: str, usable:
     sample = known.where(draw < int(share * (1 << 30)))
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, "text")):
             values, sizes = features(filled(batch["text"])).distinct()
             ends = np.concatenate([[0], np.cumsum(sizes)])
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
@@ -124,10 +124,9 @@ def score_texts(documents: DataFrame, model: factorization.FactorizationMachine,
     """`doc_id` and `score` for every row, repeated and null ids included; null text counts as empty."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                scores = model.scores(features(filled(batch["text"])))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], ["doc_id", "score"])
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            scores = model.scores(features(filled(part["text"])))
+            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(scores)], ["doc_id", "score"])
 
     return documents.select("doc_id", "text").mapInArrow(score, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, score double")
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.llm.classifiers import score_quality, score_toxicity
 from emporium.llm.html_text import extract_main_text
 from emporium.llm.packing import pack_documents
+from emporium.llm.simhash import near_duplicates
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.tokens import default_vocabulary
 from emporium.llm.url_trust import judge_urls
@@ -55,6 +56,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and group of near copies of every document."""
+    return near_duplicates(table(spark, folder, "documents"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of at most 1024 ids."""
     return pack_documents(table(spark, folder, "documents"), default_vocabulary())

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emporium.llm.text import slices
 from emporium.llm.tokens import TextEncoder
 
 # The dictionary is trained on about this many documents.
@@ -42,11 +43,12 @@ BLOCK_SCHEMA = (
 
 def encoded(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Iterator[np.ndarray]:
     """Each text's ids with the end id behind them."""
-    ids, counts = encoder.encode(batch["text"])
-    at = 0
-    for n in counts:
-        yield np.append(ids[at : at + n], ids.dtype.type(end_id))
-        at += n
+    for part in slices(batch, "text", 16 << 20):
+        ids, counts = encoder.encode(part["text"])
+        at = 0
+        for n in counts.tolist():
+            yield np.append(ids[at : at + n], ids.dtype.type(end_id))
+            at += n
 
 
 def train_dictionary(documents: DataFrame, vocabulary: str, end_id: int) -> tuple[bytes, int]:
