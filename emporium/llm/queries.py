@@ -10,14 +10,17 @@ from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.llm.classifiers import score_quality, score_toxicity
 from emporium.llm.html_text import extract_main_text
 from emporium.llm.packing import pack_documents
+from emporium.llm.repeats import remove_repeats
 from emporium.llm.simhash import near_duplicates
 from emporium.llm.token_files import read_token_files, write_token_files
 from emporium.llm.tokens import default_vocabulary
 from emporium.llm.url_trust import judge_urls
+from emporium.llm.vector_dedup import near_duplicate_vectors
 from emporium.session import job_dir
 
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -61,6 +64,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(table(spark, folder, "documents"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is repeated text, and a checksum of what remains."""
+    cut = remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces in sequences of at most 1024 ids."""
     return pack_documents(table(spark, folder, "documents"), default_vocabulary())
@@ -69,3 +78,8 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document."""
     return score_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near copies and group of every embedding."""
+    return near_duplicate_vectors(table(spark, folder, "embeddings"))
