@@ -36,6 +36,8 @@ REPEAT_BYTES = 200
 ANCHOR_BYTES = 32
 # Suffixes a task sorts at a time.
 RUN_SUFFIXES = 50_000
+# Text hashed at a time; needs about 100 times as much memory.
+HASHED_BYTES = 2 << 20
 
 REPEATED, COMPARED = 1, 2  # marks of a run: repeated as a whole; to be compared in full
 
@@ -170,7 +172,7 @@ def repeated_stretches(documents: DataFrame, length: int, anchor: int) -> DataFr
     """`text_key` and `stretches`: first window and number of windows repeated, packed as first << 12 | windows."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in slices(b, "text")):
+        for batch in (part for b in batches for part in slices(b, "text", HASHED_BYTES)):
             data, at = raw_bytes(filled(batch["text"]))
             first, last, place, gram, stretch = anchored_runs(data, at, length, anchor)
             row = np.searchsorted(at, first, side="right") - 1
