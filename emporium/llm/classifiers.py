@@ -158,3 +158,14 @@ def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Quality of every text between 0 and 1; ids of fold 0 of 5 are never fitted on."""
     held_out = held_out_fold(5, 0)
     return _judged(score_texts(documents, quality_model(documents, labels, held_out), quality_features), held_out)
+
+
+def keep_good_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows whose text the quality model accepts, with all their columns."""
+    model = quality_model(documents, labels, held_out_fold(5, 0))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch, "text")):
+            yield part.filter(pa.array(model.scores(quality_features(filled(part["text"]))) >= CUTOFF))
+
+    return documents.mapInArrow(keep, documents.schema)

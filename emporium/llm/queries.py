@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.classifiers import score_quality, score_toxicity
+from emporium.llm.decontaminate import find_leaks
 from emporium.llm.html_text import extract_main_text
 from emporium.llm.packing import pack_documents
 from emporium.llm.repeats import remove_repeats
@@ -54,6 +55,11 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return read_token_files(spark, path).mapInArrow(digest, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document."""
     return score_toxicity(table(spark, folder, "documents"), table(spark, folder, "labels"))

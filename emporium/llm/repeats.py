@@ -317,3 +317,22 @@ def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: int
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), *added], [*names, "spans", "n_bytes", "n_removed", "kept"])
 
     return joined.mapInArrow(cut, f"{kind}, spans array<struct<start: long, end: long>>, n_bytes long, n_removed long, kept binary")
+
+
+def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """The documents with repeated strings cut out of `text`, and `n_chars` brought up to date where there is one.
+
+    A character that a cut splits goes as a whole. Texts of which nothing
+    remains stay as empty texts.
+    """
+    names = documents.columns
+
+    def as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
+            changed = {"text": pa.array(texts, batch.schema.field("text").type)}
+            if "n_chars" in names:
+                changed["n_chars"] = pa.array([len(t) for t in texts]).cast(batch.schema.field("n_chars").type)
+            yield pa.RecordBatch.from_arrays([changed.get(c, batch[c]) for c in names], names)
+
+    return remove_repeats(documents, length).select(*names, "kept").mapInArrow(as_text, documents.schema)

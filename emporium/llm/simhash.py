@@ -209,26 +209,48 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     return keyed.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "src long, dst long")
 
 
-def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
-    """`doc_id`, `fingerprint` (16 hexadecimal digits) and `component_id`, the smallest id reachable, for every row.
-
-    Null text counts as empty. Texts without words have fingerprint zero and
-    are linked like any other. A null id takes part and is never the smallest
-    unless its whole component has none.
-    """
+def grouped_fingerprints(documents: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """`doc_id`, `text_key` (a hash of the text), `print`, `component` (a fingerprint that names the group) and the group's smallest `component_id`."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 values = fingerprints(filled(part["text"]), shingle)
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(values.view(np.int64))], ["doc_id", "print"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], part["text_key"], pa.array(values.view(np.int64))], ["doc_id", "text_key", "print"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    known = stored(documents.select("doc_id", "text").mapInArrow(fingerprint, f"doc_id {kind}, print long"), "fingerprints")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    known = stored(texts.mapInArrow(fingerprint, f"doc_id {kind}, text_key long, print long"), "fingerprints")
     distinct = stored(known.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     links = stored(fingerprint_links(distinct.select("print"), most_bits), "fingerprint-links")
     groups = distinct.join(connected_components(links).withColumnRenamed("id", "print"), "print", "left")
     groups = groups.select("print", "first_id", F.coalesce("component", "print").alias("component"))
     lowest = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = stored(groups.join(lowest, "component").select("print", "component_id"), "fingerprint-groups")
-    return known.join(named, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    named = stored(groups.join(lowest, "component").select("print", "component", "component_id"), "fingerprint-groups")
+    return known.join(named, "print")
+
+
+def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """`doc_id`, `fingerprint` (16 hexadecimal digits) and `component_id`, the smallest id reachable, for every row.
+
+    Null text counts as empty. Texts without words have fingerprint zero and
+    are linked like any other. A null id takes part and is never the smallest
+    unless its whole component has none.
+    """
+    known = grouped_fingerprints(documents, shingle, most_bits)
+    return known.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
+    """The document with the smallest id of each group of near copies, with all its columns."""
+    known = grouped_fingerprints(documents, shingle, most_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key"))
+    chosen = known.groupBy("component").agg(first.alias("first")).select("first.doc_id", "first.text_key")
+    rows = known.groupBy("doc_id", "text_key").count()
+    chosen = stored(chosen.join(rows, chosen["doc_id"].eqNullSafe(rows["doc_id"]) & (chosen["text_key"] == rows["text_key"])).select(chosen["*"], "count"), "chosen-documents")
+    keyed = documents.withColumn("_key", F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_key"] == chosen["text_key"])
+    once = keyed.join(chosen.where("count = 1"), same, "left_semi")
+    # Rows repeated exactly are the only ones that still need one of them picked.
+    repeated = keyed.join(chosen.where("count > 1"), same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    return once.unionByName(repeated).select(*documents.columns)
