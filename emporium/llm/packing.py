@@ -114,7 +114,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 0, capac
         encoder = TextEncoder(vocabulary)
         shard, sequence = TaskContext.get().partitionId(), 0
         waiting: list[tuple[object, int, int, np.ndarray]] = []  # doc_id, first token, tokens of the document, ids
-        held, rows = 0, []
+        held, rows, most_rows = 0, [], 2_000 if keep_ids else 20_000
 
         def put(doc_id: object, start: int, total: int, ids: np.ndarray, offset: int) -> None:
             raw = ids.astype("<u4").tobytes()
@@ -156,7 +156,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 0, capac
                     fill([*waiting, (doc_id, first, total, rest[:keep])])
                     waiting = [(doc_id, first + keep, total, rest[keep:])] if over else []
                     held = over
-                if len(rows) >= 20_000:
+                if len(rows) >= most_rows:
                     yield taken()
         if waiting:
             fill(waiting)

@@ -43,7 +43,7 @@ BLOCK_SCHEMA = (
 
 def encoded(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Iterator[np.ndarray]:
     """Each text's ids with the end id behind them."""
-    for part in slices(batch, "text", 16 << 20):
+    for part in slices(batch, "text", 4 << 20):
         ids, counts = encoder.encode(part["text"])
         at = 0
         for n in counts.tolist():

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
-# Words kept between batches by one Python worker: about 200 MB at most.
-CACHED_WORDS = 1_000_000
+# Words kept between batches by one Python worker: about 120 MB at most.
+CACHED_WORDS = 600_000
 # White space in runs; single characters are safe cuts.
 SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
 
