@@ -28,6 +28,8 @@ PASSAGE_WORDS, PASSAGE_STEP = 48, 24
 # Windows of a document are four steps long, so each passage lies whole within one.
 STEP = 16
 COSINE = 0.5
+# Share of a passage's length in the latent space that a window must hold.
+HELD = 0.5
 OVERLAP = 0.7
 ANSWER_OVERLAP = 0.5
 # Benchmark items searched for in one pass over the documents.
@@ -53,7 +55,10 @@ def buckets(hashes: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(documents: DataFrame) -> np.ndarray:
-    """For each bucket the logarithm of documents per document with a word in it, over all documents."""
+    """For each bucket the squared logarithm of documents per document with a word in it, over all documents.
+
+    The square leaves next to nothing to words that most texts share.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(BUCKETS, np.int64), 0
@@ -69,7 +74,7 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
     counts = dict(zip(found["bucket"].to_pylist(), found["n"].to_pylist()))
     frequency = np.zeros(BUCKETS)
     frequency[[b for b in counts if b >= 0]] = [n for b, n in counts.items() if b >= 0]
-    return np.log((counts.get(-1, 0) + 1) / (frequency + 1)) + 0.01
+    return np.log((counts.get(-1, 0) + 1) / (frequency + 1)) ** 2 + 0.01
 
 
 def passages(hashes: np.ndarray) -> Iterator[np.ndarray]:
@@ -179,6 +184,8 @@ def search(documents: DataFrame, items: list[dict], places: np.ndarray, kinds: t
             vectors.append(places[passage].sum(0))
             owners.append(i)
     latent = np.array(vectors, np.float32).reshape(-1, places.shape[1])
+    # A window must reach this far along a passage's direction; few common words do not.
+    least = HELD * np.linalg.norm(latent, axis=1)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
     owner = np.array(owners, np.int64)
     useful = places.any(axis=1)
@@ -193,29 +200,34 @@ def search(documents: DataFrame, items: list[dict], places: np.ndarray, kinds: t
             # Only words of the benchmark have a place; sum those of each step.
             at = np.flatnonzero(useful[bucket])
             text = np.repeat(np.arange(part.num_rows), np.diff(offsets))[at]
-            step = first[text] + (at - offsets[text]) // STEP
+            # A word repeated within a step counts once, so that lists of one word resemble nothing.
+            once = np.unique((first[text] + (at - offsets[text]) // STEP) * BUCKETS + bucket[at])
+            step, bucket = once // BUCKETS, once % BUCKETS
             starts = np.flatnonzero(np.diff(step, prepend=-1))
             sums = np.zeros((len(row) + 3, places.shape[1]), np.float32)
-            if len(at):
-                sums[step[starts]] = np.add.reduceat(places[bucket[at]], starts, axis=0)
+            if len(step):
+                sums[step[starts]] = np.add.reduceat(places[bucket], starts, axis=0)
             ends = first[1:][row]
             window = sums[: len(row)].copy()
             for k in (1, 2, 3):
                 inside = np.arange(len(row)) + k < ends
                 window[inside] += sums[k : len(row) + k][inside]
-            window /= np.maximum(np.linalg.norm(window, axis=1, keepdims=True), 1e-9)
+            length = np.maximum(np.linalg.norm(window, axis=1), 1e-9)
             best: dict[tuple[int, int], tuple[float, float]] = {}
             for a in range(0, len(row), 4096):
-                cosines = window[a : a + 4096] @ latent.T
-                for w, p in zip(*np.nonzero(cosines >= COSINE)):
+                along, lengths = window[a : a + 4096] @ latent.T, length[a : a + 4096, None]
+                for w, p in zip(*np.nonzero((along >= least) & (along >= COSINE * lengths))):
                     doc, item = int(row[a + w]), known[owner[p]]
                     if (doc, int(owner[p])) in best:
                         continue
                     begin = offsets[doc] + (a + w - first[doc]) * STEP
                     around = hashes[max(offsets[doc], begin - item.size) : min(offsets[doc + 1], begin + 4 * STEP + item.size)].tolist()
+                    there = set(around)
+                    if sum(bits.bit_count() for h, bits in item.places.items() if h in there) < OVERLAP * item.size:
+                        continue
                     overlap = common_subsequence(item.places, item.size, around) / item.size
                     if overlap >= OVERLAP and common_subsequence(item.answer, item.answer_size, around) >= ANSWER_OVERLAP * item.answer_size:
-                        best[doc, int(owner[p])] = float(cosines[w, p]), overlap
+                        best[doc, int(owner[p])] = float(along[w, p] / lengths[w, 0]), overlap
             if best:
                 docs = part["doc_id"].take(pa.array([doc for doc, _ in best]))
                 found = [pa.array([known[i].item_id for _, i in best]), *(pa.array(c, pa.float64()) for c in zip(*best.values()))]
