@@ -5,20 +5,22 @@ checkpointed to the session's shared folder, which cuts the lineage so a
 lost executor recomputes one round, not the whole history.
 
 Identity resolution never forms all pairs of accounts that share a key:
-each account links to a key node (its normalised email, its name and city),
-which gives a star per key instead of a clique, and connected components of
-that bipartite graph are found by propagating the smallest account id.
+each account links to the first account of each key (its normalised email, its
+name and city), which gives a star per key instead of a clique, and connected components of
+that graph are found in a logarithmic number of rounds.
 """
 
 from __future__ import annotations
 
 import unicodedata
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emporium.functions.components import connected_components
 from emporium.session import shared_dir
 from emporium.sources.tables import Tables
 
@@ -63,32 +65,15 @@ def customer_email_dedup(db: Tables) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component in a bipartite node-key graph.
+def identity_clusters(nodes: DataFrame, keys: DataFrame) -> DataFrame:
+    """`node` and `label`, the smallest node reachable over shared keys; `keys` has `node` and `key`.
 
-    `nodes` has column `node` (bigint); `edges` has `node` and `key` (string).
-    Each round gives every key the smallest label among its nodes and every
-    node the smallest label among its keys; both are partial aggregates, so a
-    key shared by very many nodes is reduced in every task before its shuffle.
+    Each node links to the smallest node of each of its keys: a star for each key.
     """
-    shared_dir(nodes.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        key_labels = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("node").agg(F.min("key_label").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), "label")
-            .toDF("node", "label", "old")
-        )
-        # Each round ends in an action, so its table is checkpointed and the next round starts from it.
-        updated = updated.checkpoint(eager=True)
-        changed = updated.where(F.col("label") < F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    lowest = keys.groupBy("key").agg(F.min("node").alias("src"))
+    edges = keys.join(lowest, "key").select("src", F.col("node").alias("dst"))
+    found = connected_components(edges)
+    return nodes.distinct().join(found, nodes["node"] == found["id"], "left").select("node", F.coalesce("component", "node").alias("label"))
 
 
 def customer_identity_resolution(db: Tables) -> DataFrame:
@@ -104,7 +89,7 @@ def customer_identity_resolution(db: Tables) -> DataFrame:
     by_name = customers.where(complete).select(
         "node", F.concat(F.lit("n:"), F.to_json(F.array(*parts))).alias("key")
     )
-    labels = connected_components(customers.select("node"), by_email.unionByName(by_name))
+    labels = identity_clusters(customers.select("node"), by_email.unionByName(by_name))
     sizes = labels.groupBy("label").agg(F.count("*").alias("cluster_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"),
@@ -113,7 +98,7 @@ def customer_identity_resolution(db: Tables) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14, max_rounds: int = 400) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """PageRank of an undirected graph given as distinct (src, dst) node pairs in both directions.
 
     Every node has at least one edge, so no rank leaks and ranks sum to 1. The
@@ -125,7 +110,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14,
     (pre-partitioned by source, weights 1 / degree) to the ranks, one
     aggregate by destination and one join by node with the previous ranks,
     which share that partitioning. The state is checkpointed every other
-    round; iteration stops once no rank moves more than `tolerance`.
+    round; iteration stops once no rank moves by more than the share `tolerance`
+    of itself, which holds alike for graphs of any size.
     """
     spark = edges.sparkSession
     shared_dir(spark)
@@ -141,7 +127,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14,
     state = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank"), F.lit(1.0 / n).alias("prev"))
     state = state.checkpoint(eager=True)
     omega = 1.0
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         if round_no == 2:
             omega = 1.0 / (1.0 - damping * damping / 2.0)
         elif round_no > 2:
@@ -158,10 +144,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-14,
         )
         if round_no % CHECKPOINT_EVERY == 0:
             state = state.checkpoint(eager=True)
-            moved = state.agg(F.max(F.abs(F.col("rank") - F.col("prev")))).first()[0]
-            if moved is not None and moved < tolerance:
-                break
-    return state.select("node", "rank")
+            moved = state.agg(F.max(F.abs(F.col("rank") / F.col("prev") - 1))).first()[0]
+            if moved is None or moved < tolerance:
+                return state.select("node", "rank")
 
 
 def store_customer_rank(db: Tables) -> DataFrame:

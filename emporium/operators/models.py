@@ -89,7 +89,7 @@ FEATURES = ["frequency", "spend", "recency_days", "promo_share", "return_rate"]
 def kmeans_customer_segments(db: Tables, k: int = 4, seed: int = 42) -> DataFrame:
     """Cluster customers with live orders into k behavioural segments on scaled features."""
     features = materialise(
-        customer_features(db, latest_order_time(db))
+        customer_features(db, latest_order_time(db) + timedelta(seconds=1))
         .withColumn("log_spend", F.log1p("spend"))
         .withColumn("log_frequency", F.log1p("frequency"))
     )
@@ -137,7 +137,7 @@ def _line_examples(db: Tables) -> DataFrame:
             F.coalesce(F.col("category_id").cast("string"), F.lit("none")).alias("category"),
             F.col("quantity").cast("double").alias("quantity"),
             F.col("line_total").cast("double").alias("line_total"),
-            (F.col("unit_price_at_purchase") / F.col("unit_price")).cast("double").alias("price_ratio"),
+            F.try_divide("unit_price_at_purchase", "unit_price").cast("double").alias("price_ratio"),
             (F.coalesce(F.col("discount"), F.lit(0)) / F.greatest(F.col("order_subtotal"), F.lit(0.01))).cast("double").alias(
                 "discount_share"
             ),
@@ -177,9 +177,25 @@ def return_risk_model(db: Tables, label_window_days: int = 60) -> DataFrame:
     )
 
 
+def account_features(db: Tables, as_of) -> DataFrame:
+    """`customer_features` for every account, those without an order included, and the days since signup.
+
+    An account without a live order has zero orders and spend; its recency counts from signup.
+    """
+    tenure = F.greatest(F.datediff(moment(as_of), F.col("signup_date")), F.lit(0)).cast("double")
+    accounts = db["customers"].groupBy("customer_id").agg(F.min("signup_date").alias("signup_date"))
+    return (
+        accounts.join(customer_features(db, as_of), "customer_id", "left")
+        .withColumn("tenure_days", F.coalesce(tenure, F.lit(0.0)))
+        .withColumn("recency_days", F.coalesce("recency_days", "tenure_days"))
+        .fillna(0.0, ["frequency", "spend", "promo_share", "return_rate"])
+        .drop("signup_date")
+    )
+
+
 def churn_examples(db: Tables, snapshot, horizon_days: int = 90) -> DataFrame:
     """Customer features as of `snapshot`, labelled 1 when no live order follows within the horizon."""
-    features = customer_features(db, snapshot)
+    features = account_features(db, snapshot)
     end = F.timestamp_add("DAY", F.lit(horizon_days), moment(snapshot))
     active = (
         db.live_orders("customer_id", "order_datetime")
@@ -198,7 +214,7 @@ def customer_churn_model(db: Tables, horizon_days: int = 90) -> DataFrame:
     latest = latest_order_time(db)
     snapshot = db.spark.range(1).select(F.timestamp_add("DAY", F.lit(-horizon_days), moment(latest))).first()[0]
     train = materialise(churn_examples(db, snapshot, horizon_days))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
+    assembler = VectorAssembler(inputCols=[*FEATURES, "tenure_days"], outputCol="raw")
     pipeline = Pipeline(
         stages=[
             assembler,
@@ -207,43 +223,39 @@ def customer_churn_model(db: Tables, horizon_days: int = 90) -> DataFrame:
         ]
     )
     model = pipeline.fit(train)
-    now = customer_features(db, latest + timedelta(seconds=1))
-    scored = model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("p"))
-    customers = db["customers"].select("customer_id").distinct()
-    # Accounts with no live order yet have nothing to lose: they count as churned.
-    return customers.join(scored, "customer_id", "left").select(
-        "customer_id", F.coalesce(F.col("p"), F.lit(1.0)).alias("churn_probability")
-    )
+    now = account_features(db, latest + timedelta(seconds=1))
+    return model.transform(now).select("customer_id", vector_to_array("probability")[1].alias("churn_probability"))
 
 
-def category_demand_forecast(db: Tables, weeks_ahead: int = 8, history_weeks: int = 26) -> DataFrame:
-    """Weekly units per category for the next weeks, from a least-squares trend over recent weeks.
+def category_demand_forecast(db: Tables, weeks_ahead: int = 8) -> DataFrame:
+    """Weekly units per category for the next weeks, from a least-squares trend over the whole history.
 
-    Weeks are numbered 1..W over the last `history_weeks` complete weeks of the
-    data. The trend is fitted in closed form from per-category sums of units
-    and week-weighted units, so weeks without sales count as zero without
-    building a calendar of every category and week.
+    Weeks are numbered 1..W over all complete weeks of the data. The week of
+    the last order is still open, so it is no evidence and is forecast first.
+    The trend is fitted in closed form from per-category sums of units and
+    week-weighted units, so weeks without sales count as zero without building
+    a calendar of every category and week. Lines are summed by product before
+    they meet the products, so a product on many lines is a few rows there.
     """
     week = F.date_trunc("week", F.col("order_datetime")).cast("date")
-    weekly = (
-        live_lines(db)
-        .join(db["products"].select("product_id", "category_id"), "product_id")
+    by_product = live_lines(db).groupBy("product_id", week.alias("week_start")).agg(F.sum("quantity").alias("units"))
+    weekly = materialise(
+        by_product.join(db["products"].select("product_id", "category_id"), "product_id")
         .where(F.col("category_id").isNotNull())
-        .groupBy("category_id", week.alias("week_start"))
-        .agg(F.sum("quantity").cast("double").alias("units"))
+        .groupBy("category_id", "week_start")
+        .agg(F.sum("units").cast("double").alias("units"))
     )
-    last_week = weekly.agg(F.max("week_start")).first()[0]
-    first_week = db.spark.range(1).select(F.date_sub(F.lit(last_week), 7 * (history_weeks - 1))).first()[0]
-    w = float(history_weeks)
+    first_week, open_week = weekly.agg(F.min("week_start"), F.max("week_start")).first()
+    if first_week == open_week:
+        raise ValueError("a trend needs orders from at least two weeks")
+    last_week = open_week - timedelta(days=7)
+    w = float((open_week - first_week).days // 7)
     t = (F.datediff(F.col("week_start"), F.lit(first_week)) / 7 + 1).cast("double")
-    sums = (
-        weekly.where(F.col("week_start") >= F.lit(first_week))
-        .groupBy("category_id")
-        .agg(F.sum("units").alias("sy"), F.sum(t * F.col("units")).alias("sty"))
-    )
+    closed = F.when(F.col("week_start") < F.lit(open_week), F.col("units")).otherwise(0.0)
+    sums = weekly.groupBy("category_id").agg(F.sum(closed).alias("sy"), F.sum(t * closed).alias("sty"))
     st = w * (w + 1) / 2
     stt = w * (w + 1) * (2 * w + 1) / 6
-    slope = (F.lit(w) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(w * stt - st * st)
+    slope = (F.lit(w) * F.col("sty") - F.lit(st) * F.col("sy")) / F.lit(max(w * stt - st * st, 1.0))
     intercept = (F.col("sy") - slope * F.lit(st)) / F.lit(w)
     horizon = F.explode(F.sequence(F.lit(1), F.lit(weeks_ahead)))
     return (

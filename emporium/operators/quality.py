@@ -49,7 +49,9 @@ def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str
 
 
 def _orphan_count(db: Tables, child: str, column: str, parent: str, name: str) -> DataFrame:
-    return _one(orphans(db.raw(child), column, db.raw(parent)).agg(F.count("*").alias(name)), name)
+    # Rows are counted by key before the join, so a hot key is one row there.
+    by_key = db.raw(child).groupBy(column).agg(F.count("*").alias("_rows"))
+    return _one(orphans(by_key, column, db.raw(parent)).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(name)), name)
 
 
 def orphan_products_stores(db: Tables) -> DataFrame:

@@ -8,6 +8,8 @@ which Spark applies as a partial limit in each task before the shuffle.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,6 @@ from emporium.functions.ranking import positions
 from emporium.operators.pricing import returnable_orders
 from emporium.sources.tables import Tables
 
-# Above this many rows an exact-size sample is cut by global positions instead of a top-k.
-TOP_K_LIMIT = 100_000
-
 
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.10, cap: int | None = 8000, seed: int = 42) -> DataFrame:
     """Exactly min(floor(n * fraction), cap) rows, drawn uniformly without replacement.
@@ -26,11 +25,11 @@ def sample_exact(df: DataFrame, key: str, fraction: float = 0.10, cap: int | Non
     The sample is the k rows with the smallest draws. Draws are uniform on
     [0, 1), so a threshold a little above k / n keeps at least k rows with
     overwhelming probability; rows are filtered by it in every task, and only
-    the survivors (about k) are ordered to cut exactly k. Should fewer than k
-    survive, the k smallest are taken by global positions instead.
+    the survivors (about k) are given global positions to cut exactly k. Should
+    fewer than k survive, all rows are.
     """
     n = df.count()
-    k = int(n * fraction) if fraction < 1 else n
+    k = int(n * Decimal(str(fraction))) if fraction < 1 else n
     if cap is not None:
         k = min(k, cap)
     drawn = df.withColumn("_draw", uniform(seed, "sample_exact", key))
@@ -39,8 +38,6 @@ def sample_exact(df: DataFrame, key: str, fraction: float = 0.10, cap: int | Non
         survivors = drawn.where(F.col("_draw") < threshold)
         if threshold < 1.0 and survivors.count() >= k:
             drawn = survivors
-    if k <= TOP_K_LIMIT:
-        return drawn.orderBy(F.col("_draw"), F.col(key)).limit(k).drop("_draw")
     ranked = positions(drawn, [F.col("_draw").asc(), F.col(key).asc()], "_pos")
     return ranked.where(F.col("_pos") < k).drop("_draw", "_pos")
 

@@ -1,51 +1,54 @@
 """Idempotent merges of repeated, late and redelivered deliveries into curated tables.
 
 Rows sharing a key are identical copies, so merging a delivery means adding
-the keys the curated table lacks. Each merge reads only the key column of
-the curated table, anti-joins the delivery's distinct keys against it and
-writes the new rows as one more part of the table. Nothing is written when a
-delivery brings no new key, so merging it again leaves the table unchanged.
-A merge stopped before its write committed leaves only hidden temporary
-files, and running it again writes the same part.
+the keys the curated table lacks. Each merge writes its new rows as a part of
+its own and then names that part in the table's manifest, one empty file in
+`_parts`. Only named parts are read, by merges and by readers alike: what a
+stopped merge left behind counts for nothing, and running it again adds its
+keys. A delivery that brings no new key writes nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from emporium.session import exists
 
+MANIFEST = "_parts"
 
-def read_curated(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The curated table: every committed part, with the declared columns."""
-    return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
+
+def committed_parts(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the parts that the manifest names."""
+    if not exists(spark, f"{target}/{MANIFEST}"):
+        return []
+    manifest = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{MANIFEST}")
+    files = manifest.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(manifest)
+    return sorted(f"{target}/{f.getPath().getName()}" for f in files)
 
 
-def _committed_parts(spark: SparkSession, target: str) -> int:
-    if not exists(spark, target):
-        return 0
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(target)
-    fs = root.getFileSystem(conf)
-    count = 0
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("part=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            count += 1
-    return count
+def commit_part(spark: SparkSession, target: str, part: str) -> None:
+    """Name a finished part in the manifest; creating the file is the commit."""
+    entry = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/{MANIFEST}/{part}")
+    entry.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(entry, False).close()
+
+
+def read_curated(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
+    """The curated table: every committed part, with the declared columns."""
+    parts = committed_parts(spark, target)
+    return spark.read.schema(schema).parquet(*parts) if parts else spark.createDataFrame([], schema)
 
 
 def merge_new_keys(spark: SparkSession, delivery: DataFrame, target: str, key: str, schema: T.StructType) -> int:
     """Merge one delivery into the curated table at `target` keyed by `key`; return the rows added."""
     # Rows sharing a key are identical, so a full-row distinct keeps one per key.
     rows = delivery.select(*schema.fieldNames()).distinct()
-    parts = _committed_parts(spark, target)
-    if parts:
-        known = spark.read.parquet(target).select(key)
-        rows = rows.join(known, key, "left_anti")
-    added = rows.count()
+    known = read_curated(spark, target, schema).select(key)
+    part = f"part-{uuid.uuid4().hex}"
+    rows.join(known, key, "left_anti").select(*schema.fieldNames()).write.parquet(f"{target}/{part}")
+    added = spark.read.schema(schema).parquet(f"{target}/{part}").count()
     if added:
-        rows.write.mode("overwrite").parquet(f"{target}/part={parts + 1:06d}")
+        commit_part(spark, target, part)
     return added

@@ -67,6 +67,11 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw(name)
 
+    def register_views(self) -> None:
+        """Make every table known to `spark.sql` under its own name."""
+        for name in TABLES:
+            self.raw(name).createOrReplaceTempView(name)
+
     # De-duplicated views. Rows sharing the first column of a repeating table
     # are exact copies, so one row per key equals a full-row distinct. Given the
     # columns a job needs, a view projects them, shuffles once by `order_id`

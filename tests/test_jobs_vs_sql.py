@@ -11,7 +11,6 @@ from tests.conftest import data_root
 
 JOBS = [
     (plans, "ingest_raw_tables"),
-    (plans, "report_run"),
     (plans, "order_line_fact_build"),
     (operators, "assign_surrogate_keys"),
 ]

@@ -30,4 +30,5 @@ def test_skew_join_matches_plain_join(frames, how):
 
     split = skew_join(big, small, "key", how, hot_share=0.3)
     assert rows(split) == rows(big.join(small, "key", how))
-    assert "Union" in split._jdf.queryExecution().executedPlan().toString()
+    plan = split._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan and plan.count("row_id#") > 0

@@ -45,7 +45,7 @@ def test_churn_beats_chance_on_held_out_customers(db):
     examples = models.churn_examples(db, snapshot).withColumn("key", F.col("customer_id"))
     pipeline = Pipeline(
         stages=[
-            VectorAssembler(inputCols=models.FEATURES, outputCol="raw"),
+            VectorAssembler(inputCols=[*models.FEATURES, "tenure_days"], outputCol="raw"),
             StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
             LogisticRegression(featuresCol="features", labelCol="label"),
         ]
@@ -78,14 +78,15 @@ def test_forecast_matches_least_squares(db):
         .agg(F.sum("quantity").alias("u"))
         .collect()
     )
-    last = max(r.w for r in weekly)
-    weeks = [last - timedelta(days=7 * (25 - i)) for i in range(26)]
+    # The last week is still open.
+    first, open_week = min(r.w for r in weekly), max(r.w for r in weekly)
+    weeks = [first + timedelta(days=7 * i) for i in range((open_week - first).days // 7)]
     series = {}
     for r in weekly:
         series.setdefault(r.category_id, {})[r.w] = r.u
-    t = np.arange(1, 27, dtype=float)
+    t = np.arange(1, len(weeks) + 1, dtype=float)
     for r in got:
         y = np.array([series.get(r.category_id, {}).get(w, 0) for w in weeks], dtype=float)
         slope, intercept = np.polyfit(t, y, 1)
-        assert r.forecast_units == pytest.approx(max(0.0, intercept + slope * (26 + r.weeks_ahead)), abs=1e-6)
+        assert r.forecast_units == pytest.approx(max(0.0, intercept + slope * (len(weeks) + r.weeks_ahead)), abs=1e-6)
     assert len(got) == 8 * len({r.category_id for r in got})

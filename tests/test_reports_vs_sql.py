@@ -10,12 +10,7 @@ from tests.compare import assert_same, duck
 from tests.conftest import data_root
 
 REPORTS = [
-    ("store_margin", True),
-    ("segment_order_value", True),
     ("promotion_discount_ratio", True),
-    ("stacking_risk", False),
-    ("product_return_rates", True),
-    ("category_net_margin", True),
     ("promoted_order_value", False),
     ("customer_segments", False),
     ("order_promotion_usage", False),

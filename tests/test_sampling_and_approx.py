@@ -38,16 +38,12 @@ def test_sample_returnable_orders_exact_size_and_repeatable(spark, odd):
     assert sorted(first) == sorted(again)
 
 
-def test_sample_exact_uncapped_uses_positions(spark, odd):
+def test_sample_exact_uncapped_takes_the_exact_share(spark, odd):
     orders = odd.orders().select("order_id")
     picked = sampling.sample_exact(orders, "order_id", fraction=0.5, cap=None)
-    sampling.TOP_K_LIMIT, saved = 10, sampling.TOP_K_LIMIT
-    try:
-        ranked = sampling.sample_exact(orders, "order_id", fraction=0.5, cap=None)
-    finally:
-        sampling.TOP_K_LIMIT = saved
-    assert sorted(picked.collect()) == sorted(ranked.collect())
     assert picked.count() == orders.count() // 2
+    # 100 * 0.29 is 28.999... in binary floating point.
+    assert sampling.sample_exact(spark.range(100), "id", fraction=0.29).count() == 29
 
 
 def test_sample_lines_per_product(odd):
