@@ -43,7 +43,7 @@ BLOCK_SCHEMA = (
 
 def encoded(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Iterator[np.ndarray]:
     """Each text's ids with the end id behind them."""
-    for part in slices(batch, "text", 4 << 20):
+    for part in slices(batch, "text", 3 << 20):
         ids, counts = encoder.encode(part["text"])
         at = 0
         for n in counts.tolist():
@@ -130,7 +130,7 @@ def read_token_files(spark: SparkSession, path: str, doc_id: int | None = None)
         before += row["n"]
     kind = blocks.schema["first_id"].dataType.simpleString()
     if doc_id is not None:
-        blocks = blocks.where((F.col("first_id") <= doc_id) & (F.col("last_id") >= doc_id))
+        blocks = blocks.where((F.col("first_id").isNull() | (F.col("first_id") <= doc_id)) & (F.col("last_id") >= doc_id))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionary))

@@ -4,8 +4,8 @@ A byte-level BPE splits a text into words before it merges bytes, and a word
 starts at every single white-space character. A text is therefore cut at its
 spaces and line ends, each distinct word of a batch is encoded once by the
 tokenizer, and the ids are put back in text order with array operations.
-Texts with runs of white space, whose split depends on what follows the run,
-go through the tokenizer whole. Both ways give the tokenizer's own ids.
+Texts with runs of white space or with white space at their end, whose split
+depends on what follows, go through the tokenizer whole. Both ways give the tokenizer's own ids.
 """
 
 from __future__ import annotations
@@ -17,10 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 VOCABULARY = "byte_bpe_50k.json"
-# Words kept between batches by one Python worker: about 120 MB at most.
-CACHED_WORDS = 600_000
-# White space in runs; single characters are safe cuts.
-SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]{2}"
+# Words kept between batches by one Python worker: about 100 MB at most.
+CACHED_WORDS = 500_000
+# The tokenizer keeps about 100 bytes a token while it encodes.
+LEARNED_AT_ONCE = 20_000
+# White space in runs or at the end of a text; other single characters are safe cuts.
+SPACE = r"[\s\x0b\x1c-\x1f\x{85}\p{Z}]"
+SPACE_RUN = rf"{SPACE}{{2}}|{SPACE}\z"
 
 
 def default_vocabulary() -> str:
@@ -88,8 +91,8 @@ class TextEncoder:
             self._reset()
         known = self.words
         new = [w for w in distinct if w not in known]
-        if new:
-            self._learn(new)
+        for a in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[a : a + LEARNED_AT_ONCE])
         index = np.fromiter(map(known.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         starts, lengths = self.starts[index], self.lengths[index]
         # A line end inside the text is a token of its own; the one put before the text is not.
