@@ -37,7 +37,7 @@ ANCHOR_BYTES = 32
 # Suffixes a task sorts at a time.
 RUN_SUFFIXES = 50_000
 # Text hashed at a time; needs about 100 times as much memory.
-HASHED_BYTES = 2 << 20
+HASHED_BYTES = 1 << 20
 
 REPEATED, COMPARED = 1, 2  # marks of a run: repeated as a whole; to be compared in full
 
@@ -288,12 +288,13 @@ def removed_spans(stretches: np.ndarray, length: int) -> list[tuple[int, int]]:
     return spans
 
 
-def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES) -> DataFrame:
-    """The input's columns and `spans` (start and end in bytes of what was removed), `n_bytes`, `n_removed`, `kept` (the remaining bytes).
+def remove_repeats(documents: DataFrame, length: int = REPEAT_BYTES, anchor: int = ANCHOR_BYTES, also: tuple[str, ...] = ()) -> DataFrame:
+    """`doc_id`, `text`, the columns named in `also`, and `spans` (start and end in bytes of what was removed), `n_bytes`, `n_removed`, `kept` (the remaining bytes).
 
     Matches never cross texts; a text repeated as a whole goes in every copy if
     it has `length` bytes or more. Null text counts as empty and keeps nothing.
     """
+    documents = documents.select("doc_id", "text", *also)
     key = F.xxhash64("text")
     texts = documents.select(F.col("text"), key.alias("text_key"), F.xxhash64("doc_id").alias("row_key")).where(F.octet_length("text") >= length)
     known = stored(repeated_stretches(texts, length, anchor), "repeated-stretches")
@@ -326,13 +327,17 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFra
     remains stay as empty texts.
     """
     names = documents.columns
+    # One column holds all others, so no name can clash.
+    rest = F.struct(*(F.col(f"`{c}`") for c in names if c != "text")).alias("rest")
 
     def as_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [kept.decode("utf-8", "ignore") for kept in batch["kept"].to_pylist()]
-            changed = {"text": pa.array(texts, batch.schema.field("text").type)}
+            columns = dict(zip([c for c in names if c != "text"], batch["rest"].flatten()))
+            columns["text"] = pa.array(texts, pa.string())
             if "n_chars" in names:
-                changed["n_chars"] = pa.array([len(t) for t in texts]).cast(batch.schema.field("n_chars").type)
-            yield pa.RecordBatch.from_arrays([changed.get(c, batch[c]) for c in names], names)
+                columns["n_chars"] = pa.array([len(t) for t in texts]).cast(columns["n_chars"].type)
+            yield pa.RecordBatch.from_arrays([columns[c] for c in names], names)
 
-    return remove_repeats(documents, length).select(*names, "kept").mapInArrow(as_text, documents.schema)
+    cut = remove_repeats(documents.select("doc_id", "text", rest), length, also=("rest",))
+    return cut.select("kept", "rest").mapInArrow(as_text, documents.schema)

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.components import connected_components
 from emporium.llm.buckets import pairs_in_groups, whole_groups
-from emporium.llm.text import filled, mixed, raw_bytes, slices
+from emporium.llm.text import filled, free_name, mixed, raw_bytes, slices
 from emporium.session import stored
 
 SHINGLE_WORDS = 4
@@ -248,9 +248,10 @@ def one_of_each_group(documents: DataFrame, shingle: int = SHINGLE_WORDS, most_b
     chosen = known.groupBy("component").agg(first.alias("first")).select("first.doc_id", "first.text_key")
     rows = known.groupBy("doc_id", "text_key").count()
     chosen = stored(chosen.join(rows, chosen["doc_id"].eqNullSafe(rows["doc_id"]) & (chosen["text_key"] == rows["text_key"])).select(chosen["*"], "count"), "chosen-documents")
-    keyed = documents.withColumn("_key", F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed["_key"] == chosen["text_key"])
+    key = free_name(documents.columns, "_key")
+    keyed = documents.withColumn(key, F.xxhash64("text"))
+    same = keyed["doc_id"].eqNullSafe(chosen["doc_id"]) & (keyed[key] == chosen["text_key"])
     once = keyed.join(chosen.where("count = 1"), same, "left_semi")
     # Rows repeated exactly are the only ones that still need one of them picked.
-    repeated = keyed.join(chosen.where("count > 1"), same, "left_semi").dropDuplicates(["doc_id", "_key"])
+    repeated = keyed.join(chosen.where("count > 1"), same, "left_semi").dropDuplicates(["doc_id", key])
     return once.unionByName(repeated).select(*documents.columns)

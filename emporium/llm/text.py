@@ -81,7 +81,7 @@ def counts_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(sums[offsets])
 
 
-def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about `most_bytes` of text each; a longer text is a part of its own."""
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     start = held = 0
@@ -92,3 +92,11 @@ def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20) -> Ite
         held += size
     if start < batch.num_rows:
         yield batch.slice(start)
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """`name`, with underscores behind it until no column has that name."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
