@@ -14,10 +14,15 @@ BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def filled(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
-    """The texts as one array with 64-bit offsets; null becomes empty."""
+    """The texts as one array with 64-bit offsets that start at zero; null becomes empty.
+
+    Some of Arrow's string functions misread slices whose text begins further on.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    return pc.fill_null(texts.cast(pa.large_string()), "")
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    data, offsets = raw_bytes(texts)
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(np.ascontiguousarray(offsets)), pa.py_buffer(data))
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from emporium.llm.text import filled
+
 VOCABULARY = "byte_bpe_50k.json"
 # Words kept between batches by one Python worker: about 100 MB at most.
 CACHED_WORDS = 500_000
@@ -108,9 +110,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids, text after text, and the number of ids of each text; null counts as empty."""
-        if isinstance(texts, pa.ChunkedArray):
-            texts = texts.combine_chunks()
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        texts = filled(texts)
         if not len(texts):
             return self.ids[:0], np.zeros(0, np.int64)
         runs = pc.match_substring_regex(_on_new_line(texts), SPACE_RUN).to_numpy(zero_copy_only=False)

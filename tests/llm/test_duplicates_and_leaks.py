@@ -6,12 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from emporium.llm.decontaminate import find_leaks, without_leaks
 from emporium.llm.repeats import merge_runs, front_code, remove_repeats, without_repeats
-from emporium.llm.simhash import near_duplicates, one_of_each_group
+from emporium.llm.simhash import fingerprints, near_duplicates, one_of_each_group
+from emporium.llm.text import filled
 from emporium.llm.vector_dedup import near_duplicate_vectors
 from tests.conftest import data_root
 
@@ -37,6 +39,12 @@ def fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_slices_of_a_column_have_the_fingerprints_of_their_texts():
+    texts = pa.array(["First TEXT of four words", None, "SECOND text has other words in it", "Third ÉTÉ one\tis here too"])
+    for start in range(4):
+        assert fingerprints(filled(texts.slice(start))).tolist() == [fingerprint(t) for t in texts.slice(start).to_pylist()]
+
+
 def test_fingerprint_groups(spark, documents):
     stored = spark.read.parquet(os.path.join(data_root(), "sf0.001", "documents.parquet")).select("doc_id", "text").collect()
     rows = [(r.doc_id, r.text) for r in stored] + [(90001, None), (90002, ""), (90003, " \n"), (90004, "One two"), (90005, stored[3].text)]
