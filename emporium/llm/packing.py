@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.llm.token_files import encoded
-from emporium.llm.tokens import TextEncoder
+from emporium.llm.tokens import shared_encoder
 from emporium.session import job_dir
 
 CAPACITY = 1024
@@ -111,7 +111,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, end_id: int = 0, capac
     columns += ", ids binary" if keep_ids else ""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         shard, sequence = TaskContext.get().partitionId(), 0
         waiting: list[tuple[object, int, int, np.ndarray]] = []  # doc_id, first token, tokens of the document, ids
         held, rows, most_rows = 0, [], 2_000 if keep_ids else 20_000

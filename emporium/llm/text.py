@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
+import functools
+import sys
 from collections.abc import Iterator
+from contextlib import suppress
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +17,19 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 
 
+# glibc's parameter for the size from which a buffer gets pages of its own.
+M_MMAP_THRESHOLD = -3
+
+
+@functools.cache
+def return_freed_memory() -> None:
+    """Make this process give freed buffers of 1 MB or more back at once: Python workers stay alive between tasks."""
+    pa.set_memory_pool(pa.system_memory_pool())
+    if sys.platform == "linux":
+        with suppress(AttributeError):  # another C library than glibc
+            ctypes.CDLL(None).mallopt(M_MMAP_THRESHOLD, 1 << 20)
+
+
 def filled(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
     """The texts as one array with 64-bit offsets that start at zero; null becomes empty.
 
@@ -88,6 +105,7 @@ def counts_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Parts of a batch with about `most_bytes` of text each; a longer text is a part of its own."""
+    return_freed_memory()
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     start = held = 0
     for i, size in enumerate(sizes.tolist()):

@@ -28,7 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from emporium.llm.text import slices
-from emporium.llm.tokens import TextEncoder
+from emporium.llm.tokens import TextEncoder, shared_encoder
 
 # The dictionary is trained on about this many documents.
 TRAINING_DOCUMENTS = 2_000
@@ -58,13 +58,13 @@ def train_dictionary(documents: DataFrame, vocabulary: str, end_id: int) -> tupl
     sample = documents.where(draw < int(min(1.0, TRAINING_DOCUMENTS / max(count, 1)) * (1 << 30)))
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
             # A dictionary learns from beginnings; long documents add nothing beyond that.
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()[:DICTIONARY_BYTES] for x in encoded(batch, encoder, end_id)], pa.binary())], ["ids"])
 
     samples = sorted(row.ids for row in sample.select("text").mapInArrow(serialise, "ids binary").collect())
-    width = TextEncoder(vocabulary).ids.itemsize
+    width = shared_encoder(vocabulary).ids.itemsize
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes(), width
     except zstandard.ZstdError:  # too few samples to train on: common content serves as well
@@ -86,7 +86,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         compressor = zstandard.ZstdCompressor(level=LEVEL, dict_data=zstandard.ZstdCompressionDict(dictionary))
         shard, start = TaskContext.get().partitionId(), 0
         doc_ids, sizes, frames, held = [], [], [], 0
