@@ -1,15 +1,20 @@
 """Documents that hold passages of a benchmark, copied or paraphrased.
 
-Passages of 48 words are TF-IDF vectors over hashed words, with document
-frequencies of the whole corpus. A randomised SVD, run over the benchmark's
-passages in Spark, gives each word a place in a latent space. A window of a
-document is the sum of its words there, and windows close to a passage by
-cosine are candidates. A candidate is a leak if the longest common subsequence
-of words covers most of the benchmark item and the item's answer as well.
+A leak is a stretch of a document whose longest common subsequence of words
+with a benchmark item covers most of the item, and the item's answer as well.
+Such a stretch lacks few of the item's words, so it has some of the item's
+rarest ones close together. These places are looked up in an index and
+compared word by word; no leak can lie elsewhere.
+
+How close a leak's wording is to the item is told in a latent space: passages
+of 48 words are TF-IDF vectors over hashed words, with document frequencies of
+the whole corpus, and a randomised SVD, run over the benchmark's passages in
+Spark, gives each word a place.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterator
@@ -25,13 +30,14 @@ from emporium.llm.text import filled, slices, term_hashes, words
 BUCKETS = 1 << 16
 RANK = 64
 PASSAGE_WORDS, PASSAGE_STEP = 48, 24
-# Windows of a document are four steps long, so each passage lies whole within one.
-STEP = 16
-COSINE = 0.5
-# Share of a passage's length in the latent space that a window must hold.
-HELD = 0.5
 OVERLAP = 0.7
 ANSWER_OVERLAP = 0.5
+# Words between an item's copy and its answer at most.
+ANSWER_WITHIN = 64
+# Of an item's rarest words, this share of its length must stand close together before words are compared in order.
+TOGETHER = 0.2
+# Items looked up at a time, to bound the memory for places found.
+ITEMS_A_LOOKUP = 500
 # Benchmark items searched for in one pass over the documents.
 ITEMS_A_PASS = 5_000
 TEXT_BYTES = 1 << 20
@@ -127,6 +133,7 @@ class Item:
     size: int
     answer: dict[int, int]
     answer_size: int
+    latent: np.ndarray
 
 
 def word_places(hashes: np.ndarray) -> dict[int, int]:
@@ -151,6 +158,62 @@ def last_sentence(text: str) -> str:
     return [s for s in re.split(r"(?<=[.?!])\s+", text.strip()) if s][-1]
 
 
+@dataclass(frozen=True)
+class RareWords:
+    """The rarest words of some items, and which items have them where.
+
+    An item of n words may lack n - m of them. Of its n - m + k rarest words, a
+    copy then has k or more, whatever stands around it.
+    """
+
+    hashes: np.ndarray  # sorted
+    begins: np.ndarray  # where each hash's entries begin, and the end of the last
+    item: np.ndarray
+    first: np.ndarray  # the word's first and last place in the item
+    last: np.ndarray
+    together: np.ndarray  # k of each item
+    sizes: np.ndarray  # n of each item
+
+    @classmethod
+    def of(cls, texts: list[np.ndarray], weights: np.ndarray) -> RareWords:
+        entries, together = [], []
+        for i, mine in enumerate(texts):
+            may_lack = len(mine) - math.ceil(OVERLAP * len(mine) - 1e-9)
+            together.append(max(1, int(TOGETHER * len(mine))))
+            rarest = np.argsort(-weights[buckets(mine)], kind="stable")[: may_lack + together[-1]]
+            for h in np.unique(mine[rarest]):
+                places = np.flatnonzero(mine == h)
+                entries.append((h, i, places[0], places[-1]))
+        entries.sort()
+        every = np.array([h for h, *_ in entries], np.uint64)
+        hashes, begins = np.unique(every, return_index=True)
+        item, first, last = np.array([e[1:] for e in entries], np.int64).reshape(-1, 3).T
+        return cls(hashes, np.append(begins, len(every)), item, first, last, np.array(together), np.array([len(t) for t in texts]))
+
+    def near(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Item, place of a rare word, begin and end of each stretch that may hold the item; begins and ends may lie outside the words given.
+
+        A copy may have as many words put in as the item has.
+        """
+        if not len(self.hashes):
+            return
+        word = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at = np.flatnonzero(self.hashes[word] == hashes)
+        begins, n = self.begins[word[at]], np.diff(self.begins)[word[at]]
+        entry = np.arange(n.sum()) + np.repeat(begins - np.cumsum(n) + n, n)
+        apart = len(hashes) + 2 * int(self.sizes.max())
+        place = self.item[entry] * apart + np.repeat(at, n)
+        order = np.argsort(place)
+        place, entry = place[order], entry[order]
+        item = self.item[entry]
+        other = np.arange(len(place)) + self.together[item] - 1
+        close = np.flatnonzero(other < len(place))
+        close = close[place[other[close]] - place[close] < 2 * self.sizes[item[close]]]
+        entry, item, at = entry[close], item[close], place[close] % apart
+        size = self.sizes[item]
+        yield from zip(item.tolist(), at.tolist(), (at - self.last[entry] - size).tolist(), (at - self.first[entry] + 2 * size).tolist())
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`doc_id`, `item_id`, `cosine` and `overlap` (share of the item's words found in order) for each leak.
 
@@ -167,67 +230,47 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = latent_words(benchmark, weights)
     found = None
     for start in range(0, len(items), ITEMS_A_PASS):
-        part = search(documents, items[start : start + ITEMS_A_PASS], places, kinds)
+        part = search(documents, items[start : start + ITEMS_A_PASS], weights, places, kinds)
         found = part if found is None else found.unionByName(part)
     return found
 
 
-def search(documents: DataFrame, items: list[dict], places: np.ndarray, kinds: tuple[str, str]) -> DataFrame:
+def search(documents: DataFrame, items: list[dict], weights: np.ndarray, places: np.ndarray, kinds: tuple[str, str]) -> DataFrame:
     """Leaks of these items among all documents."""
     hashes, offsets = word_hashes(filled(pa.array([i["text"] for i in items])))
     answers, ends = word_hashes(filled(pa.array([i.get("answer") or last_sentence(i["text"]) for i in items])))
-    known, vectors, owners = [], [], []
+    known, texts = [], []
     for i, item in enumerate(items):
         mine, answer = hashes[offsets[i] : offsets[i + 1]], answers[ends[i] : ends[i + 1]]
-        known.append(Item(item["item_id"], word_places(mine), len(mine), word_places(answer), len(answer)))
-        for passage in passages(buckets(mine)) if len(mine) else ():
-            vectors.append(places[passage].sum(0))
-            owners.append(i)
-    latent = np.array(vectors, np.float32).reshape(-1, places.shape[1])
-    # A window must reach this far along a passage's direction; few common words do not.
-    least = HELD * np.linalg.norm(latent, axis=1)
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    owner = np.array(owners, np.int64)
-    useful = places.any(axis=1)
+        if len(mine):
+            known.append(Item(item["item_id"], word_places(mine), len(mine), word_places(answer), len(answer), places[buckets(mine)].sum(0)))
+            texts.append(mine)
+    lookups = [(start, RareWords.of(texts[start : start + ITEMS_A_LOOKUP], weights)) for start in range(0, len(texts), ITEMS_A_LOOKUP)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", TEXT_BYTES)):
             hashes, offsets = word_hashes(filled(part["text"]))
-            steps = -(-np.diff(offsets) // STEP)
-            first = np.concatenate([[0], np.cumsum(steps)])
-            row = np.repeat(np.arange(part.num_rows), steps)
-            bucket = buckets(hashes)
-            # Only words of the benchmark have a place; sum those of each step.
-            at = np.flatnonzero(useful[bucket])
-            text = np.repeat(np.arange(part.num_rows), np.diff(offsets))[at]
-            # A word repeated within a step counts once, so that lists of one word resemble nothing.
-            once = np.unique((first[text] + (at - offsets[text]) // STEP) * BUCKETS + bucket[at])
-            step, bucket = once // BUCKETS, once % BUCKETS
-            starts = np.flatnonzero(np.diff(step, prepend=-1))
-            sums = np.zeros((len(row) + 3, places.shape[1]), np.float32)
-            if len(step):
-                sums[step[starts]] = np.add.reduceat(places[bucket], starts, axis=0)
-            ends = first[1:][row]
-            window = sums[: len(row)].copy()
-            for k in (1, 2, 3):
-                inside = np.arange(len(row)) + k < ends
-                window[inside] += sums[k : len(row) + k][inside]
-            length = np.maximum(np.linalg.norm(window, axis=1), 1e-9)
+            text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for a in range(0, len(row), 4096):
-                along, lengths = window[a : a + 4096] @ latent.T, length[a : a + 4096, None]
-                for w, p in zip(*np.nonzero((along >= least) & (along >= COSINE * lengths))):
-                    doc, item = int(row[a + w]), known[owner[p]]
-                    if (doc, int(owner[p])) in best:
+            for start, rare in lookups:
+                for i, at, begin, end in rare.near(hashes):
+                    doc, item = int(text[at]), known[start + i]
+                    if best.get((doc, start + i), (0, 0))[1] == 1:
                         continue
-                    begin = offsets[doc] + (a + w - first[doc]) * STEP
-                    around = hashes[max(offsets[doc], begin - item.size) : min(offsets[doc + 1], begin + 4 * STEP + item.size)].tolist()
+                    low, high = int(offsets[doc]), int(offsets[doc + 1])
+                    around = hashes[max(low, begin) : min(high, end)].tolist()
                     there = set(around)
                     if sum(bits.bit_count() for h, bits in item.places.items() if h in there) < OVERLAP * item.size:
                         continue
                     overlap = common_subsequence(item.places, item.size, around) / item.size
-                    if overlap >= OVERLAP and common_subsequence(item.answer, item.answer_size, around) >= ANSWER_OVERLAP * item.answer_size:
-                        best[doc, int(owner[p])] = float(along[w, p] / lengths[w, 0]), overlap
+                    if overlap < OVERLAP or overlap <= best.get((doc, start + i), (0, 0))[1]:
+                        continue
+                    further = ANSWER_WITHIN + item.answer_size
+                    beside = hashes[max(low, begin - further) : min(high, end + further)].tolist()
+                    if common_subsequence(item.answer, item.answer_size, beside) >= ANSWER_OVERLAP * item.answer_size:
+                        copy = places[buckets(hashes[max(low, begin + item.size) : min(high, end - item.size)])].sum(0)
+                        lengths = np.linalg.norm(copy) * np.linalg.norm(item.latent)
+                        best[doc, start + i] = float(copy @ item.latent / max(lengths, 1e-9)), overlap
             if best:
                 docs = part["doc_id"].take(pa.array([doc for doc, _ in best]))
                 found = [pa.array([known[i].item_id for _, i in best]), *(pa.array(c, pa.float64()) for c in zip(*best.values()))]

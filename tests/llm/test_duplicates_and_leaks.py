@@ -125,3 +125,21 @@ def test_leaks(spark, documents):
     assert {(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark).collect()} == {(100, 1), (101, 2)}
     assert without_leaks(documents(rows), benchmark).count() == len(rows) - 2
     assert find_leaks(documents(rows), benchmark.limit(0)).count() == 0
+
+
+def texts_around(rng, copied, beside):
+    """The copied text in made-up prose, begun at each of 16 word offsets, with the words of `beside` on both sides."""
+    prose = lambda n: [f"common{rng.randrange(40)}" for _ in range(n)]
+    return [" ".join([*prose(60 + k), *beside, *copied.split(), *beside, *prose(60)]) for k in range(16)]
+
+
+def test_copies_of_short_items_among_rarer_words(spark, documents):
+    # Made-up items; the words of the first eight are in many documents, those of the ninth in few.
+    rng = random.Random(8)
+    items = [(i, " ".join(f"item{i}word{j}" for j in range(8))) for i in range(8)] + [(8, " ".join(f"rare{j}" for j in range(40)))]
+    copies = texts_around(rng, items[0][1], ["rare3", "rare30", "rare17"])
+    scattered = [" ".join(f"item{rng.randrange(8)}word{rng.randrange(8)} common{rng.randrange(40)} common1 common2" for _ in range(9)) for _ in range(400)]
+    rows = list(enumerate(copies + scattered))
+    leaks = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in leaks} == {(i, 0) for i in range(16)}
+    assert {r.overlap for r in leaks} == {1.0}
