@@ -143,3 +143,12 @@ def test_copies_of_short_items_among_rarer_words(spark, documents):
     leaks = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id) for r in leaks} == {(i, 0) for i in range(16)}
     assert {r.overlap for r in leaks} == {1.0}
+
+
+def test_copies_of_items_that_repeat_a_rare_word(spark, documents):
+    # Made-up items; the first names its term again and again.
+    rng = random.Random(9)
+    items = [(0, "the term of term and term is what common1 common2 common3 common4 term")] + [(i, " ".join(f"common{rng.randrange(40)}" for _ in range(20))) for i in range(1, 4)]
+    rows = list(enumerate(texts_around(rng, items[0][1], []) + ["term " * 90]))
+    leaks = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).where("item_id = 0").collect()
+    assert {(r.doc_id, r.overlap) for r in leaks} == {(i, 1.0) for i in range(16)}
