@@ -2,8 +2,9 @@
 
 A leak is a stretch of a document whose longest common subsequence of words
 with a benchmark item covers most of the item, and the item's answer as well.
-Such a stretch lacks few of the item's words, so it has some of the item's
-rarest ones close together. These places are looked up in an index and
+Most of the words of a 48-word passage of a longer item are a leak by themselves.
+Such a stretch lacks few of these words, so it has some of the rarest of them
+close together. These places are looked up in an index and
 compared word by word; no leak can lie elsewhere.
 
 How close a leak's wording is to the item is told in a latent space: passages
@@ -84,8 +85,9 @@ def inverse_frequencies(documents: DataFrame) -> np.ndarray:
 
 
 def passages(hashes: np.ndarray) -> Iterator[np.ndarray]:
-    """Overlapping pieces of an item; a shorter item is one piece."""
-    for start in range(0, max(len(hashes) - PASSAGE_STEP, 1), PASSAGE_STEP):
+    """Overlapping pieces of an item, the last at its end; a shorter item is one piece."""
+    last = max(len(hashes) - PASSAGE_WORDS, 0)
+    for start in [*range(0, last, PASSAGE_STEP), last]:
         yield hashes[start : start + PASSAGE_WORDS]
 
 
@@ -126,9 +128,9 @@ def latent_words(benchmark: DataFrame, weights: np.ndarray, rank: int = RANK, sp
 
 @dataclass(frozen=True)
 class Item:
-    """A benchmark item's words: where each occurs, as bits."""
+    """The words of a benchmark item or of a passage of it: where each occurs, as bits."""
 
-    item_id: object
+    number: int
     places: dict[int, int]
     size: int
     answer: dict[int, int]
@@ -215,7 +217,10 @@ class RareWords:
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """`doc_id`, `item_id`, `cosine` and `overlap` (share of the item's words found in order) for each leak.
+    """`doc_id`, `item_id`, `cosine` and `overlap` for each leak.
+
+    `overlap` is the share of the item's words found in order, or that of one of
+    its passages if more of it is found.
 
     `benchmark` has `item_id`, `text` and perhaps `answer`. Null or wordless
     texts on either side match nothing. A repeated `doc_id` gives a row for each
@@ -242,9 +247,12 @@ def search(documents: DataFrame, items: list[dict], weights: np.ndarray, places:
     known, texts = [], []
     for i, item in enumerate(items):
         mine, answer = hashes[offsets[i] : offsets[i + 1]], answers[ends[i] : ends[i + 1]]
-        if len(mine):
-            known.append(Item(item["item_id"], word_places(mine), len(mine), word_places(answer), len(answer), places[buckets(mine)].sum(0)))
-            texts.append(mine)
+        whole = [(mine, answer)] if len(mine) else []
+        # A passage is evidence enough without the answer, which may stand in another part of the item.
+        parts = [(passage, answer[:0]) for passage in passages(mine)] if len(mine) > PASSAGE_WORDS else []
+        for text, needed in whole + parts:
+            known.append(Item(i, word_places(text), len(text), word_places(needed), len(needed), places[buckets(text)].sum(0)))
+            texts.append(text)
     lookups = [(start, RareWords.of(texts[start : start + ITEMS_A_LOOKUP], weights)) for start in range(0, len(texts), ITEMS_A_LOOKUP)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +263,7 @@ def search(documents: DataFrame, items: list[dict], weights: np.ndarray, places:
             for start, rare in lookups:
                 for i, at, begin, end in rare.near(hashes):
                     doc, item = int(text[at]), known[start + i]
-                    if best.get((doc, start + i), (0, 0))[1] == 1:
+                    if best.get((doc, item.number), (0, 0))[1] == 1:
                         continue
                     low, high = int(offsets[doc]), int(offsets[doc + 1])
                     around = hashes[max(low, begin) : min(high, end)].tolist()
@@ -263,17 +271,17 @@ def search(documents: DataFrame, items: list[dict], weights: np.ndarray, places:
                     if sum(bits.bit_count() for h, bits in item.places.items() if h in there) < OVERLAP * item.size:
                         continue
                     overlap = common_subsequence(item.places, item.size, around) / item.size
-                    if overlap < OVERLAP or overlap <= best.get((doc, start + i), (0, 0))[1]:
+                    if overlap < OVERLAP or overlap <= best.get((doc, item.number), (0, 0))[1]:
                         continue
                     further = ANSWER_WITHIN + item.answer_size
                     beside = hashes[max(low, begin - further) : min(high, end + further)].tolist()
                     if common_subsequence(item.answer, item.answer_size, beside) >= ANSWER_OVERLAP * item.answer_size:
                         copy = places[buckets(hashes[max(low, begin + item.size) : min(high, end - item.size)])].sum(0)
                         lengths = np.linalg.norm(copy) * np.linalg.norm(item.latent)
-                        best[doc, start + i] = float(copy @ item.latent / max(lengths, 1e-9)), overlap
+                        best[doc, item.number] = float(copy @ item.latent / max(lengths, 1e-9)), overlap
             if best:
                 docs = part["doc_id"].take(pa.array([doc for doc, _ in best]))
-                found = [pa.array([known[i].item_id for _, i in best]), *(pa.array(c, pa.float64()) for c in zip(*best.values()))]
+                found = [pa.array([items[i]["item_id"] for _, i in best]), *(pa.array(c, pa.float64()) for c in zip(*best.values()))]
                 yield pa.RecordBatch.from_arrays([docs, *found], ["doc_id", "item_id", "cosine", "overlap"])
 
     return documents.select("doc_id", "text").mapInArrow(compare, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, overlap double")

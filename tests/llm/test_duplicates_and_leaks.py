@@ -152,3 +152,13 @@ def test_copies_of_items_that_repeat_a_rare_word(spark, documents):
     rows = list(enumerate(texts_around(rng, items[0][1], []) + ["term " * 90]))
     leaks = find_leaks(documents(rows), spark.createDataFrame(items, "item_id long, text string")).where("item_id = 0").collect()
     assert {(r.doc_id, r.overlap) for r in leaks} == {(i, 1.0) for i in range(16)}
+
+
+def test_passages_of_long_items(spark, documents):
+    # A made-up item of 500 words, of which a document has 200 in a row, another 20.
+    rng = random.Random(10)
+    words = [f"word{rng.randrange(300)}" for _ in range(500)]
+    prose = lambda: " ".join(f"common{rng.randrange(40)}" for _ in range(70))
+    rows = [(1, " ".join([prose(), *words[130:330], prose()])), (2, " ".join([prose(), *words[130:150], prose()])), (3, " ".join(words)), (4, prose())]
+    leaks = find_leaks(documents(rows), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.overlap) for r in leaks) == [(1, 7, 1.0), (3, 7, 1.0)]
