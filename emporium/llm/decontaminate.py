@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emporium.llm.text import filled, slices, term_hashes, words
+from emporium.llm.text import filled, free_name, slices, term_hashes, words
 
 BUCKETS = 1 << 16
 RANK = 64
@@ -288,6 +288,10 @@ def search(documents: DataFrame, items: list[dict], weights: np.ndarray, places:
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item. Rows that share the id of one that does go with it."""
-    leaking = find_leaks(documents, benchmark).select("doc_id").distinct()
-    return documents.join(leaking, "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item. Rows that share the id of one that does go with it; without an id, rows of the same text."""
+    key = free_name(documents.columns, "_key")
+    keyed = documents.withColumn(key, F.when(F.col("doc_id").isNull(), F.xxhash64("text")))
+    named = keyed.select(F.struct("doc_id", F.col(key).alias("text_key")).alias("doc_id"), "text")
+    leaking = find_leaks(named, benchmark).select("doc_id.*").distinct()
+    same = keyed["doc_id"].eqNullSafe(leaking["doc_id"]) & keyed[key].eqNullSafe(leaking["text_key"])
+    return keyed.join(leaking, same, "left_anti").select(*documents.columns)

@@ -162,3 +162,11 @@ def test_passages_of_long_items(spark, documents):
     rows = [(1, " ".join([prose(), *words[130:330], prose()])), (2, " ".join([prose(), *words[130:150], prose()])), (3, " ".join(words)), (4, prose())]
     leaks = find_leaks(documents(rows), spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id, r.overlap) for r in leaks) == [(1, 7, 1.0), (3, 7, 1.0)]
+
+
+def test_leaks_without_an_id_are_dropped(spark, documents):
+    # A made-up item.
+    item = " ".join(f"word{i}" for i in range(20))
+    rows = [(None, "before it " + item), (None, "clean text"), (None, None), (1, item), (1, "shares an id"), (2, "clean too")]
+    kept = without_leaks(documents(rows), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, "clean text"), (None, None), (2, "clean too")}
