@@ -7,7 +7,8 @@ fitted on pages that mark their article themselves; pages without such marks
 are then judged by the same weights.
 
 Within the run, text of elements that never belong to an article (menus,
-forms, adverts, notices, reader comments) is left out.
+forms, adverts, notices, reader comments) is left out, unless such an element
+wraps the article itself.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -51,33 +54,72 @@ SURROUNDINGS = re.compile(
 Event = tuple[str, str]  # a tag's name and "", or "" and a text
 
 
+@dataclass
+class Element:
+    name: str
+    surrounds: bool  # its name or attributes are those of surroundings
+    hide: bool
+    start: int  # events of its tags
+    end: int = 0
+
+
 def page_events(html: str) -> Iterator[Event]:
     """Tags and the texts between them; text inside surroundings is dropped, their tags stay."""
-    at, open_elements, hidden = 0, [], 0
+    at, open_elements, elements, events = 0, [], [], []
     for tag in TOKEN.finditer(html):
-        if tag.start() > at and not hidden:
-            yield "", html[at : tag.start()]
+        if tag.start() > at:
+            events.append(("", html[at : tag.start()]))
         at = tag.end()
         name = (tag[3] or tag[6] or "").lower()
         if not name:
             continue
         if name in CONTAINERS:
             if tag[2] or tag[5]:
-                if any(x == name for x, _ in open_elements):
+                if any(x.name == name for x in open_elements):
                     while open_elements:
-                        closed, was_hidden = open_elements.pop()
-                        hidden -= was_hidden
-                        if closed == name:
+                        closed = open_elements.pop()
+                        closed.end = len(events)
+                        if closed.name == name:
                             break
             else:
-                inside_article = any(x in ("article", "main") for x, _ in open_elements)
-                hide = name in NEVER_TEXT or name == "header" and not inside_article
-                hide = hide or name not in ("article", "main") and bool(SURROUNDINGS.search(tag[4] or tag[7] or ""))
-                open_elements.append((name, hide))
-                hidden += hide
-        yield name, ""
-    if at < len(html) and not hidden:
-        yield "", html[at:]
+                inside_article = any(x.name in ("article", "main") for x in open_elements)
+                surrounds = name in NEVER_TEXT or name == "header" and not inside_article
+                surrounds = surrounds or bool(SURROUNDINGS.search(tag[4] or tag[7] or ""))
+                open_elements.append(Element(name, surrounds, surrounds and name not in ("article", "main"), len(events)))
+                elements.append(open_elements[-1])
+        events.append((name, ""))
+    if at < len(html):
+        events.append(("", html[at:]))
+    for element in open_elements:
+        element.end = len(events)
+    hidden = {x.start: x.end for x in surroundings(events, elements)}
+    until = 0
+    for i, event in enumerate(events):
+        until = max(until, hidden.get(i, 0))
+        if i >= until or event[0]:
+            yield event
+
+
+def surroundings(events: list[Event], elements: list[Element]) -> list[Element]:
+    """The elements to hide: those named as surroundings that do not wrap the article.
+
+    The longest `article` and the longest `main` are never hidden. Nor is an
+    element with most of the page's words, unless the article lies elsewhere.
+    """
+    words = [0, *accumulate(len(text.split()) for _, text in events)]
+
+    def held(x: Element) -> int:
+        return words[x.end] - words[x.start]
+
+    marked = [max((x for x in elements if x.name == name and not x.surrounds), key=held, default=None) for name in ("article", "main")]
+    article = marked[0]
+
+    def wraps_article(x: Element) -> bool:
+        if any(m and x.start < m.start < x.end for m in marked):
+            return True
+        return 2 * held(x) > words[-1] and (article is None or article.start < x.start < article.end)
+
+    return [x for x in elements if x.hide and not wraps_article(x)]
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm.classifiers import keep_good_texts, score_quality, score_toxicity
-from emporium.llm.html_text import best_run, extract_main_text
+from emporium.llm.html_text import best_run, extract_main_text, main_text
 from emporium.llm.url_trust import judge_urls
 from tests.conftest import data_root
 
@@ -24,6 +24,20 @@ def test_main_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: ("just words", 10), 5: ("<p", 2)}
 
 
+@pytest.mark.parametrize("page", [
+    "<div class='content no-sidebar'><article>{}</article></div>",
+    "<main><div class='content no-sidebar'><article>{}</article></div></main>",
+    "<form action=/><nav>Home page</nav><div>{}</div><footer>Contact us</footer></form>",
+    "<form action=/><article>{}</article></form><div id=comments><article class=comment>I liked this article</article></div>",
+    "<article><div class='share-ready'>{}</div></article><aside>More to read</aside>",
+    "<article>{}</article><div id=comments><p>" + "I liked it. " * 30 + "</p></div>",
+])
+def test_wrappers_named_like_surroundings_keep_the_article(page):
+    article = "<h1>Heading of the page</h1><p>First text of the page, long enough to be its article.</p><p>Second one.</p>"
+    text = "Heading of the page\n\nFirst text of the page, long enough to be its article.\n\nSecond one."
+    assert main_text("<body>" + page.format(article) + "</body>", {"": -0.5}) == text
+
+
 def test_best_run():
     assert best_run([1, -5, 3, -1, 4, -9, 2]) == (2, 5)
     assert best_run([-1, -2]) == (0, 0) == best_run([])
