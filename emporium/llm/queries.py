@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from emporium.llm.classifiers import score_quality, score_toxicity
 from emporium.llm.decontaminate import find_leaks
+from emporium.llm.exact_dedup import equal_texts
 from emporium.llm.html_text import extract_main_text
 from emporium.llm.packing import pack_documents
 from emporium.llm.repeats import remove_repeats
@@ -89,3 +90,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near copies and group of every embedding."""
     return near_duplicate_vectors(table(spark, folder, "embeddings"))
+
+
+def equal_text_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document of each group of equal texts stays."""
+    return equal_texts(table(spark, folder, "documents")).drop("n_points")
