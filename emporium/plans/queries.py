@@ -8,6 +8,9 @@ session's shared folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emporium.operators import analytics, approx, graph, models, pricing, quality, reports, sampling
@@ -17,129 +20,48 @@ from emporium.sources.tables import Tables
 from emporium.streaming import jobs as streaming_jobs
 
 
-def _db(spark: SparkSession, path: str) -> Tables:
-    return Tables(spark, path)
-
-
-def store_margin(spark: SparkSession, path: str) -> DataFrame:
-    return reports.store_margin(_db(spark, path))
-
-
-def segment_order_value(spark: SparkSession, path: str) -> DataFrame:
-    return reports.segment_order_value(_db(spark, path))
-
-
-def promotion_discount_ratio(spark: SparkSession, path: str) -> DataFrame:
-    return reports.promotion_discount_ratio(_db(spark, path))
-
-
-def stacking_risk(spark: SparkSession, path: str) -> DataFrame:
-    return reports.stacking_risk(_db(spark, path))
-
-
-def product_return_rates(spark: SparkSession, path: str) -> DataFrame:
-    return reports.product_return_rates(_db(spark, path))
-
-
-def category_net_margin(spark: SparkSession, path: str) -> DataFrame:
-    return reports.category_net_margin(_db(spark, path))
-
-
-def promoted_order_value(spark: SparkSession, path: str) -> DataFrame:
-    return reports.promoted_order_value(_db(spark, path))
-
-
-def customer_segments(spark: SparkSession, path: str) -> DataFrame:
-    return reports.customer_segments(_db(spark, path))
-
-
-def order_promotion_usage(spark: SparkSession, path: str) -> DataFrame:
-    return reports.order_promotion_usage(_db(spark, path))
-
+def _on_tables(operator: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The operator with its default parameters as a job over a folder of tables."""
 
-def product_sales(spark: SparkSession, path: str) -> DataFrame:
-    return reports.product_sales(_db(spark, path))
+    @wraps(operator)
+    def job(spark: SparkSession, path: str) -> DataFrame:
+        return operator(Tables(spark, path))
 
+    return job
 
-def refunds_by_product(spark: SparkSession, path: str) -> DataFrame:
-    return reports.refunds_by_product(_db(spark, path))
-
-
-def refunds_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return reports.refunds_by_category(_db(spark, path))
-
-
-def allocate_discounts(spark: SparkSession, path: str) -> DataFrame:
-    return reports.allocate_discounts(_db(spark, path))
 
+store_margin = _on_tables(reports.store_margin)
+segment_order_value = _on_tables(reports.segment_order_value)
+promotion_discount_ratio = _on_tables(reports.promotion_discount_ratio)
+stacking_risk = _on_tables(reports.stacking_risk)
+product_return_rates = _on_tables(reports.product_return_rates)
+category_net_margin = _on_tables(reports.category_net_margin)
+promoted_order_value = _on_tables(reports.promoted_order_value)
+customer_segments = _on_tables(reports.customer_segments)
+order_promotion_usage = _on_tables(reports.order_promotion_usage)
+product_sales = _on_tables(reports.product_sales)
+refunds_by_product = _on_tables(reports.refunds_by_product)
+refunds_by_category = _on_tables(reports.refunds_by_category)
+allocate_discounts = _on_tables(reports.allocate_discounts)
 
 # Data-quality checks -----------------------------------------------------------------------
 
-
-def table_row_counts(spark: SparkSession, path: str) -> DataFrame:
-    return quality.table_row_counts(_db(spark, path))
-
-
-def orphan_products_stores(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orphan_products_stores(_db(spark, path))
-
-
-def orphan_orders_customers(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orphan_orders_customers(_db(spark, path))
-
-
-def orphan_orders_stores(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orphan_orders_stores(_db(spark, path))
-
-
-def orphan_orderitems_orders(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orphan_orderitems_orders(_db(spark, path))
-
-
-def orphan_orderitems_products(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orphan_orderitems_products(_db(spark, path))
-
-
-def orders_without_payment(spark: SparkSession, path: str) -> DataFrame:
-    return quality.orders_without_payment(_db(spark, path))
-
-
-def duplicate_payment_order_ids(spark: SparkSession, path: str) -> DataFrame:
-    return quality.duplicate_payment_order_ids(_db(spark, path))
-
-
-def refund_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
-    return quality.refund_total_mismatches(_db(spark, path))
-
-
-def refunds_exceeding_amount_paid(spark: SparkSession, path: str) -> DataFrame:
-    return quality.refunds_exceeding_amount_paid(_db(spark, path))
-
-
-def duplicate_customer_emails(spark: SparkSession, path: str) -> DataFrame:
-    return quality.duplicate_customer_emails(_db(spark, path))
-
-
-def validation_suite(spark: SparkSession, path: str) -> DataFrame:
-    return quality.validation_suite(_db(spark, path))
-
-
-def not_null_violations(spark: SparkSession, path: str) -> DataFrame:
-    return quality.not_null_violations(_db(spark, path))
-
-
-def check_violations(spark: SparkSession, path: str) -> DataFrame:
-    return quality.check_violations(_db(spark, path))
-
-
-def unique_violations(spark: SparkSession, path: str) -> DataFrame:
-    return quality.unique_violations(_db(spark, path))
-
-
-def foreign_key_violations(spark: SparkSession, path: str) -> DataFrame:
-    return quality.foreign_key_violations(_db(spark, path))
-
-
+table_row_counts = _on_tables(quality.table_row_counts)
+orphan_products_stores = _on_tables(quality.orphan_products_stores)
+orphan_orders_customers = _on_tables(quality.orphan_orders_customers)
+orphan_orders_stores = _on_tables(quality.orphan_orders_stores)
+orphan_orderitems_orders = _on_tables(quality.orphan_orderitems_orders)
+orphan_orderitems_products = _on_tables(quality.orphan_orderitems_products)
+orders_without_payment = _on_tables(quality.orders_without_payment)
+duplicate_payment_order_ids = _on_tables(quality.duplicate_payment_order_ids)
+refund_total_mismatches = _on_tables(quality.refund_total_mismatches)
+refunds_exceeding_amount_paid = _on_tables(quality.refunds_exceeding_amount_paid)
+duplicate_customer_emails = _on_tables(quality.duplicate_customer_emails)
+validation_suite = _on_tables(quality.validation_suite)
+not_null_violations = _on_tables(quality.not_null_violations)
+check_violations = _on_tables(quality.check_violations)
+unique_violations = _on_tables(quality.unique_violations)
+foreign_key_violations = _on_tables(quality.foreign_key_violations)
 constraint_quarantine = loading.constraint_quarantine
 ingest_raw_tables = loading.ingest_raw_tables
 report_run = report_run_plan.report_run
@@ -147,183 +69,57 @@ report_run = report_run_plan.report_run
 
 # Order, promotion, payment and refund rules ---------------------------------------------------
 
-
-def sellable_products(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.sellable_products(_db(spark, path))
-
-
-def line_amount_mismatches(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.line_amount_mismatches(_db(spark, path))
-
-
-def promotion_status_as_of(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.promotion_status_as_of(_db(spark, path))
-
-
-def eligible_promotions(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.eligible_promotions(_db(spark, path))
-
-
-def promotion_discount_quotes(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.promotion_discount_quotes(_db(spark, path))
-
-
-def applied_discount_recompute(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.applied_discount_recompute(_db(spark, path))
-
-
-def order_total_mismatches(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.order_total_mismatches(_db(spark, path))
-
-
-def payment_amount_mismatches(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.payment_amount_mismatches(_db(spark, path))
-
-
-def returnable_orders(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.returnable_orders(_db(spark, path))
-
-
-def refund_item_mismatches(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.refund_item_mismatches(_db(spark, path))
-
-
-def refund_header_recompute(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.refund_header_recompute(_db(spark, path))
-
+sellable_products = _on_tables(pricing.sellable_products)
+line_amount_mismatches = _on_tables(pricing.line_amount_mismatches)
+promotion_status_as_of = _on_tables(pricing.promotion_status_as_of)
+eligible_promotions = _on_tables(pricing.eligible_promotions)
+promotion_discount_quotes = _on_tables(pricing.promotion_discount_quotes)
+applied_discount_recompute = _on_tables(pricing.applied_discount_recompute)
+order_total_mismatches = _on_tables(pricing.order_total_mismatches)
+payment_amount_mismatches = _on_tables(pricing.payment_amount_mismatches)
+returnable_orders = _on_tables(pricing.returnable_orders)
+refund_item_mismatches = _on_tables(pricing.refund_item_mismatches)
+refund_header_recompute = _on_tables(pricing.refund_header_recompute)
 
 # Analytics -----------------------------------------------------------------------------------
 
-
-def store_scorecard(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.store_scorecard(_db(spark, path))
-
-
-def customer_360(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.customer_360(_db(spark, path))
-
-
-def monthly_store_revenue(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.monthly_store_revenue(_db(spark, path))
-
-
-def customer_cohort_retention(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.customer_cohort_retention(_db(spark, path))
-
-
-def promotion_lift_by_store(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.promotion_lift_by_store(_db(spark, path))
-
-
-def refund_reconciliation_by_store(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.refund_reconciliation_by_store(_db(spark, path))
-
-
-def sales_rollup(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.sales_rollup(_db(spark, path))
-
-
-def top_products_per_store(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.top_products_per_store(_db(spark, path))
-
-
-def customer_rfm_scores(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.customer_rfm_scores(_db(spark, path))
-
-
-def basket_size_distribution(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.basket_size_distribution(_db(spark, path))
-
-
-def frequent_product_pairs(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.frequent_product_pairs(_db(spark, path))
-
-
-def return_reason_by_category(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.return_reason_by_category(_db(spark, path))
-
-
-def payment_method_mix(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.payment_method_mix(_db(spark, path))
-
-
-def repeat_purchase_interval(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.repeat_purchase_interval(_db(spark, path))
-
-
-def payment_latency_by_method(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.payment_latency_by_method(_db(spark, path))
-
-
-def promotion_co_usage(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.promotion_co_usage(_db(spark, path))
-
-
-def late_return_requests(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.late_return_requests(_db(spark, path))
-
-
-def store_customer_concentration(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.store_customer_concentration(_db(spark, path))
-
-
-def price_drift_by_product(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.price_drift_by_product(_db(spark, path))
-
+store_scorecard = _on_tables(analytics.store_scorecard)
+customer_360 = _on_tables(analytics.customer_360)
+monthly_store_revenue = _on_tables(analytics.monthly_store_revenue)
+customer_cohort_retention = _on_tables(analytics.customer_cohort_retention)
+promotion_lift_by_store = _on_tables(analytics.promotion_lift_by_store)
+refund_reconciliation_by_store = _on_tables(analytics.refund_reconciliation_by_store)
+sales_rollup = _on_tables(analytics.sales_rollup)
+top_products_per_store = _on_tables(analytics.top_products_per_store)
+customer_rfm_scores = _on_tables(analytics.customer_rfm_scores)
+basket_size_distribution = _on_tables(analytics.basket_size_distribution)
+frequent_product_pairs = _on_tables(analytics.frequent_product_pairs)
+return_reason_by_category = _on_tables(analytics.return_reason_by_category)
+payment_method_mix = _on_tables(analytics.payment_method_mix)
+repeat_purchase_interval = _on_tables(analytics.repeat_purchase_interval)
+payment_latency_by_method = _on_tables(analytics.payment_latency_by_method)
+promotion_co_usage = _on_tables(analytics.promotion_co_usage)
+late_return_requests = _on_tables(analytics.late_return_requests)
+store_customer_concentration = _on_tables(analytics.store_customer_concentration)
+price_drift_by_product = _on_tables(analytics.price_drift_by_product)
 
 # Identity, graph and approximate aggregates ----------------------------------------------------
 
-
-def customer_email_dedup(spark: SparkSession, path: str) -> DataFrame:
-    return graph.customer_email_dedup(_db(spark, path))
-
-
-def customer_identity_resolution(spark: SparkSession, path: str) -> DataFrame:
-    return graph.customer_identity_resolution(_db(spark, path))
-
-
-def store_customer_rank(spark: SparkSession, path: str) -> DataFrame:
-    return graph.store_customer_rank(_db(spark, path))
-
-
-def approx_distinct_customers_by_store_month(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_distinct_customers_by_store_month(_db(spark, path))
-
-
-def approx_order_value_quantiles(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_order_value_quantiles(_db(spark, path))
-
-
-def approx_top_products(spark: SparkSession, path: str) -> DataFrame:
-    return approx.approx_top_products(_db(spark, path))
-
+customer_email_dedup = _on_tables(graph.customer_email_dedup)
+customer_identity_resolution = _on_tables(graph.customer_identity_resolution)
+store_customer_rank = _on_tables(graph.store_customer_rank)
+approx_distinct_customers_by_store_month = _on_tables(approx.approx_distinct_customers_by_store_month)
+approx_order_value_quantiles = _on_tables(approx.approx_order_value_quantiles)
+approx_top_products = _on_tables(approx.approx_top_products)
 
 # Sampling and keys ----------------------------------------------------------------------------
 
-
-def sample_returnable_orders(spark: SparkSession, path: str) -> DataFrame:
-    return sampling.sample_returnable_orders(_db(spark, path))
-
-
-def sample_lines_per_product(spark: SparkSession, path: str) -> DataFrame:
-    return sampling.sample_lines_per_product(_db(spark, path))
-
-
-def weighted_label(spark: SparkSession, path: str) -> DataFrame:
-    return sampling.weighted_label(_db(spark, path))
-
-
-def random_timestamp(spark: SparkSession, path: str) -> DataFrame:
-    return sampling.random_timestamp(_db(spark, path))
-
-
-def skewed_key_assignment(spark: SparkSession, path: str) -> DataFrame:
-    return sampling.skewed_key_assignment(_db(spark, path))
-
-
-def assign_surrogate_keys(spark: SparkSession, path: str) -> DataFrame:
-    return sampling.assign_surrogate_keys(_db(spark, path))
-
+sample_returnable_orders = _on_tables(sampling.sample_returnable_orders)
+sample_lines_per_product = _on_tables(sampling.sample_lines_per_product)
+weighted_label = _on_tables(sampling.weighted_label)
+random_timestamp = _on_tables(sampling.random_timestamp)
+skewed_key_assignment = _on_tables(sampling.skewed_key_assignment)
+assign_surrogate_keys = _on_tables(sampling.assign_surrogate_keys)
 
 # Streaming ------------------------------------------------------------------------------------
 
@@ -332,39 +128,20 @@ stream_order_items_dedup = streaming_jobs.stream_order_items_dedup
 stream_hourly_store_revenue = streaming_jobs.stream_hourly_store_revenue
 stream_payment_failure_rate = streaming_jobs.stream_payment_failure_rate
 stream_return_refunds_by_store = streaming_jobs.stream_return_refunds_by_store
+stream_unpaid_orders = streaming_jobs.stream_unpaid_orders
 
 order_line_fact_build = fact.order_line_fact_build
 
 
 # Models ---------------------------------------------------------------------------------------
 
-
-def kmeans_customer_segments(spark: SparkSession, path: str) -> DataFrame:
-    return models.kmeans_customer_segments(_db(spark, path))
-
-
-def return_risk_model(spark: SparkSession, path: str) -> DataFrame:
-    return models.return_risk_model(_db(spark, path))
-
-
-def customer_churn_model(spark: SparkSession, path: str) -> DataFrame:
-    return models.customer_churn_model(_db(spark, path))
-
-
-def category_demand_forecast(spark: SparkSession, path: str) -> DataFrame:
-    return models.category_demand_forecast(_db(spark, path))
-
+kmeans_customer_segments = _on_tables(models.kmeans_customer_segments)
+return_risk_model = _on_tables(models.return_risk_model)
+customer_churn_model = _on_tables(models.customer_churn_model)
+category_demand_forecast = _on_tables(models.category_demand_forecast)
 
 # Further checks of the shop's rules -----------------------------------------------------------
 
-
-def cancelled_order_payments(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.cancelled_order_payments(_db(spark, path))
-
-
-def promotion_eligibility_gaps(spark: SparkSession, path: str) -> DataFrame:
-    return pricing.promotion_eligibility_gaps(_db(spark, path))
-
-
-def refund_cap_exposure(spark: SparkSession, path: str) -> DataFrame:
-    return analytics.refund_cap_exposure(_db(spark, path))
+cancelled_order_payments = _on_tables(pricing.cancelled_order_payments)
+promotion_eligibility_gaps = _on_tables(pricing.promotion_eligibility_gaps)
+refund_cap_exposure = _on_tables(analytics.refund_cap_exposure)

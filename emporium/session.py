@@ -73,6 +73,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isFile()
 
 
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly inside a folder, sorted; none when there is no such folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table into the shared folder and read it back: later jobs start from the files, whatever executors are lost."""
     path = job_dir(df.sparkSession, name)
