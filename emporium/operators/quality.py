@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.schema import LOAD_ORDER, TABLES
+from emporium.session import stored
 from emporium.sources.tables import Tables
 
 
@@ -213,45 +214,85 @@ def foreign_key_violations(db: Tables) -> DataFrame:
     frames = []
     for name in LOAD_ORDER:
         for column, parent in TABLES[name].foreign:
-            child = db.raw(name).where(F.col(column).isNotNull())
+            by_key = db.raw(name).where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
             frames.append(
-                orphans(child, column, db.raw(parent), TABLES[parent].key)
-                .agg(F.count("*").cast("bigint").alias("violations"))
+                orphans(by_key, column, db.raw(parent), TABLES[parent].key)
+                .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations"))
                 .select(F.lit(name).alias("table_name"), F.lit(column).alias("rule"), "violations")
             )
     return _union(frames)
 
 
-def enforce_constraints(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
-    """Add `broken_rules`, the sorted names of every schema rule each row breaks.
+# Key values up to this number go to every task: about 10 MB. More are joined by shuffle.
+MOST_SENT_KEYS = 200_000
+REPEATED = "repeated"
 
-    `df` holds distinct rows of table `name`; `parents` maps each parent table
-    to the rows its foreign keys must match. Unique keys are tested against the
-    other rows of `df`: a key held by two distinct rows breaks the rule for both.
+
+def key_text(columns: tuple[str, ...]) -> Column:
+    """The key as one text, null when a part is null."""
+    complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
+    return F.when(complete, F.concat_ws("\x1f", *[F.col(c).cast("string") for c in columns]))
+
+
+def suspect_keys(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+    """`table_name`, `rule` and `key` of the key values that need a closer look, from key columns alone.
+
+    `repeated` are primary keys on several stored rows, which may be copies;
+    `unique:...` are keys of rows that differ, told by a 64-bit hash of the row;
+    `foreign_key:...` are values that no parent has. Rows are counted by key
+    within each task, so a hot key is a few rows in the shuffle.
     """
     table = TABLES[name]
+    found = []
+    row = F.xxhash64(*table.column_names)
+    for key in table.unique_keys:
+        by_key = df.select(key_text(key).alias("key"), row.alias("row")).where("key is not null").groupBy("key")
+        by_key = by_key.agg(F.count("*").alias("rows"), F.min("row").alias("least"), F.max("row").alias("most")).where("rows > 1")
+        rules = F.array(F.when(F.col("least") != F.col("most"), F.lit("unique:" + ",".join(key))), F.lit(REPEATED if key == (table.key,) else None))
+        found.append(by_key.select(F.explode(F.array_compact(rules)).alias("rule"), "key"))
+    for column, parent in table.foreign:
+        values = df.select(column).where(F.col(column).isNotNull()).distinct()
+        missing = orphans(values, column, parents[parent], TABLES[parent].key)
+        found.append(missing.select(F.lit(f"foreign_key:{column}").alias("rule"), F.col(column).cast("string").alias("key")))
+    return _union(found).select(F.lit(name).alias("table_name"), "rule", "key")
+
+
+class SuspectKeys:
+    """Stored `suspect_keys` of some tables, with their number for each table and rule."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.keys = stored(keys, "suspect-keys")
+        self.counts = {(r.table_name, r.rule): r.n for r in self.keys.groupBy("table_name", "rule").agg(F.count("*").alias("n")).collect()}
+
+    def mark(self, df: DataFrame, name: str, rule: str, columns: tuple[str, ...], flag: str) -> DataFrame:
+        """Add `flag`, true where the row's key is suspect; rows are shuffled only if very many keys are."""
+        count = self.counts.get((name, rule), 0)
+        if not count:
+            return df.withColumn(flag, F.lit(False))
+        keys = self.keys.where((F.col("table_name") == name) & (F.col("rule") == rule)).select(F.col("key").alias("_key"), F.lit(True).alias("_hit"))
+        keys = F.broadcast(keys) if count <= MOST_SENT_KEYS else keys
+        return df.join(keys, key_text(columns) == keys["_key"], "left").withColumn(flag, F.coalesce("_hit", F.lit(False))).drop("_key", "_hit")
+
+
+def enforce_constraints(df: DataFrame, name: str, suspects: SuspectKeys) -> DataFrame:
+    """The distinct rows of table `name` with `broken_rules`, the sorted names of every schema rule each breaks.
+
+    `suspects` comes from the same rows. Whole rows move between tasks only
+    where their primary key is on several of them. A unique key held by two
+    distinct rows breaks the rule for both.
+    """
+    table = TABLES[name]
+    marked = suspects.mark(df, name, REPEATED, (table.key,), "_repeated")
+    check = F.col("_repeated") | F.col(table.key).isNull()
+    rows = marked.where(~check).drop("_repeated").unionByName(marked.where(check).drop("_repeated").distinct())
     tags: list[Column] = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in table.required]
     tags += [F.when(F.coalesce(cond, F.lit(False)), F.lit(f"check:{rule}")) for rule, cond in range_rules(name).items()]
-    tagged = df
-    for i, key in enumerate(table.unique_keys):
-        flag = f"_dup{i}"
-        complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-        repeated = (
-            df.where(complete)
-            .groupBy(*key)
-            .agg(F.count("*").alias("_n"))
-            .where(F.col("_n") > 1)
-            .select(*key, F.lit(True).alias(flag))
-        )
-        tagged = tagged.join(repeated, list(key), "left")
-        tags.append(F.when(F.col(flag), F.lit("unique:" + ",".join(key))))
-    for i, (column, parent) in enumerate(table.foreign):
-        flag = f"_fk{i}"
-        keys = parents[parent].select(F.col(TABLES[parent].key).alias(column)).distinct().withColumn(flag, F.lit(True))
-        tagged = tagged.join(keys, column, "left")
-        tags.append(F.when(F.col(column).isNotNull() & F.col(flag).isNull(), F.lit(f"foreign_key:{column}")))
+    keys = [("unique:" + ",".join(key), key) for key in table.unique_keys] + [(f"foreign_key:{c}", (c,)) for c, _ in table.foreign]
+    for i, (rule, columns) in enumerate(keys):
+        rows = suspects.mark(rows, name, rule, columns, f"_suspect{i}")
+        tags.append(F.when(F.col(f"_suspect{i}"), F.lit(rule)))
     broken = F.array_sort(F.array_distinct(F.filter(F.array(*tags), lambda t: t.isNotNull())))
-    return tagged.select(*table.column_names, broken.alias("broken_rules"))
+    return rows.select(*table.column_names, broken.alias("broken_rules"))
 
 
 def tag_constraint_violations(db: Tables) -> DataFrame:
@@ -259,16 +300,13 @@ def tag_constraint_violations(db: Tables) -> DataFrame:
 
     Rules are tested against the stored tables, with no cascade from rejected parents.
     """
+    suspects = SuspectKeys(_union([suspect_keys(db.raw(name), name, {p: db.raw(p) for _, p in TABLES[name].foreign}) for name in LOAD_ORDER]))
     frames = []
     for name in LOAD_ORDER:
-        table = TABLES[name]
-        distinct_rows = db.raw(name).distinct()
-        tagged = enforce_constraints(distinct_rows, name, {p: db.raw(p) for _, p in table.foreign})
+        tagged = enforce_constraints(db.raw(name), name, suspects)
         frames.append(
             tagged.where(F.size("broken_rules") > 0).select(
-                F.lit(name).alias("table_name"),
-                F.col(table.key).cast("bigint").alias("row_key"),
-                "broken_rules",
+                F.lit(name).alias("table_name"), F.col(TABLES[name].key).cast("bigint").alias("row_key"), "broken_rules"
             )
         )
     return _union(frames)

@@ -2,8 +2,9 @@
 
 `ingest_tables` settles parents before children, level by level of the
 foreign-key graph, with the tables of one level running at the same time. Each table is read with its
-declared types (a missing column or another type stops the load), exact
-copies collapse, and every distinct row is tagged with the rules it breaks.
+declared types (a missing column or another type stops the load). Bad key
+values are found from the key columns alone, exact copies collapse, and every
+distinct row is tagged with the rules it breaks.
 One write per table puts clean rows under `<target>/<table>/outcome=loaded`
 and rejected rows, with their broken rules, under `outcome=rejected`; the
 loaded rows are read back as the parent set their children's foreign keys
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emporium.operators.quality import enforce_constraints, tag_constraint_violations
+from emporium.operators.quality import SuspectKeys, enforce_constraints, suspect_keys, tag_constraint_violations
 from emporium.schema import LOAD_ORDER, TABLES, load_levels
 from emporium.session import exists, job_dir
 from emporium.sources.tables import Tables, check_schema, read_table
@@ -38,7 +39,7 @@ SUMMARY = T.StructType(
 def _settle(spark: SparkSession, source: str, target: str, name: str, parents: dict[str, DataFrame]) -> tuple:
     """Tag, split and write one table against its loaded parents; return its counts."""
     raw = read_table(spark, source, name)
-    tagged = enforce_constraints(raw.distinct(), name, parents)
+    tagged = enforce_constraints(raw, name, SuspectKeys(suspect_keys(raw, name, parents)))
     outcome = F.when(F.size("broken_rules") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/{name}")
     counts = {
