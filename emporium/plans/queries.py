@@ -13,9 +13,10 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, graph, models, pricing, quality, reports, sampling
+from emporium.operators import analytics, approx, graph, models, pricing, quality, refunds, reports, sampling, settlement
 from emporium.plans import fact, loading
 from emporium.plans import report_run as report_run_plan
+from emporium.sources import catalog
 from emporium.sources.tables import Tables
 from emporium.streaming import jobs as streaming_jobs
 
@@ -145,3 +146,8 @@ category_demand_forecast = _on_tables(models.category_demand_forecast)
 cancelled_order_payments = _on_tables(pricing.cancelled_order_payments)
 promotion_eligibility_gaps = _on_tables(pricing.promotion_eligibility_gaps)
 refund_cap_exposure = _on_tables(analytics.refund_cap_exposure)
+refund_latency_by_store = _on_tables(refunds.refund_latency_by_store)
+payment_refund_mismatches = _on_tables(refunds.payment_refund_mismatches)
+over_returned_lines = _on_tables(refunds.over_returned_lines)
+store_settlement_statement = _on_tables(settlement.store_settlement_statement)
+sql_table_catalog = _on_tables(catalog.sql_table_catalog)

@@ -245,6 +245,22 @@ TABLES: dict[str, Table] = {
     )
 }
 
+# Kept by the payment provider, so no part of the shop's own schema and its checks.
+REFUND_PAYOUTS = Table(
+    "refund_payouts",
+    "RefundPayouts",
+    (
+        ("payout_id", KEY),
+        ("payment_id", KEY),
+        ("return_id", KEY),
+        ("payout_datetime", T.TimestampNTZType()),
+        ("payout_amount", MONEY),
+    ),
+    optional=("return_id",),
+    repeats=True,
+)
+READABLE = {**TABLES, REFUND_PAYOUTS.name: REFUND_PAYOUTS}
+
 # Parents before children: the order in which tables load and settle.
 LOAD_ORDER: tuple[str, ...] = (
     "stores",
@@ -261,7 +277,6 @@ LOAD_ORDER: tuple[str, ...] = (
 )
 
 
-
 def load_levels() -> list[list[str]]:
     """Tables grouped by depth in the foreign-key graph: each group's parents are all in earlier groups."""
     depth: dict[str, int] = {}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.joins import hot_keys
-from emporium.schema import CANCELLED, LOAD_ORDER, TABLES, Table
+from emporium.schema import CANCELLED, LOAD_ORDER, READABLE, TABLES, Table
 
 
 class SchemaMismatch(ValueError):
@@ -42,7 +42,7 @@ def check_schema(spark: SparkSession, path: str, table: Table) -> None:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Scan one table with its declared schema (no inference)."""
-    table = TABLES[name]
+    table = READABLE[name]
     return spark.read.schema(table.struct).parquet(table_path(path, name))
 
 
@@ -67,10 +67,15 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.raw(name)
 
+    def stored(self, name: str) -> DataFrame:
+        """A table with the columns and types of its files, whatever is declared."""
+        return self._frames[name] if name in self._frames else self.spark.read.parquet(table_path(self.path, name))
+
     def register_views(self) -> None:
-        """Make every table known to `spark.sql` under its own name."""
-        for name in TABLES:
-            self.raw(name).createOrReplaceTempView(name)
+        """Make every table known to `spark.sql` under its file's name and its business name, such as `order_items` and `OrderItems`."""
+        for name, table in TABLES.items():
+            for view in {name, table.label}:
+                self.stored(name).createOrReplaceTempView(view)
 
     # De-duplicated views. Rows sharing the first column of a repeating table
     # are exact copies, so one row per key equals a full-row distinct. Given the
@@ -85,7 +90,7 @@ class Tables:
 
     def _distinct(self, df: DataFrame, name: str, columns: tuple[str, ...], by: str | None = None) -> DataFrame:
         """Distinct rows of `columns`, hash-partitioned by `by` (default `order_id` where present)."""
-        table = TABLES[name]
+        table = READABLE[name]
         if not table.repeats:
             return df.select(*columns) if columns else df
         partition = by or ("order_id" if "order_id" in table.column_names else table.key)
