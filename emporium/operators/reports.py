@@ -218,14 +218,16 @@ def store_margin(db: Tables, min_orders: int = 20, limit: int = 20) -> DataFrame
         F.sum("line_total").alias("revenue"),
         F.sum(F.col("quantity") * F.col("unit_cost")).alias("cost"),
     )
+    per_store = per_order.groupBy("store_id").agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue"), F.sum("cost").alias("cost")
+    )
+    return rank_store_margins(per_store, db, min_orders, limit)
+
+
+def rank_store_margins(per_store: DataFrame, db: Tables, min_orders: int = 20, limit: int = 20) -> DataFrame:
+    """The store margin report from each store's `orders`, `revenue` and `cost`."""
     per_store = (
-        per_order.groupBy("store_id")
-        .agg(
-            F.count("*").alias("orders"),
-            F.sum("revenue").alias("revenue"),
-            F.sum("cost").alias("cost"),
-        )
-        .join(db["stores"].select("store_id", "store_name"), "store_id")
+        per_store.join(db["stores"].select("store_id", "store_name"), "store_id")
         .withColumn("margin", F.col("revenue") - F.col("cost"))
         .where((F.col("orders") >= min_orders) & (F.col("margin") > 0))
     )
@@ -334,8 +336,12 @@ def stacking_risk(db: Tables, threshold: str = "0.30") -> DataFrame:
 
 def product_return_rates(db: Tables, min_units: int = 30, limit: int = 20) -> DataFrame:
     """Top products by share of units returned, with margin before and after item refunds."""
-    sales = product_sales(db).where(F.col("units_sold") >= min_units)
-    returns = refunds_by_product(db)
+    return rank_return_rates(product_sales(db), refunds_by_product(db), db, min_units, limit)
+
+
+def rank_return_rates(sales: DataFrame, returns: DataFrame, db: Tables, min_units: int = 30, limit: int = 20) -> DataFrame:
+    """The return rate report from each product's sales and refunds."""
+    sales = sales.where(F.col("units_sold") >= min_units)
     names = db["products"].select("product_id", "product_name")
     returned = F.coalesce(F.col("units_returned"), F.lit(0)).cast("bigint")
     refunds = F.coalesce(F.col("refunds"), zero())
@@ -368,7 +374,12 @@ def category_net_margin(db: Tables, at_risk_pct: int = 30) -> DataFrame:
             F.sum("allocated_discount").alias("allocated"),
         )
     )
-    refunds = refunds_by_category(db).select("category_id", F.col("refunds").alias("r"))
+    return rank_category_margins(per_category, refunds_by_category(db), db, at_risk_pct)
+
+
+def rank_category_margins(per_category: DataFrame, refunds: DataFrame, db: Tables, at_risk_pct: int = 30) -> DataFrame:
+    """The category report from each category's `revenue`, `cost` and `allocated` discounts, and its refunds."""
+    refunds = refunds.select("category_id", F.col("refunds").alias("r"))
     names = db["categories"].select("category_id", "category_name")
     # Sums of 12-place shares meet 2-place sums only in types with room to spare,
     # so no subtraction below falls back to six places.
