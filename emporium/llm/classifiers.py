@@ -76,9 +76,6 @@ def _structure_hashes(steps: np.ndarray) -> np.ndarray:
     return steps.astype(np.uint64) + kinds + np.uint64(1)
 
 
-STRUCTURE_FEATURES = _structure_hashes(np.tile(np.arange(len(SIZES) + 1), (9, 1)).T).ravel()
-
-
 def quality_features(texts: pa.Array) -> FeatureRows:
     """Each word, and the steps of the text's structure."""
     found, offsets = words(texts)
@@ -90,7 +87,7 @@ def quality_features(texts: pa.Array) -> FeatureRows:
     return FeatureRows(np.concatenate([known, extra.reshape(-1, 1)]), entries, offsets + each * np.arange(rows + 1))
 
 
-def fit_classifier(documents: DataFrame, labels: DataFrame, label: str, usable: Column, features: Features, always: np.ndarray, rows: int = FIT_ROWS) -> factorization.FactorizationMachine:
+def fit_classifier(documents: DataFrame, labels: DataFrame, label: str, usable: Column, features: Features, rows: int = FIT_ROWS) -> factorization.FactorizationMachine:
     """Fit on an evenly drawn sample of about `rows` labelled texts for which `usable` holds.
 
     `usable` is a condition on `doc_id`. Ids labelled both ways, null ids and null labels are left out.
@@ -106,18 +103,17 @@ def fit_classifier(documents: DataFrame, labels: DataFrame, label: str, usable:
 
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in slices(batch, "text")):
-            values, sizes = features(filled(batch["text"])).distinct()
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["label"], lists], ["doc_id", "label", "features"])
+            row, lines = features(filled(batch["text"])).cells()
+            ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=batch.num_rows))])
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lines, pa.int32()))
+            yield pa.RecordBatch.from_arrays([batch["key"], batch["label"], lists], ["key", "label", "lines"])
 
     # The sample is bounded by `rows`, so its ids can go to every task.
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
-    got = texts.mapInArrow(featurise, "doc_id long, label double, features array<bigint>").toArrow().sort_by("doc_id")
-    lists = got["features"].combine_chunks()
-    values, entries = np.unique(lists.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    texts = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select(F.xxhash64("doc_id", "text").alias("key"), "label", "text")
+    got = texts.mapInArrow(featurise, "key long, label double, lines array<int>").toArrow().sort_by("key")
+    lists = got["lines"].combine_chunks()
     offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy())]).astype(np.int64)
-    return factorization.fit(FeatureRows(values.reshape(-1, 1), entries, offsets), got["label"].to_numpy(), always=always)
+    return factorization.fit(lists.flatten().to_numpy(), offsets, got["label"].to_numpy())
 
 
 def score_texts(documents: DataFrame, model: factorization.FactorizationMachine, features: Features) -> DataFrame:
@@ -137,11 +133,11 @@ def held_out_fold(folds: int, fold: int) -> Column:
 
 
 def toxicity_model(documents: DataFrame, labels: DataFrame, held_out: Column) -> factorization.FactorizationMachine:
-    return fit_classifier(documents, labels, "toxic", ~held_out, word_features, np.zeros(0, np.uint64))
+    return fit_classifier(documents, labels, "toxic", ~held_out, word_features)
 
 
 def quality_model(documents: DataFrame, labels: DataFrame, held_out: Column) -> factorization.FactorizationMachine:
-    return fit_classifier(documents, labels, "quality", ~held_out, quality_features, STRUCTURE_FEATURES)
+    return fit_classifier(documents, labels, "quality", ~held_out, quality_features)
 
 
 def _judged(scores: DataFrame, held_out: Column) -> DataFrame:

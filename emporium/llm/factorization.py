@@ -1,12 +1,13 @@
 """Factorization machines over hashed features: linear weights plus low-rank pairwise interactions.
 
-A row is a set of 64-bit feature hashes. Its score is the logistic function of
+A row is a set of features. Each feature's hash names a line in a table of fixed
+size, which holds its weight w and its factors v, so no feature is left out and
+none has to be selected. A row's score is the logistic function of
 
     bias + sum_i w_i + sum_{i<j} <v_i, v_j>
 
 where the pair term is half of |sum_i v_i|^2 - sum_i |v_i|^2, so scoring is
-linear in the number of features. Features the fit did not select weigh
-nothing.
+linear in the number of features.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+LINES = 1 << 18
+RANK = 4
+
 
 @dataclass(frozen=True)
 class FeatureRows:
@@ -24,43 +28,33 @@ class FeatureRows:
     entries: np.ndarray  # positions in `hashes`, row after row
     offsets: np.ndarray  # where each row's entries begin and end
 
-    def row_of_entry(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
-
-    def columns(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each distinct (row, position in the sorted `features`) that occurs."""
-        if not len(features) or not len(self.entries):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        column = np.minimum(np.searchsorted(features, self.hashes), len(features) - 1)
-        known = features[column] == self.hashes
-        used = known.any(1)[self.entries]
-        entry, row = self.entries[used], self.row_of_entry()[used]
-        hit = known[entry]
-        both = np.unique((row[:, None] * len(features) + column[entry])[hit])
-        return both // len(features), both % len(features)
-
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's distinct hashes, row after row, and how many there are in each row."""
-        values, position = np.unique(self.hashes, return_inverse=True)
-        position = position.reshape(self.hashes.shape)
-        both = np.unique((self.row_of_entry()[:, None] * len(values) + position[self.entries]).ravel())
-        return values[both % len(values)] if len(values) else values, np.bincount(both // max(len(values), 1), minlength=len(self.offsets) - 1)
+    def cells(self, used: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct (row, line) that occurs, in order; `used` marks the lines that matter."""
+        lines = (self.hashes % np.uint64(LINES)).astype(np.int64)
+        row = np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+        if used is None:
+            cells = (row[:, None] * LINES + lines[self.entries]).ravel()
+        else:
+            matter = used[lines]
+            some = matter.any(1)[self.entries]
+            entry = self.entries[some]
+            cells = (row[some][:, None] * LINES + lines[entry])[matter[entry]]
+        cells = np.unique(cells)
+        return cells // LINES, cells % LINES
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    features: np.ndarray  # sorted hashes
     bias: float
-    weights: np.ndarray
-    factors: np.ndarray  # one row for each feature
+    table: np.ndarray  # for each line its weight, then its factors
 
     def scores(self, rows: FeatureRows) -> np.ndarray:
         """Probability of label 1 for each row; a row without known features gets the bias."""
-        row, column = rows.columns(self.features)
+        row, line = rows.cells(self.table.any(1))
         n = len(rows.offsets) - 1
-        total = self.bias + np.bincount(row, self.weights[column], n)
-        for f in range(self.factors.shape[1]):
-            v = self.factors[column, f]
+        total = self.bias + np.bincount(row, self.table[line, 0], n)
+        for f in range(1, self.table.shape[1]):
+            v = self.table[line, f]
             total += 0.5 * (np.bincount(row, v, n) ** 2 - np.bincount(row, v * v, n))
         return logistic(total)
 
@@ -69,54 +63,63 @@ def logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def select_features(rows: FeatureRows, labels: np.ndarray, most: int, least_rows: int) -> np.ndarray:
-    """The hashes whose presence tells most about the label, by the chi-squared statistic."""
-    distinct = np.unique(rows.hashes)
-    row, column = rows.columns(distinct)
-    n, ones = len(labels), labels.sum()
-    rows_with = np.bincount(column, minlength=len(distinct))
-    ones_with = np.bincount(column, labels[row], len(distinct))
-    expected = rows_with * ones / n
-    spread = expected * (1 - ones / n) * (1 - rows_with / n)
-    statistic = np.where((rows_with >= least_rows) & (spread > 0), (ones_with - expected) ** 2 / np.maximum(spread, 1e-9), 0)
-    best = np.lexsort((distinct, -statistic))[:most]
-    return np.sort(distinct[best[statistic[best] > 0]])
+def evidence(row: np.ndarray, lines: np.ndarray, labels: np.ndarray, doubt: float) -> np.ndarray:
+    """Between 0 and 1 for each line: how sure it is that rows with it have other labels than the rest.
+
+    That is z^2 / (z^2 + doubt^2) for the standard score z of their number of ones.
+    """
+    n, share = len(labels), labels.mean()
+    seen = np.bincount(lines, minlength=LINES)
+    ones = np.bincount(lines, labels[row], LINES)
+    spread = seen * share * (1 - share) * (1 - seen / n)
+    score = np.where(spread > 0, (ones - seen * share) ** 2 / np.maximum(spread, 1e-9), 0)
+    return score / (score + doubt**2)
 
 
 def fit(
-    rows: FeatureRows, labels: np.ndarray, *,
-    always: np.ndarray = np.zeros(0, np.uint64), most: int = 1000, least_rows: int = 4,
-    rank: int = 4, steps: int = 200, rate: float = 0.05, penalty: float = 1e-3, seed: int = 7,
+    lines: np.ndarray, offsets: np.ndarray, labels: np.ndarray, *,
+    steps: int = 150, batch: int = 500, rate: float = 0.05, doubt: float = 8.0, trust: float = 1000.0, penalty: float = 1e-4, seed: int = 7,
 ) -> FactorizationMachine:
-    """Fit on rows small enough to hold in memory; `always` lists features that need no selection.
+    """Fit on rows small enough to hold in memory, each a run of distinct `lines`, by `steps` stochastic gradients.
 
-    Without rows the model has no features and scores one half; rows of one
+    No line is left out, but those that could be chance say little: weights
+    count by their `evidence`, factors by n / (n + trust) for a line in n rows,
+    whatever it tells alone. Without rows the model scores one half; rows of one
     label alone give a constant near that label.
     """
-    labels = np.asarray(labels, float)
-    if not len(labels):
-        return FactorizationMachine(np.zeros(0, np.uint64), 0.0, np.zeros(0), np.zeros((0, rank)))
-    chosen = np.union1d(select_features(rows, labels, most, least_rows), always).astype(np.uint64)
+    labels = np.asarray(labels, np.float32)
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    bias = np.log(share / (1 - share))
-    x = np.zeros((len(labels), len(chosen)), np.float32)
-    x[rows.columns(chosen)] = 1
-    flat = np.zeros((len(chosen) + 1, rank + 1), np.float32)
-    flat[:-1, 1:] = np.random.default_rng(seed).normal(0, 0.01, (len(chosen), rank))
-    flat[-1, 0] = bias
-    mean, square = np.zeros_like(flat), np.zeros_like(flat)
-    for step in range(1, steps + 1):
-        w, v = flat[:-1, 0], flat[:-1, 1:]
-        sums = x @ flat[:-1]
-        guess = logistic(flat[-1, 0] + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - x @ (v * v).sum(1)))
-        error = ((guess - labels) / len(labels)).astype(np.float32)
-        slope = np.zeros_like(flat)
-        slope[:-1] = x.T @ np.column_stack([error, error[:, None] * sums[:, 1:]])
-        slope[:-1, 1:] -= slope[:-1, :1] * v
-        slope[-1, 0] = error.sum()
-        slope[:-1, 0] += penalty * w / 10
-        slope[:-1, 1:] += penalty * v
-        mean = 0.9 * mean + 0.1 * slope
-        square = 0.99 * square + 0.01 * slope**2
-        flat = flat - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-    return FactorizationMachine(chosen, float(flat[-1, 0]), flat[:-1, 0].astype(float), flat[:-1, 1:].astype(float))
+    bias = float(np.log(share / (1 - share)))
+    table = np.zeros((LINES, 1 + RANK), np.float32)
+    if not len(labels) or labels.min() == labels.max():
+        return FactorizationMachine(bias, table)
+    draw = np.random.default_rng(seed)
+    sizes = np.diff(offsets)
+    seen = np.bincount(lines, minlength=LINES)
+    scale = np.repeat((seen / (seen + trust))[:, None], 1 + RANK, axis=1).astype(np.float32)
+    scale[:, 0] = evidence(np.repeat(np.arange(len(labels)), sizes), lines, labels, doubt)
+    table[:, 1:] = draw.normal(0, 0.02, (LINES, RANK)) * (seen > 0)[:, None]
+    mean, square, step = np.zeros_like(table), np.zeros_like(table), 0
+    while step < steps:
+        order = draw.permutation(len(labels))
+        for some in np.array_split(order, max(1, len(order) // batch)):
+            step += 1
+            n = sizes[some]
+            row = np.repeat(np.arange(len(some)), n)
+            line = lines[np.repeat(offsets[some] - (np.cumsum(n) - n), n) + np.arange(n.sum())]
+            x = scale[line]
+            held = table[line] * x
+            sums = np.column_stack([np.bincount(row, held[:, f], len(some)) for f in range(1 + RANK)])
+            own = np.bincount(row, (held[:, 1:] ** 2).sum(1), len(some))
+            guess = logistic(bias + sums[:, 0] + 0.5 * ((sums[:, 1:] ** 2).sum(1) - own))
+            error = (guess - labels[some]) / len(some)
+            bias -= rate * float(error.sum())
+            slope = penalty * table
+            pull = error[row][:, None] * x
+            slope[:, 0] += np.bincount(line, pull[:, 0], LINES)
+            for f in range(1, 1 + RANK):
+                slope[:, f] += np.bincount(line, pull[:, f] * (sums[row, f] - held[:, f]), LINES)
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope * slope - square)
+            table -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-6)
+    return FactorizationMachine(bias, table * scale)

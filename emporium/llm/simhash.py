@@ -139,7 +139,7 @@ def link_keys(prints: np.ndarray, code: GolayCode) -> tuple[np.ndarray, np.ndarr
         a, b = one_off[i][:, :, None], one_off[j][:, None, :]
         differ = (odd[i] ^ odd[j]).astype(np.int64)[:, None, None]
         both = np.where((a < 0) | (b < 0), -1, a << 12 | b | differ << 24 | kind << 40)
-        keys.append(both.reshape(len(prints), -1))
+        keys.append(both.reshape(len(prints), both.shape[1] * both.shape[2]))
         kind += 1
     rows = [np.broadcast_to(np.arange(len(prints))[:, None], k.shape)[k >= 0] for k in keys]
     return np.concatenate([k[k >= 0] for k in keys]), np.concatenate(rows)

@@ -2,10 +2,12 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from emporium.llm.classifiers import keep_good_texts, score_quality, score_toxicity
+from emporium.llm.factorization import LINES, FactorizationMachine, FeatureRows, fit
 from emporium.llm.html_text import best_run, extract_main_text, main_text
 from emporium.llm.url_trust import judge_urls
 from tests.conftest import data_root
@@ -72,3 +74,30 @@ def test_scores_without_labels_or_texts(spark, documents):
     assert [r.score for r in score_toxicity(table, nothing).select(F.col("score")).collect()] == [0.5] * 3
     assert keep_good_texts(table, nothing).count() == 3
     assert score_quality(documents([]), nothing).count() == 0
+
+
+def test_pair_term_is_the_double_sum():
+    draw = np.random.default_rng(2)
+    table = np.zeros((LINES, 5))
+    table[:40] = draw.normal(size=(40, 5)) / 4
+    entries = draw.integers(0, 60, 90)
+    rows = FeatureRows(np.arange(60, dtype=np.uint64)[:, None], entries, np.array([0, 30, 30, 55, 90]))
+    for row, score in enumerate(FactorizationMachine(0.3, table).scores(rows)):
+        held = sorted(set(entries[rows.offsets[row] : rows.offsets[row + 1]].tolist()))
+        total = 0.3 + sum(table[i, 0] for i in held) + sum(table[i, 1:] @ table[j, 1:] for i in held for j in held if i < j)
+        assert score == pytest.approx(1 / (1 + np.exp(-total)))
+
+
+def test_learns_terms_that_tell_nothing_alone():
+    """The label is one if exactly one of lines 1 and 2 is there; either of them is there in half of both kinds."""
+    draw = np.random.default_rng(1)
+    rows, labels = [], []
+    for _ in range(4000):
+        a, b = draw.random(2) < 0.5
+        rows.append(sorted({*draw.integers(10, 40, 15).tolist(), *[1] * int(a), *[2] * int(b)}))
+        labels.append(float(a != b))
+    offsets = np.concatenate([[0], np.cumsum([len(r) for r in rows])])
+    lines = np.concatenate(rows)
+    model = fit(lines[: offsets[3000]], offsets[:3001], labels[:3000])
+    later = FeatureRows(np.arange(40, dtype=np.uint64)[:, None], lines[offsets[3000] :], offsets[3000:] - offsets[3000])
+    assert ((model.scores(later) > 0.5) == np.array(labels[3000:])).mean() > 0.9
