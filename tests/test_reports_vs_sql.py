@@ -17,7 +17,6 @@ REPORTS = [
     ("product_sales", False),
     ("refunds_by_product", False),
     ("refunds_by_category", False),
-    ("allocate_discounts", False),
 ]
 
 
