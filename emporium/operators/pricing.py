@@ -42,8 +42,9 @@ def line_price(quantity: Column, unit_price: Column) -> Column:
 def line_amount_mismatches(db: Tables) -> DataFrame:
     """Distinct lines whose subtotal, total or discount break the pricing rule."""
     expected = line_price(F.col("quantity"), F.col("unit_price_at_purchase"))
+    # Filtered in the scan, so only the few wrong lines are shuffled to drop copies.
     return (
-        db.lines()
+        db.raw("order_items")
         .select(
             "order_item_id",
             "quantity",
@@ -58,6 +59,7 @@ def line_amount_mismatches(db: Tables) -> DataFrame:
             | (F.col("line_total") != F.col("expected_line_total"))
             | (F.col("line_discount") != 0)
         )
+        .distinct()
     )
 
 

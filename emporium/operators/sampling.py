@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.draws import uniform, uniform_int, weighted_choice
 from emporium.functions.ranking import positions
 from emporium.operators.pricing import returnable_orders
+from emporium.session import stored
 from emporium.sources.tables import Tables
 
 
@@ -28,11 +29,12 @@ def sample_exact(df: DataFrame, key: str, fraction: float = 0.10, cap: int | Non
     the survivors (about k) are given global positions to cut exactly k. Should
     fewer than k survive, all rows are.
     """
-    n = df.count()
+    # Stored once: counting, filtering and ranking then read the same rows.
+    drawn = stored(df.withColumn("_draw", uniform(seed, "sample_exact", key)), "sample-draws")
+    n = drawn.count()
     k = int(n * Decimal(str(fraction))) if fraction < 1 else n
     if cap is not None:
         k = min(k, cap)
-    drawn = df.withColumn("_draw", uniform(seed, "sample_exact", key))
     if 0 < k < n:
         threshold = min(1.0, (k + 10 * k**0.5 + 100) / n)
         survivors = drawn.where(F.col("_draw") < threshold)
@@ -46,12 +48,19 @@ def sample_returnable_orders(db: Tables, fraction: float = 0.10, cap: int = 8000
     return sample_exact(returnable_orders(db), "order_id", fraction, cap, seed)
 
 
-def sample_per_group(df: DataFrame, group: str, key: str, k: int = 5, seed: int = 42) -> DataFrame:
-    """Up to k rows per group without replacement; NULL groups form no group."""
+def sample_per_group(df: DataFrame, group: str, key: str, k: int | Column = 5, seed: int = 42, most: int | None = None) -> DataFrame:
+    """Up to k rows per group without replacement; NULL groups form no group.
+
+    `k` may be a column that is the same for all rows of a group. `most` then
+    gives its upper bound, which limits the rows in each task before they are
+    shuffled.
+    """
+    bound = k if most is None else most
     order = Window.partitionBy(group).orderBy(uniform(seed, "sample_per_group", key), F.col(key))
     return (
         df.where(F.col(group).isNotNull())
         .withColumn("_rank", F.row_number().over(order))
+        .where(F.col("_rank") <= bound)
         .where(F.col("_rank") <= k)
         .drop("_rank")
     )

@@ -13,8 +13,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import analytics, approx, graph, models, pricing, quality, recommend, refunds, reports, sampling, settlement
-from emporium.plans import fact, loading
+from emporium.operators import analytics, approx, campaigns, graph, models, pricing, quality, recommend, refunds, reports, sampling, settlement
+from emporium.plans import accounts, fact, loading
 from emporium.plans import report_run as report_run_plan
 from emporium.sources import catalog
 from emporium.sources.tables import Tables
@@ -147,6 +147,8 @@ customer_product_recommendations = _on_tables(recommend.customer_product_recomme
 cancelled_order_payments = _on_tables(pricing.cancelled_order_payments)
 promotion_eligibility_gaps = _on_tables(pricing.promotion_eligibility_gaps)
 refund_cap_exposure = _on_tables(analytics.refund_cap_exposure)
+promotion_incremental_margin = _on_tables(campaigns.promotion_incremental_margin)
+merge_customer_accounts = accounts.merge_customer_accounts
 refund_latency_by_store = _on_tables(refunds.refund_latency_by_store)
 payment_refund_mismatches = _on_tables(refunds.payment_refund_mismatches)
 over_returned_lines = _on_tables(refunds.over_returned_lines)
