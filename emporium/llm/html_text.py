@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 # About this many pages with a marked article are fitted on.
 FIT_PAGES = 400
 
+# Outside quotes an attribute holds no "<", so a tag that is never closed ends the search where the next one begins.
+ATTRIBUTES = r"((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*+)"
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>",
+    rf"|<(script|style|noscript|template|textarea|select|iframe|svg|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^<>]*>"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*){ATTRIBUTES}>"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^<>]*)>",
     re.DOTALL | re.IGNORECASE,
 )
 # Elements that start a new block of text.
@@ -42,15 +44,16 @@ BLOCKS = frozenset(
 )
 # Elements whose end tag is needed to know what they hold.
 CONTAINERS = frozenset("article aside div dl figure footer form header main nav ol section table ul".split())
-NEVER_TEXT = frozenset("aside footer form nav".split())
-# Names that sites give to what surrounds an article.
-SURROUNDINGS = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?"
-    r"(?:ads?|adverts?|advertisement|sponsored|banner|promo|menu|nav|navigation|navbar|breadcrumbs?|sidebar|complementary|footer|"
-    r"cookies?|consent|notice|alert|popup|modal|comments?|disqus|replies|share|social|related|newsletter|subscribe|login|search)"
-    r"(?:[\s_\"'>-]|$)",
-    re.IGNORECASE,
+NEVER_TEXT = frozenset("aside button footer form nav".split())
+# Elements that hold nothing and have no end tag.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Words in the names that sites give to what surrounds an article.
+SURROUNDINGS = frozenset(
+    "ad ads advert adverts advertisement sponsored banner promo menu nav navigation navbar breadcrumb breadcrumbs sidebar complementary footer "
+    "cookie cookies consent notice alert popup modal comment comments disqus replies share social related newsletter subscribe login search".split()
 )
+NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAME_PARTS = re.compile(r"[\s_-]+")
 Event = tuple[str, str]  # a tag's name and "", or "" and a text
 
 
@@ -63,35 +66,51 @@ class Element:
     end: int = 0
 
 
+def named_as_surroundings(attributes: str) -> bool:
+    return any(not SURROUNDINGS.isdisjoint(NAME_PARTS.split("".join(m.groups("")).lower())) for m in NAMES.finditer(attributes))
+
+
 def page_events(html: str) -> Iterator[Event]:
-    """Tags and the texts between them; text inside surroundings is dropped, their tags stay."""
+    """Tags and the texts between them; text inside surroundings is dropped, their tags stay.
+
+    Any element may be hidden. Only containers, hidden elements and elements of
+    the same name inside those are followed to their end tags, each once, so
+    the time is in proportion to the page.
+    """
     at, open_elements, elements, events = 0, [], [], []
+    counts: Counter[str] = Counter()
+
+    def close() -> Element:
+        closed = open_elements.pop()
+        closed.end = len(events)
+        counts[closed.name] -= 1
+        return closed
+
     for tag in TOKEN.finditer(html):
         if tag.start() > at:
             events.append(("", html[at : tag.start()]))
         at = tag.end()
-        name = (tag[3] or tag[6] or "").lower()
+        name = (tag[4] or tag[7] or "").lower()
         if not name:
             continue
-        if name in CONTAINERS:
-            if tag[2] or tag[5]:
-                if any(x.name == name for x in open_elements):
-                    while open_elements:
-                        closed = open_elements.pop()
-                        closed.end = len(events)
-                        if closed.name == name:
-                            break
-            else:
-                inside_article = any(x.name in ("article", "main") for x in open_elements)
-                surrounds = name in NEVER_TEXT or name == "header" and not inside_article
-                surrounds = surrounds or bool(SURROUNDINGS.search(tag[4] or tag[7] or ""))
+        if tag[3] or tag[6]:
+            while counts[name] and close().name != name:
+                # The end of a phrase doesn't end the blocks around it.
+                if name not in BLOCKS and open_elements and open_elements[-1].name in CONTAINERS:
+                    break
+        elif name not in VOID:
+            if name in BLOCKS and open_elements and open_elements[-1].name == "p":
+                close()
+            surrounds = name in NEVER_TEXT or (name == "header" and not counts["article"] and not counts["main"]) or named_as_surroundings(tag[5] or tag[8] or "")
+            if surrounds or name in CONTAINERS or counts[name]:
                 open_elements.append(Element(name, surrounds, surrounds and name not in ("article", "main"), len(events)))
                 elements.append(open_elements[-1])
+                counts[name] += 1
         events.append((name, ""))
     if at < len(html):
         events.append(("", html[at:]))
-    for element in open_elements:
-        element.end = len(events)
+    while open_elements:
+        close()
     hidden = {x.start: x.end for x in surroundings(events, elements)}
     until = 0
     for i, event in enumerate(events):
@@ -191,7 +210,11 @@ def fit_weights(pages: list[str], rounds: int = 10) -> dict[str, float]:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """`page_id`, `url`, `text` and `n_chars` (code points) for every row, repeated and null ids included."""
+    """`page_id`, `url`, `text` and `n_chars` (code points) for every row, repeated and null ids included.
+
+    Null and empty pages have an empty text, an empty table has no rows. Pages
+    may have any length: the time for one is in proportion to it.
+    """
     marked = pages.where(F.lower("html").rlike("<(article|main)[\\s>]")).select("page_id", "html")
     count = marked.count()
     draw = F.pmod(F.xxhash64("page_id", F.lit("fit")), F.lit(1 << 30))

@@ -1,6 +1,7 @@
 """Page text, address rules, and held-out accuracy of the classifiers."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,23 @@ def test_wrappers_named_like_surroundings_keep_the_article(page):
     assert main_text("<body>" + page.format(article) + "</body>", {"": -0.5}) == text
 
 
+@pytest.mark.parametrize("extra", [
+    "<p class='advert'>Buy now</p>", "<p class=advert>Buy now", "<span class='share'>Tell <span>all</span> friends</span>", "<button>Read more</button>",
+    "<ul id=related-links><li>More to read</ul>", "<a class='btn social' href=#>Follow us</a>", "<h3 class=newsletter>Get our letter</h3>",
+])
+def test_extras_inside_the_article_are_left_out(extra):
+    text = "First text of the page, long enough to be its article."
+    page = f"<body><article><p>{text}</p>{extra}<p>{text}</p></article></body>"
+    assert main_text(page, {"": -0.1}) == f"{text}\n\n{text}"
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<div>", "<script ", "<p class=ad>", "<span class=ad><div>", "</div>", "<a title='", '<a "', "<!a ", "<div class=ad class=", "<b class=ad></i>"])
+def test_long_broken_pages_take_time_in_proportion(piece):
+    started = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)), {"": -1.0})
+    assert time.process_time() - started < 10
+
+
 def test_best_run():
     assert best_run([1, -5, 3, -1, 4, -9, 2]) == (2, 5)
     assert best_run([-1, -2]) == (0, 0) == best_run([])
