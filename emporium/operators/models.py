@@ -10,13 +10,14 @@ scores the latest state.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -270,3 +271,51 @@ def category_demand_forecast(db: Tables, weeks_ahead: int = 8) -> DataFrame:
             ),
         )
     )
+
+
+HISTORY_START = datetime(2024, 1, 1)
+VALUE_FEATURES = ["run_rate", "order_rate", "order_value", "recency_days", "promo_share", "return_rate"]
+
+
+def spend_within(db: Tables, since: datetime, until: datetime) -> DataFrame:
+    """`customer_id`, number and summed value of live orders from `since` until before `until`."""
+    orders = db.live_orders("order_id", "customer_id", "order_datetime", "order_total").where(
+        F.col("customer_id").isNotNull() & (F.col("order_datetime") >= moment(since)) & (F.col("order_datetime") < moment(until))
+    )
+    return orders.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("order_total").cast("decimal(38,2)").alias("spent"))
+
+
+def value_features(db: Tables, as_of: datetime, days: int) -> DataFrame:
+    """What is known of each customer at `as_of`, as rates for a period of `days` so that histories of any length compare."""
+    scale = days / (as_of - HISTORY_START).days
+    known = customer_features(db, as_of)
+    return known.select(
+        "customer_id", (F.col("spend") * scale).alias("run_rate"), (F.col("frequency") * scale).alias("order_rate"), (F.col("spend") / F.col("frequency")).alias("order_value"),
+        "recency_days", "promo_share", "return_rate",
+    )
+
+
+def customer_value_forecast(db: Tables, cutoff: datetime = datetime(2025, 7, 1), days: int = 180) -> DataFrame:
+    """What each customer will spend in the `days` after `cutoff`, beside what they did spend.
+
+    A linear regression learns from the period before: from what was known
+    `days` before the cutoff to what customers spent until then. Nothing from
+    the cutoff on enters a forecast.
+    """
+    period = timedelta(days=days)
+    before = cutoff - period
+    past = spend_within(db, datetime(1, 1, 1), cutoff).join(db["customers"].select("customer_id"), "customer_id", "left_semi")
+    later = spend_within(db, cutoff, cutoff + period).select("customer_id", F.col("spent").alias("actual_spend"))
+    examples = value_features(db, before, days).join(spend_within(db, before, cutoff), "customer_id", "left").withColumn("label", F.coalesce(F.col("spent").cast("double"), F.lit(0.0)))
+    examples = materialise(examples)
+    now = value_features(db, cutoff, days)
+    if examples.isEmpty():
+        scored = now.withColumn("prediction", F.col("run_rate"))
+    else:
+        regression = LinearRegression(featuresCol="features", regParam=1.0, elasticNetParam=0.0)
+        scored = Pipeline(stages=[VectorAssembler(inputCols=VALUE_FEATURES, outputCol="features"), regression]).fit(examples).transform(now)
+    run_rate = F.col("spent").cast("double") * (days / (cutoff - HISTORY_START).days)
+    return past.join(scored.select("customer_id", "prediction"), "customer_id", "left").join(later, "customer_id", "left").select(
+        "customer_id", F.col("orders").alias("past_orders"), F.col("spent").alias("past_spend"), run_rate.alias("run_rate_spend"),
+        F.coalesce("actual_spend", F.lit(0).cast("decimal(38,2)")).alias("actual_spend"), F.greatest(F.coalesce("prediction", run_rate), F.lit(0.0)).alias("predicted_spend"),
+    )

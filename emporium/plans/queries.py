@@ -140,6 +140,7 @@ kmeans_customer_segments = _on_tables(models.kmeans_customer_segments)
 return_risk_model = _on_tables(models.return_risk_model)
 customer_churn_model = _on_tables(models.customer_churn_model)
 category_demand_forecast = _on_tables(models.category_demand_forecast)
+customer_value_forecast = _on_tables(models.customer_value_forecast)
 customer_product_recommendations = _on_tables(recommend.customer_product_recommendations)
 
 # Further checks of the shop's rules -----------------------------------------------------------

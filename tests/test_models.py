@@ -9,7 +9,9 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from emporium.operators import models
+from emporium.plans import queries
 from emporium.sources.tables import Tables
+from tests.compare import duck
 from tests.conftest import data_root
 
 
@@ -90,3 +92,23 @@ def test_forecast_matches_least_squares(db):
         slope, intercept = np.polyfit(t, y, 1)
         assert r.forecast_units == pytest.approx(max(0.0, intercept + slope * (len(weeks) + r.weeks_ahead)), abs=1e-6)
     assert len(got) == 8 * len({r.category_id for r in got})
+
+
+@pytest.mark.parametrize("folder,least", [("sf0.1", 10_000), ("odd", 100)])
+def test_value_forecast_beats_run_rate_and_any_single_amount(spark, folder, least):
+    path = os.path.join(data_root(), folder)
+    rows = queries.customer_value_forecast(spark, path).toPandas()
+    orders = duck(path).execute(
+        "SELECT customer_id, count(*) FILTER (t < TIMESTAMP '2025-07-01') AS n, sum(order_total) FILTER (t < TIMESTAMP '2025-07-01') AS past, "
+        "coalesce(sum(order_total) FILTER (t >= TIMESTAMP '2025-07-01' AND t < TIMESTAMP '2025-12-28'), 0) AS later "
+        "FROM (SELECT DISTINCT order_id, customer_id, order_datetime AS t, order_total FROM shop_orders WHERE order_status <> 'cancelled') "
+        "WHERE customer_id IN (SELECT customer_id FROM customers) GROUP BY 1 HAVING n > 0"
+    ).fetchall()
+    got = rows[["customer_id", "past_orders", "past_spend", "actual_spend"]].itertuples(index=False, name=None)
+    assert sorted(got) == sorted(orders) and len(orders) >= least
+    assert rows.predicted_spend.min() >= 0
+    actual = rows.actual_spend.astype(float)
+    error = ((rows.predicted_spend - actual) ** 2).sum()
+    assert error < ((rows.run_rate_spend - actual) ** 2).sum()
+    if len(rows) >= 10_000:
+        assert error < ((actual.mean() - actual) ** 2).sum()

@@ -14,7 +14,7 @@ from tests.conftest import data_root
 # Jobs that run actions or write while being built are checked by their own tests.
 WRITING = {"ingest_raw_tables", "report_run", "constraint_quarantine", "order_line_fact_build", "merge_customer_accounts"}
 ITERATIVE = {"store_customer_rank", "customer_identity_resolution"}
-MODELS = {"kmeans_customer_segments", "return_risk_model", "customer_churn_model", "customer_product_recommendations"}
+MODELS = {"kmeans_customer_segments", "return_risk_model", "customer_churn_model", "customer_value_forecast", "customer_product_recommendations"}
 VECTORISED_PYTHON = {"customer_email_dedup"}
 # Single-partition inputs with a size bound: one row per basket size.
 BOUNDED_SINGLE = {"basket_size_distribution"}
