@@ -48,7 +48,9 @@ SMALL_GROUP = 24
 # A key with more than this share of the fingerprints is split. At most keys-per-fingerprint / share keys can have it.
 HOT_SHARE = 1 / 2000
 HOT_SAMPLE = 40_000
-BLOCKS = 8
+# A hot key's fingerprints are dealt to blocks of about this many, and each pair of blocks is compared on its own.
+BLOCK_PRINTS = 4_000
+MOST_BLOCKS = 700  # as many as fit into a key beside its other bits
 
 
 def fingerprints(texts: pa.Array, shingle: int = SHINGLE_WORDS, seed: int = SEED) -> np.ndarray:
@@ -171,7 +173,11 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
     draw = F.pmod(F.xxhash64("print", F.lit("hot")), F.lit(1 << 30))
     sample = prints.where(draw < int(min(1.0, HOT_SAMPLE / max(count, 1)) * (1 << 30))).toArrow()["print"].to_numpy().view(np.uint64)
     seen, often = np.unique(link_keys(sample, GolayCode())[0], return_counts=True)
-    hot = seen[often > max(HOT_SHARE * len(sample), 50)]
+    frequent = often > max(HOT_SHARE * len(sample), 50)
+    hot = seen[frequent]
+    # As many blocks as the key's estimated size asks for, so a task's groups don't grow with the corpus.
+    wanted = np.ceil(often[frequent] * (count / max(len(sample), 1)) / BLOCK_PRINTS).astype(np.int64)
+    hot, wanted = hot[wanted > 1], np.minimum(wanted[wanted > 1], MOST_BLOCKS)
 
     def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = GolayCode()
@@ -182,12 +188,13 @@ def fingerprint_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFram
                 split = np.isin(keys, hot)
                 if split.any():
                     # Each pair of blocks of a hot key is a group of its own.
-                    block = (mixed(values[rows[split]]) % np.uint64(BLOCKS)).astype(np.int64)[:, None]
-                    other = np.arange(BLOCKS)
-                    pair = np.minimum(block, other) * BLOCKS + np.maximum(block, other) + 1
-                    parts = keys[split][:, None] | pair << 48
-                    keys = np.concatenate([keys[~split], parts.ravel()])
-                    rows = np.concatenate([rows[~split], np.repeat(rows[split], BLOCKS)])
+                    n = wanted[np.searchsorted(hot, keys[split])]
+                    block = np.repeat((mixed(values[rows[split]]) % n.astype(np.uint64)).astype(np.int64), n)
+                    other = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    pair = np.minimum(block, other) * MOST_BLOCKS + np.maximum(block, other) + 1
+                    parts = np.repeat(keys[split], n) | pair << 44
+                    keys = np.concatenate([keys[~split], parts])
+                    rows = np.concatenate([rows[~split], np.repeat(rows[split], n)])
                 yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(values[rows].view(np.int64))], ["key", "print"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

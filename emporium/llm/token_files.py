@@ -33,6 +33,9 @@ from emporium.llm.tokens import TextEncoder, shared_encoder
 # The dictionary is trained on about this many documents.
 TRAINING_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
+PIECES = 16
+# Length of the segments and of the matches that the dictionary is made from; given, so that training takes one pass.
+SEGMENT, MATCH = 200, 8
 BLOCK_BYTES = 4 << 20
 LEVEL = 3
 
@@ -51,6 +54,15 @@ def encoded(batch: pa.RecordBatch, encoder: TextEncoder, end_id: int) -> Iterato
             at += n
 
 
+def pieces(ids: np.ndarray) -> bytes:
+    """The serialised ids, or evenly spaced pieces of a long document that are together as long as the dictionary."""
+    most = DICTIONARY_BYTES // ids.itemsize
+    if len(ids) <= most:
+        return ids.tobytes()
+    starts = np.linspace(0, len(ids) - most // PIECES, PIECES).astype(int)
+    return b"".join(ids[a : a + most // PIECES].tobytes() for a in starts)
+
+
 def train_dictionary(documents: DataFrame, vocabulary: str, end_id: int) -> tuple[bytes, int]:
     """A dictionary for serialised id arrays and the width of an id; sampled by a hash of the id."""
     count = documents.count()
@@ -60,13 +72,12 @@ def train_dictionary(documents: DataFrame, vocabulary: str, end_id: int) -> tupl
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary)
         for batch in batches:
-            # A dictionary learns from beginnings; long documents add nothing beyond that.
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()[:DICTIONARY_BYTES] for x in encoded(batch, encoder, end_id)], pa.binary())], ["ids"])
+            yield pa.RecordBatch.from_arrays([pa.array([pieces(x) for x in encoded(batch, encoder, end_id)], pa.binary())], ["ids"])
 
     samples = sorted(row.ids for row in sample.select("text").mapInArrow(serialise, "ids binary").collect())
     width = shared_encoder(vocabulary).ids.itemsize
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes(), width
+        return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=SEGMENT, d=MATCH).as_bytes(), width
     except zstandard.ZstdError:  # too few samples to train on: common content serves as well
         return b"".join(samples)[-DICTIONARY_BYTES:], width
 

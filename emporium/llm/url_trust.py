@@ -10,6 +10,7 @@ host is blocked where distrust outweighs trust.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 Rule = tuple[str, str]  # "allow" or "block", and host/path such as "example.net/en/"
 
-LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
+LINK = r"""(?i)<a\s[^<>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -54,12 +55,13 @@ def host_links(pages: DataFrame) -> DataFrame:
     return written.unionByName(up).unionByName(down).where("src != dst AND src != '' AND dst != ''").distinct()
 
 
-def spread(links: DataFrame, seeds: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
-    """Trust and distrust of each host after `rounds` steps: columns `host`, `trust`, `distrust`.
+def spread(links: DataFrame, seeds: DataFrame, tolerance: float = 0.02, damping: float = 0.85) -> DataFrame:
+    """Trust and distrust of each host once they have settled: columns `host`, `trust`, `distrust`.
 
     `seeds` has `host`, `trust` and `distrust`, each column summing to one (or
-    to zero where there are no seeds). After 20 steps under 4 % of the mass is
-    still to move.
+    to zero where there are no seeds). The steps end when five more of them
+    reach no new host and change no score by more than `tolerance` of itself,
+    however far a host is from the seeds.
     """
     both = links.select("src", "dst", F.lit("trust").alias("kind")).unionByName(
         links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit("distrust").alias("kind"))
@@ -69,12 +71,18 @@ def spread(links: DataFrame, seeds: DataFrame, rounds: int = 20, damping: float
     start = seeds.select("host", F.explode(F.create_map(F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "score"))
     start = start.where("score > 0").checkpoint()
     restart = start.select("host", "kind", (F.col("score") * (1 - damping)).alias("score"))
-    state = start
-    for step in range(1, rounds + 1):
+    state = before = start
+    settled = False
+    for step in count(1):
         moved = edges.join(state.withColumnRenamed("host", "src"), ["src", "kind"]).select(F.col("dst").alias("host"), "kind", (F.col("share") * F.col("score")).alias("score"))
         state = moved.unionByName(restart).groupBy("host", "kind").agg(F.sum("score").alias("score"))
         if step % 5 == 0:
             state = state.checkpoint()
+            old = before.withColumnRenamed("score", "old")
+            settled = state.join(old, ["host", "kind"], "left").where(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))) > tolerance * F.col("score")).isEmpty()
+            before = state
+        if settled:
+            break
     return state.groupBy("host").agg(*(F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")))
 
 

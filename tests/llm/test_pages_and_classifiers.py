@@ -2,6 +2,7 @@
 
 import os
 import time
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from emporium.llm.classifiers import keep_good_texts, score_quality, score_toxicity
 from emporium.llm.factorization import LINES, FactorizationMachine, FeatureRows, fit
 from emporium.llm.html_text import best_run, extract_main_text, main_text
-from emporium.llm.url_trust import judge_urls
+from emporium.llm.url_trust import judge_urls, spread
 from tests.conftest import data_root
 
 PAGE = (
@@ -77,6 +78,27 @@ def test_address_rules_and_links(spark):
     }
 
 
+def test_trust_against_plain_pagerank_on_a_long_chain(spark):
+    """A made-up chain of 50 hosts with the trusted seed at its start and the blocked one at its end."""
+    hosts = [f"h{i:02d}" for i in range(50)]
+    links = [(a, b) for a, b in zip(hosts, hosts[1:])] + [(hosts[9], hosts[3])]
+    seeds = [(hosts[0], 1.0, 0.0), (hosts[49], 0.0, 1.0)]
+    got = {r.host: (r.trust, r.distrust) for r in spread(spark.createDataFrame(links, "src string, dst string"), spark.createDataFrame(seeds, "host string, trust double, distrust double")).collect()}
+
+    def plain(links, seed):
+        score = {seed: 1.0}
+        for _ in range(600):
+            new = defaultdict(float, {seed: 0.15})
+            for a, b in links:
+                new[b] += 0.85 * score.get(a, 0) / sum(x == a for x, _ in links)
+            score = new
+        return score
+
+    trust, distrust = plain(links, hosts[0]), plain([(b, a) for a, b in links], hosts[49])
+    for host in hosts:
+        assert got[host] == (pytest.approx(trust[host], rel=0.05), pytest.approx(distrust[host], rel=0.05))
+
+
 @pytest.mark.parametrize("label,score", [("toxic", score_toxicity), ("quality", score_quality)])
 def test_held_out_accuracy(spark, label, score):
     documents, labels = (spark.read.parquet(os.path.join(data_root(), "sf0.1", f"{t}.parquet")) for t in ("documents", "labels"))
