@@ -18,6 +18,7 @@ from emporium.functions.money import exact_quotient
 from emporium.functions.ranking import positions
 from emporium.operators.reports import customer_segments, live_lines
 from emporium.schema import COUNTED_RETURN_STATUSES, FAILED
+from emporium.session import stored
 from emporium.sources.tables import Tables
 
 
@@ -313,6 +314,8 @@ def customer_rfm_scores(db: Tables, as_of: str = "2026-01-01 00:00:00") -> DataF
             F.col("monetary").cast("decimal(38,2)").alias("monetary"),
         )
     )
+    # Stored once: the count and the three orders read it again.
+    base = stored(base, "customer-totals")
     total = base.count()
     r = positions(base, [F.col("recency_days").asc(), F.col("customer_id").asc()], "_pr")
     f = positions(base.select("customer_id", "frequency"), [F.col("frequency").desc(), F.col("customer_id").asc()], "_pf")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from emporium.functions.joins import skew_join
 from emporium.operators.reports import live_lines
 from emporium.schema import COUNTED_RETURN_STATUSES
-from emporium.session import shared_dir
+from emporium.session import shared_dir, stored
 from emporium.sources.tables import Tables
 
 DAY = 86400
@@ -164,7 +164,8 @@ LINE_CATEGORICAL = ["order_status", "category"]
 
 def return_risk_split(db: Tables, label_window_days: int = 60):
     """Lines old enough for their returns to be known (training) and the newer lines to score."""
-    examples = _line_examples(db)
+    # Stored once for training and scoring.
+    examples = stored(_line_examples(db), "line-examples")
     cutoff = F.timestamp_add("DAY", F.lit(-label_window_days), moment(latest_order_time(db)))
     return examples.where(F.col("order_datetime") < cutoff), examples.where(F.col("order_datetime") >= cutoff)
 
@@ -172,7 +173,7 @@ def return_risk_split(db: Tables, label_window_days: int = 60):
 def return_risk_model(db: Tables, label_window_days: int = 60) -> DataFrame:
     """Chance that each new order line is named by a counted return, from a model fitted on older lines."""
     train, new = return_risk_split(db, label_window_days)
-    model = _classifier(LINE_NUMERIC, LINE_CATEGORICAL).fit(materialise(train))
+    model = _classifier(LINE_NUMERIC, LINE_CATEGORICAL).fit(train)
     return model.transform(new).select(
         "order_item_id", "order_id", vector_to_array("probability")[1].alias("return_probability")
     )

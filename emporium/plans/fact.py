@@ -68,11 +68,12 @@ def order_line_facts(db: Tables) -> DataFrame:
 def write_facts(facts: DataFrame, target: str) -> None:
     """Write facts partitioned by month, replacing only the months being written.
 
-    Rows are not shuffled by month, which would send a busy month to one task;
-    each task sorts its rows by month and writes one file per month it holds.
+    Rows are brought together by month first, so there are few small files;
+    adaptive execution splits a busy month over as many tasks as its size asks for.
     """
+    by_month = facts.sparkSession.sql("SELECT /*+ REBALANCE(order_month) */ * FROM {facts}", facts=facts)
     (
-        facts.sortWithinPartitions("order_month")
+        by_month.sortWithinPartitions("order_month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")

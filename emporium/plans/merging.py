@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.session import exists
@@ -45,7 +46,9 @@ def merge_new_keys(spark: SparkSession, delivery: DataFrame, target: str, key: s
     """Merge one delivery into the curated table at `target` keyed by `key`; return the rows added."""
     # Rows sharing a key are identical, so a full-row distinct keeps one per key.
     rows = delivery.select(*schema.fieldNames()).distinct()
-    known = read_curated(spark, target, schema).select(key)
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    # Files whose keys all lie outside the delivery's range are skipped.
+    known = read_curated(spark, target, schema).select(key).where(F.col(key).between(F.lit(low), F.lit(high)))
     part = f"part-{uuid.uuid4().hex}"
     rows.join(known, key, "left_anti").select(*schema.fieldNames()).write.parquet(f"{target}/{part}")
     added = spark.read.schema(schema).parquet(f"{target}/{part}").count()
