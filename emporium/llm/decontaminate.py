@@ -3,14 +3,16 @@
 A leak is a stretch of a document whose longest common subsequence of words
 with a benchmark item covers most of the item, and the item's answer as well.
 Most of the words of a 48-word passage of a longer item are a leak by themselves.
-Such a stretch lacks few of these words, so it has some of the rarest of them
-close together. These places are looked up in an index and
-compared word by word; no leak can lie elsewhere.
-
-How close a leak's wording is to the item is told in a latent space: passages
-of 48 words are TF-IDF vectors over hashed words, with document frequencies of
-the whole corpus, and a randomised SVD, run over the benchmark's passages in
-Spark, gives each word a place.
+
+Such stretches are searched for in a latent space: passages of 48 words are
+TF-IDF vectors over hashed words, with document frequencies of the whole corpus,
+and a randomised SVD, run over the benchmark's passages in Spark, gives each
+word a place. Windows of the documents that lie in an item's direction are
+compared with it word by word.
+
+A cosine alone can miss short copies among other benchmark words. A leak lacks
+few of the item's words, though, so it has some of the rarest of them close
+together; these places are looked up and compared as well.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ ANSWER_OVERLAP = 0.5
 ANSWER_WITHIN = 64
 # Of an item's rarest words, this share of its length must stand close together before words are compared in order.
 TOGETHER = 0.2
+# A window of this cosine with an item, which holds this share of the item's content, is compared word by word.
+COSINE = 0.6
+CONTENT = 0.5
+WINDOWS_AT_ONCE = 4_000
 # Items looked up at a time, to bound the memory for places found.
 ITEMS_A_LOOKUP = 500
 # Benchmark items searched for in one pass over the documents.
@@ -216,6 +222,46 @@ class RareWords:
         yield from zip(item.tolist(), at.tolist(), (at - self.last[entry] - size).tolist(), (at - self.first[entry] + 2 * size).tolist())
 
 
+@dataclass(frozen=True)
+class LatentItems:
+    """Places of items in the latent space, searched with windows of the documents."""
+
+    words: np.ndarray  # a place for each bucket
+    reach: np.ndarray  # and how far it is from the origin
+    directions: np.ndarray
+    lengths: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[Item], words: np.ndarray) -> LatentItems:
+        latent = np.array([item.latent for item in items])
+        lengths = np.linalg.norm(latent, axis=1)
+        return cls(words, np.linalg.norm(words, axis=1), latent / np.maximum(lengths, 1e-9)[:, None], lengths, np.array([item.size for item in items]))
+
+    def near(self, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """As `RareWords.near`, for windows whose wording lies in an item's direction and holds much of its content.
+
+        The distances of a window's words add up to a bound on the window's own,
+        which settles most windows without a place being looked up.
+        """
+        far = np.concatenate([[0], np.cumsum(self.reach[buckets(hashes)])])
+        n = np.maximum(-(-(np.diff(offsets) - PASSAGE_WORDS) // PASSAGE_STEP) + 1, 1) * (np.diff(offsets) > 0)
+        begins = np.repeat(offsets[:-1] - PASSAGE_STEP * (np.cumsum(n) - n), n) + PASSAGE_STEP * np.arange(n.sum())
+        ends = np.minimum(begins + PASSAGE_WORDS, np.repeat(offsets[1:], n))
+        may = np.flatnonzero(far[ends] - far[begins] >= CONTENT * self.lengths.min())
+        for some in np.array_split(may, len(may) // WINDOWS_AT_ONCE + 1):
+            size = ends[some] - begins[some]
+            if not size.sum():
+                continue
+            word = np.repeat(begins[some] - np.cumsum(size) + size, size) + np.arange(size.sum())
+            places = np.add.reduceat(self.words[buckets(hashes[word])], np.cumsum(size) - size)
+            along = places @ self.directions.T
+            close = (along >= CONTENT * self.lengths) & (along >= COSINE * np.linalg.norm(places, axis=1)[:, None])
+            for window, item in zip(*(x.tolist() for x in np.nonzero(close))):
+                begin, end, more = int(begins[some[window]]), int(ends[some[window]]), int(self.sizes[item])
+                yield item, begin, begin - more, end + more
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """`doc_id`, `item_id`, `cosine` and `overlap` for each leak.
 
@@ -253,32 +299,40 @@ def search(documents: DataFrame, items: list[dict], weights: np.ndarray, places:
         for text, needed in whole + parts:
             known.append(Item(i, word_places(text), len(text), word_places(needed), len(needed), places[buckets(text)].sum(0)))
             texts.append(text)
+    latent = LatentItems.of(known, places) if known else None
     lookups = [(start, RareWords.of(texts[start : start + ITEMS_A_LOOKUP], weights)) for start in range(0, len(texts), ITEMS_A_LOOKUP)]
 
+    def candidates(hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """Stretches alike in the latent space, then those that share an item's rarest words, which leaves no leak out."""
+        if latent:
+            yield from latent.near(hashes, offsets)
+        for start, rare in lookups:
+            for i, *stretch in rare.near(hashes):
+                yield start + i, *stretch
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in slices(batch, "text", TEXT_BYTES)):
             hashes, offsets = word_hashes(filled(part["text"]))
             text = np.repeat(np.arange(part.num_rows), np.diff(offsets))
             best: dict[tuple[int, int], tuple[float, float]] = {}
-            for start, rare in lookups:
-                for i, at, begin, end in rare.near(hashes):
-                    doc, item = int(text[at]), known[start + i]
-                    if best.get((doc, item.number), (0, 0))[1] == 1:
-                        continue
-                    low, high = int(offsets[doc]), int(offsets[doc + 1])
-                    around = hashes[max(low, begin) : min(high, end)].tolist()
-                    there = set(around)
-                    if sum(bits.bit_count() for h, bits in item.places.items() if h in there) < OVERLAP * item.size:
-                        continue
-                    overlap = common_subsequence(item.places, item.size, around) / item.size
-                    if overlap < OVERLAP or overlap <= best.get((doc, item.number), (0, 0))[1]:
-                        continue
-                    further = ANSWER_WITHIN + item.answer_size
-                    beside = hashes[max(low, begin - further) : min(high, end + further)].tolist()
-                    if common_subsequence(item.answer, item.answer_size, beside) >= ANSWER_OVERLAP * item.answer_size:
-                        copy = places[buckets(hashes[max(low, begin + item.size) : min(high, end - item.size)])].sum(0)
-                        lengths = np.linalg.norm(copy) * np.linalg.norm(item.latent)
-                        best[doc, item.number] = float(copy @ item.latent / max(lengths, 1e-9)), overlap
+            for i, at, begin, end in candidates(hashes, offsets):
+                doc, item = int(text[at]), known[i]
+                if best.get((doc, item.number), (0, 0))[1] == 1:
+                    continue
+                low, high = int(offsets[doc]), int(offsets[doc + 1])
+                around = hashes[max(low, begin) : min(high, end)].tolist()
+                there = set(around)
+                if sum(bits.bit_count() for h, bits in item.places.items() if h in there) < OVERLAP * item.size:
+                    continue
+                overlap = common_subsequence(item.places, item.size, around) / item.size
+                if overlap < OVERLAP or overlap <= best.get((doc, item.number), (0, 0))[1]:
+                    continue
+                further = ANSWER_WITHIN + item.answer_size
+                beside = hashes[max(low, begin - further) : min(high, end + further)].tolist()
+                if common_subsequence(item.answer, item.answer_size, beside) >= ANSWER_OVERLAP * item.answer_size:
+                    copy = places[buckets(hashes[max(low, begin + item.size) : min(high, end - item.size)])].sum(0)
+                    lengths = np.linalg.norm(copy) * np.linalg.norm(item.latent)
+                    best[doc, item.number] = float(copy @ item.latent / max(lengths, 1e-9)), overlap
             if best:
                 docs = part["doc_id"].take(pa.array([doc for doc, _ in best]))
                 found = [pa.array([items[i]["item_id"] for _, i in best]), *(pa.array(c, pa.float64()) for c in zip(*best.values()))]
