@@ -30,8 +30,8 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long strings that occur more than once out of the texts."""
-    return without_repeats(docs)
+    """Cut long strings that occur more than once out of the texts, and drop texts of which nothing is left."""
+    return without_repeats(docs).where("text != ''")
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
