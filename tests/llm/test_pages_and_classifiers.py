@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from emporium.llm import url_trust
 from emporium.llm.classifiers import keep_good_texts, score_quality, score_toxicity
 from emporium.llm.factorization import LINES, FactorizationMachine, FeatureRows, fit
 from emporium.llm.html_text import best_run, extract_main_text, main_text
@@ -141,3 +142,14 @@ def test_learns_terms_that_tell_nothing_alone():
     model = fit(lines[: offsets[3000]], offsets[:3001], labels[:3000])
     later = FeatureRows(np.arange(40, dtype=np.uint64)[:, None], lines[offsets[3000] :], offsets[3000:] - offsets[3000])
     assert ((model.scores(later) > 0.5) == np.array(labels[3000:])).mean() > 0.9
+
+
+def test_trust_is_the_same_in_one_task_and_over_many(spark, monkeypatch):
+    """A made-up graph of hosts, taken as small and as large."""
+    links = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c"), ("c", "d"), ("d", "a")], "src string, dst string")
+    seeds = spark.createDataFrame([("a", 1.0, 0.0), ("d", 0.0, 1.0)], "host string, trust double, distrust double")
+    small = spread(links, seeds)
+    assert small.rdd.getNumPartitions() == 1
+    monkeypatch.setattr(url_trust, "FEW_LINKS", 0)
+    large = {r.host: pytest.approx((r.trust, r.distrust)) for r in spread(links, seeds).collect()}
+    assert {r.host: (r.trust, r.distrust) for r in small.collect()} == large
