@@ -2,13 +2,14 @@
 
 from emporium.operators.reports import allocate_discounts, category_net_margin
 from emporium.sources import tables
-from emporium.sources.tables import Tables
+from tests.worked_example import tables as example
 
 
-def test_large_tables_get_partitions_by_their_rows(spark, sf001, monkeypatch):
-    wanted = [{tuple(r) for r in job(Tables(spark, sf001)).collect()} for job in (allocate_discounts, category_net_margin)]
-    monkeypatch.setattr(tables, "MANY_ROWS", 100)
-    monkeypatch.setattr(tables, "ROWS_EACH", 100)
-    db = Tables(spark, sf001)
-    assert db.lines("order_id").rdd.getNumPartitions() == -(-db.raw("order_items").count() // 100)
-    assert [{tuple(r) for r in job(db).collect()} for job in (allocate_discounts, category_net_margin)] == wanted
+def test_large_tables_get_partitions_by_their_rows(spark, monkeypatch):
+    wanted = [{tuple(r) for r in job(example(spark)).collect()} for job in (allocate_discounts, category_net_margin)]
+    monkeypatch.setattr(tables, "MANY_ROWS", 1)
+    monkeypatch.setattr(tables, "ROWS_EACH", 1)
+    shop = example(spark)
+    partitions = max(shop["order_items"].count(), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert shop.lines("order_id").rdd.getNumPartitions() == partitions
+    assert [{tuple(r) for r in job(shop).collect()} for job in (allocate_discounts, category_net_margin)] == wanted
