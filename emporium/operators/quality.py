@@ -5,8 +5,9 @@ on the tables as stored, copies included. The constraint audits return one
 row per rule, zeros included, and `tag_constraint_violations` names the rules
 each distinct row breaks so a load can fail or quarantine it.
 
-Orphan checks are anti joins against the parent's distinct keys; adaptive
-execution broadcasts the parent side when its measured size allows. Audits
+Orphan checks are anti joins against the parent's keys; adaptive execution
+broadcasts the parent side when its measured size allows. Keys of large tables
+are dealt over tasks by their number, so a task's memory doesn't grow. Audits
 of one table share one scan: all of a table's null and range counts are one
 aggregate, unpivoted into rows.
 """
@@ -20,8 +21,12 @@ from pyspark.sql import functions as F
 
 from emporium.schema import LOAD_ORDER, TABLES
 from emporium.session import stored
+from emporium.sources import tables
 from emporium.sources.tables import Tables
 
+# Keys of large tables that one task holds at once: about 200 MB.
+KEYS_EACH = 1_000_000
+
 
 def _one(df: DataFrame, name: str) -> DataFrame:
     return df.select(F.col(name).cast("bigint").alias(name))
@@ -43,16 +48,22 @@ def table_row_counts(db: Tables) -> DataFrame:
     )
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str | None = None) -> DataFrame:
-    """Child rows whose `column` matches no parent key; a NULL key never matches."""
-    keys = parent.select(F.col(parent_column or column).alias("_k")).distinct()
-    return child.join(keys, child[column] == keys["_k"], "left_anti")
+def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str, parent_rows: int) -> DataFrame:
+    """Values of the child's `column` that match no parent key, with their number of `_rows`; NULL never matches.
+
+    Rows are counted by value before the join. With few parents that happens
+    before the shuffle too, so that a hot value is a few rows there.
+    """
+    values, keys = child.select(column), parent.select(F.col(parent_column).alias("_k"))
+    if parent_rows > tables.MANY_ROWS:
+        values, keys = (tables.spread(df, df.columns[0], parent_rows, KEYS_EACH) for df in (values, keys))
+    by_value = values.groupBy(column).agg(F.count("*").alias("_rows"))
+    return by_value.join(keys, by_value[column] == keys["_k"], "left_anti")
 
 
 def _orphan_count(db: Tables, child: str, column: str, parent: str, name: str) -> DataFrame:
-    # Rows are counted by key before the join, so a hot key is one row there.
-    by_key = db.raw(child).groupBy(column).agg(F.count("*").alias("_rows"))
-    return _one(orphans(by_key, column, db.raw(parent)).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(name)), name)
+    found = orphans(db.raw(child), column, db.raw(parent), column, db.rows(parent))
+    return _one(found.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias(name)), name)
 
 
 def orphan_products_stores(db: Tables) -> DataFrame:
@@ -214,9 +225,8 @@ def foreign_key_violations(db: Tables) -> DataFrame:
     frames = []
     for name in LOAD_ORDER:
         for column, parent in TABLES[name].foreign:
-            by_key = db.raw(name).where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
             frames.append(
-                orphans(by_key, column, db.raw(parent), TABLES[parent].key)
+                orphans(db.raw(name).where(F.col(column).isNotNull()), column, db.raw(parent), TABLES[parent].key, db.rows(parent))
                 .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("violations"))
                 .select(F.lit(name).alias("table_name"), F.lit(column).alias("rule"), "violations")
             )
@@ -234,25 +244,26 @@ def key_text(columns: tuple[str, ...]) -> Column:
     return F.when(complete, F.concat_ws("\x1f", *[F.col(c).cast("string") for c in columns]))
 
 
-def suspect_keys(df: DataFrame, name: str, parents: dict[str, DataFrame]) -> DataFrame:
+def suspect_keys(df: DataFrame, name: str, parents: dict[str, DataFrame], rows: dict[str, int]) -> DataFrame:
     """`table_name`, `rule` and `key` of the key values that need a closer look, from key columns alone.
 
     `repeated` are primary keys on several stored rows, which may be copies;
     `unique:...` are keys of rows that differ, told by a 64-bit hash of the row;
-    `foreign_key:...` are values that no parent has. Rows are counted by key
-    within each task, so a hot key is a few rows in the shuffle.
+    `foreign_key:...` are values that no parent has. `rows` has the number of
+    rows of the table and of its parents.
     """
     table = TABLES[name]
     found = []
     row = F.xxhash64(*table.column_names)
     for key in table.unique_keys:
-        by_key = df.select(key_text(key).alias("key"), row.alias("row")).where("key is not null").groupBy("key")
-        by_key = by_key.agg(F.count("*").alias("rows"), F.min("row").alias("least"), F.max("row").alias("most")).where("rows > 1")
+        keyed = df.select(key_text(key).alias("key"), row.alias("row")).where("key is not null")
+        if rows[name] > tables.MANY_ROWS:
+            keyed = tables.spread(keyed, "key", rows[name], KEYS_EACH)
+        by_key = keyed.groupBy("key").agg(F.count("*").alias("rows"), F.min("row").alias("least"), F.max("row").alias("most")).where("rows > 1")
         rules = F.array(F.when(F.col("least") != F.col("most"), F.lit("unique:" + ",".join(key))), F.lit(REPEATED if key == (table.key,) else None))
         found.append(by_key.select(F.explode(F.array_compact(rules)).alias("rule"), "key"))
     for column, parent in table.foreign:
-        values = df.select(column).where(F.col(column).isNotNull()).distinct()
-        missing = orphans(values, column, parents[parent], TABLES[parent].key)
+        missing = orphans(df.where(F.col(column).isNotNull()), column, parents[parent], TABLES[parent].key, rows[parent])
         found.append(missing.select(F.lit(f"foreign_key:{column}").alias("rule"), F.col(column).cast("string").alias("key")))
     return _union(found).select(F.lit(name).alias("table_name"), "rule", "key")
 
@@ -300,7 +311,8 @@ def tag_constraint_violations(db: Tables) -> DataFrame:
 
     Rules are tested against the stored tables, with no cascade from rejected parents.
     """
-    suspects = SuspectKeys(_union([suspect_keys(db.raw(name), name, {p: db.raw(p) for _, p in TABLES[name].foreign}) for name in LOAD_ORDER]))
+    stored_tables, rows = ({name: of(name) for name in LOAD_ORDER} for of in (db.raw, db.rows))
+    suspects = SuspectKeys(_union([suspect_keys(stored_tables[name], name, stored_tables, rows) for name in LOAD_ORDER]))
     frames = []
     for name in LOAD_ORDER:
         tagged = enforce_constraints(db.raw(name), name, suspects)

@@ -39,14 +39,15 @@ SUMMARY = T.StructType(
 def _settle(spark: SparkSession, source: str, target: str, name: str, parents: dict[str, DataFrame]) -> tuple:
     """Tag, split and write one table against its loaded parents; return its counts."""
     raw = read_table(spark, source, name)
-    tagged = enforce_constraints(raw, name, SuspectKeys(suspect_keys(raw, name, parents)))
+    rows = {table: df.count() for table, df in {**parents, name: raw}.items()}
+    tagged = enforce_constraints(raw, name, SuspectKeys(suspect_keys(raw, name, parents, rows)))
     outcome = F.when(F.size("broken_rules") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
     tagged.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(f"{target}/{name}")
     counts = {
         r.outcome: r.n
         for r in spark.read.parquet(f"{target}/{name}").groupBy("outcome").agg(F.count("*").alias("n")).collect()
     }
-    return (name, raw.count(), counts.get("loaded", 0), counts.get("rejected", 0))
+    return (name, rows[name], counts.get("loaded", 0), counts.get("rejected", 0))
 
 
 def ingest_tables(spark: SparkSession, source: str, target: str) -> DataFrame:
