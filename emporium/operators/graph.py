@@ -154,21 +154,19 @@ def store_customer_rank(db: Tables) -> DataFrame:
     pairs = (
         db.live_orders("customer_id", "store_id")
         .where(F.col("customer_id").isNotNull() & F.col("store_id").isNotNull())
-        .select(
-            F.concat(F.lit("c"), F.col("customer_id").cast("string")).alias("c"),
-            F.concat(F.lit("s"), F.col("store_id").cast("string")).alias("s"),
-        )
         .distinct()
+        # Numbers are far cheaper than texts to sort and join in every round: odd ones for customers, even ones for stores.
+        .select("store_id", (F.shiftleft("customer_id", 1) + 1).alias("c"), F.shiftleft("store_id", 1).alias("s"))
     )
     edges = pairs.select(F.col("c").alias("src"), F.col("s").alias("dst")).unionByName(
         pairs.select(F.col("s").alias("src"), F.col("c").alias("dst"))
     )
     ranks = pagerank(edges)
-    degrees = pairs.groupBy("s").agg(F.count("*").alias("customers"))
+    degrees = pairs.groupBy("s", "store_id").agg(F.count("*").alias("customers"))
     return (
         ranks.join(degrees, ranks["node"] == degrees["s"])
         .select(
-            F.expr("cast(substring(node, 2) as bigint)").alias("store_id"),
+            "store_id",
             F.col("customers").cast("bigint").alias("customers"),
             F.col("rank").alias("pagerank"),
         )

@@ -12,6 +12,8 @@ from emporium.operators import approx, graph, pricing, sampling
 from emporium.sources.tables import Tables
 from tests.compare import duck
 from tests.conftest import data_root
+from tests.worked_example import ROWS
+from tests.worked_example import tables as example
 
 
 @pytest.fixture(scope="module")
@@ -163,3 +165,18 @@ def test_pagerank_matches_power_iteration(odd):
         expected = rank[index[("s", r.store_id)]]
         assert math.isclose(r.pagerank, expected, rel_tol=1e-9)
         assert r.customers == int(deg[index[("s", r.store_id)]])
+
+
+def test_rank_works_on_numbers_and_keeps_store_ids(spark, monkeypatch):
+    seen = []
+
+    def equal_ranks(edges):
+        seen.extend(kind for _, kind in edges.dtypes)
+        return edges.select(F.col("src").alias("node"), F.lit(1.0).alias("rank")).distinct()
+
+    monkeypatch.setattr(graph, "pagerank", equal_ranks)
+    order = ROWS["shop_orders"][0]
+    stores = [7, -7, 2**62 + 5, 2**63 - 1]
+    shop = example(spark, {"shop_orders": [(i, store, 7, *order[3:]) for i, store in enumerate(stores)]})
+    assert sorted((r.store_id, r.customers) for r in graph.store_customer_rank(shop).collect()) == [(s, 1) for s in sorted(stores)]
+    assert seen == ["bigint", "bigint"]
